@@ -107,18 +107,40 @@ def cardinality_sketches(df: DataFrame, by: Sequence[str], field: str,
 
 def agg_percentiles(df: DataFrame, by: Sequence[str], field: str,
                     percents: Sequence[float] = (0.5, 0.95, 0.99), exact: bool = False,
-                    names: Sequence[str] | None = None, accuracy: int = 20000) -> DataFrame:
-    """Percentiles per bucket.  Exact ones interpolate linearly between
-    closest ranks; approximate ones use Spark's mergeable quantile summary."""
+                    names: Sequence[str] | None = None, accuracy: int = 20000,
+                    exact_below: int = 100_000) -> DataFrame:
+    """Percentiles per bucket, interpolating linearly between closest ranks.
+
+    ``exact=True`` computes them exactly for every bucket.  Otherwise buckets
+    with at most ``exact_below`` values are still computed exactly (cheap at
+    that size, and a sketch returns a sample value rather than the
+    interpolated one, which is far off in a sparse tail); larger buckets use
+    Spark's mergeable quantile summary with bounded memory.  The bucket sizes
+    are counted first; the two kinds of bucket are separated by joins on the
+    bucket keys only."""
     names = list(names or [f"p{int(round(p * 100))}" for p in percents])
     c = F.col(field)
+    exact_arr = F.percentile(c, F.array(*[F.lit(float(p)) for p in percents]))
+    approx_arr = F.percentile_approx(c, [float(p) for p in percents], accuracy)
+
+    def shape(agg: DataFrame) -> DataFrame:
+        return agg.select(*by, "_n", *[F.col("_pcts")[i].cast("double").alias(n)
+                                       for i, n in enumerate(names)])
+
     if exact:
-        arr = F.percentile(c, F.array(*[F.lit(float(p)) for p in percents]))
+        return shape(df.groupBy(*by).agg(F.count(c).alias("_n"), exact_arr.alias("_pcts")))
+    sizes = df.groupBy(*by).agg(F.count(c).alias("_n"))
+    small_keys = sizes.filter(F.col("_n") <= exact_below).select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(by)])
+    if by:
+        cond = [df[k].eqNullSafe(small_keys[f"_k{i}"]) for i, k in enumerate(by)]
+        small = df.join(small_keys, cond, "left_semi")
+        large = df.join(small_keys, cond, "left_anti")
     else:
-        arr = F.percentile_approx(c, [float(p) for p in percents], accuracy)
-    agg = df.groupBy(*by).agg(F.count(c).alias("_n"), arr.alias("_pcts"))
-    return agg.select(*by, "_n", *[F.col("_pcts")[i].cast("double").alias(n)
-                                   for i, n in enumerate(names)])
+        small, large = df, df.limit(0)
+    out = shape(small.groupBy(*by).agg(F.count(c).alias("_n"), exact_arr.alias("_pcts")))
+    return out.unionByName(shape(large.groupBy(*by).agg(F.count(c).alias("_n"),
+                                                          approx_arr.alias("_pcts"))))
 
 
 def agg_composite(df: DataFrame, keys: Sequence[str], size: int = 100,
