@@ -43,24 +43,28 @@ def redact_columns(df: DataFrame, columns: Sequence[str], count_col: str = "reda
     """Mask ``columns`` in place and add the total number of masked matches
     and the sorted distinct mask names.
 
-    Each mask stage is its own projection, so every stage reads the previous
-    stage's output as a plain column and the whole chain compiles into one
+    Each mask stage is one projection over all the columns, so every stage
+    reads the previous stage's output as a plain column, the plan stays
+    small (one projection per mask) and the chain compiles into one
     code-generated stage."""
+    columns = list(columns)
+    current = {c: c for c in columns}
     totals: dict[str, Column] = {k: F.lit(0) for k in kinds}
     temp: list[str] = []
-    for ci, c in enumerate(columns):
-        cur = c
-        for ki, kind in enumerate(kinds):
-            masked, n = mask_step(kind, F.col(cur))
-            nxt = f"_rx_{ci}_{ki}"
-            cnt = f"_rn_{ci}_{ki}"
-            df = df.withColumn(nxt, masked).withColumn(cnt, F.coalesce(n, F.lit(0)))
-            temp += [nxt, cnt]
+    for ki, kind in enumerate(kinds):
+        stage: dict[str, Column] = {}
+        for ci, c in enumerate(columns):
+            masked, n = mask_step(kind, F.col(current[c]))
+            nxt, cnt = f"_rx_{ci}_{ki}", f"_rn_{ci}_{ki}"
+            stage[nxt] = masked
+            stage[cnt] = F.coalesce(n, F.lit(0))
             totals[kind] = totals[kind] + F.col(cnt)
-            cur = nxt
-        df = df.withColumn(c, F.col(cur))
-    df = df.withColumn(count_col, sum(totals.values(), F.lit(0)).cast("int"))
-    df = df.withColumn(types_col, types_from_counts(totals))
+            current[c] = nxt
+            temp += [nxt, cnt]
+        df = df.withColumns(stage)
+    df = df.withColumns({c: F.col(current[c]) for c in columns})
+    df = df.withColumns({count_col: sum(totals.values(), F.lit(0)).cast("int"),
+                         types_col: types_from_counts(totals)})
     return df.drop(*temp)
 
 
@@ -257,46 +261,47 @@ def chunk_text(df: DataFrame, id_col: str, text_col: str, max_bytes: int = CHUNK
                out_text: str = "text") -> DataFrame:
     """One row per chunk: ``id_col``, ``chunk_no`` (from 0), ``start`` (code
     point offset) and the chunk text.  NULL and empty texts give no rows.
-    Texts within the limit are one chunk and never leave the JVM; only
-    longer ones go through the Arrow-batched chunker."""
-    rows = df.select(id_col, F.col(text_col).alias("_t")).filter(
-        F.col("_t").isNotNull() & (F.length("_t") > 0))
-    short = rows.filter(F.octet_length("_t") <= max_bytes).select(
-        id_col, F.lit(0).alias("chunk_no"), F.lit(0).alias("start"), F.col("_t").alias(out_text))
-    long_rows = rows.filter(F.octet_length("_t") > max_bytes)
+
+    One pass over the input: texts within the limit are a single chunk built
+    in the JVM; only longer ones are handed (as the only non-NULL values) to
+    the Arrow-batched chunker."""
+    text = F.col(text_col)
     chunker = _chunk_udf(max_bytes)
-    long_chunks = (long_rows.select(id_col, F.inline(chunker(F.col("_t"))))
-                            .withColumnRenamed("text", out_text) if out_text != "text"
-                   else long_rows.select(id_col, F.inline(chunker(F.col("_t")))))
-    return short.unionByName(long_chunks)
+    long_chunks = chunker(F.when(F.octet_length(text) > max_bytes, text))
+    single = F.array(F.struct(F.lit(0).alias("chunk_no"), F.lit(0).alias("start"), text.alias("text")))
+    rows = df.filter(text.isNotNull() & (F.length(text) > 0))
+    chunks = rows.select(id_col, F.inline(F.coalesce(long_chunks, single)))
+    return chunks.withColumnRenamed("text", out_text) if out_text != "text" else chunks
 
 
 # --- spans --------------------------------------------------------------------------
 
+def _rule_spans(text: Column, etype: str, pattern: str) -> Column:
+    """ARRAY<STRUCT<type, begin, end>> of the matches of one rule."""
+    gaps = F.split(text, pattern, -1)
+    hits = F.regexp_extract_all(text, F.lit(pattern), 0)
+    init = F.struct(F.lit(0).alias("pos"),
+                    F.array().cast("array<struct<type:string,begin:int,end:int>>").alias("spans"))
+    acc = F.aggregate(
+        F.arrays_zip(F.slice(gaps, 1, F.size(hits)).alias("g"), hits.alias("m")), init,
+        lambda a, x: let(a["pos"] + F.length(x["g"]), lambda b: F.struct(
+            (b + F.length(x["m"])).alias("pos"),
+            F.array_append(a["spans"], F.struct(F.lit(etype).alias("type"), b.cast("int").alias("begin"),
+                                                (b + F.length(x["m"])).cast("int").alias("end"))
+                           ).alias("spans"))))
+    return F.when(text.rlike(pattern), acc["spans"])
+
+
 def pattern_spans(df: DataFrame, id_col: str, text_col: str, rules: dict[str, str]) -> DataFrame:
     """Rule-based entity detector: every match of each rule's Java regex is a
     span ``(id, type, begin, end)`` with zero-based, end-exclusive code
-    point offsets."""
-    out = None
-    for etype, pattern in rules.items():
-        text = F.col(text_col)
-        gaps = F.split(text, pattern, -1)
-        hits = F.regexp_extract_all(text, F.lit(pattern), 0)
-        init = F.struct(F.lit(0).alias("pos"),
-                        F.array().cast("array<struct<begin:int,end:int>>").alias("spans"))
-        acc = F.aggregate(
-            F.arrays_zip(F.slice(gaps, 1, F.size(hits)).alias("g"), hits.alias("m")), init,
-            lambda a, x: let(a["pos"] + F.length(x["g"]), lambda b: F.struct(
-                (b + F.length(x["m"])).alias("pos"),
-                F.array_append(a["spans"], F.struct(b.cast("int").alias("begin"),
-                                                    (b + F.length(x["m"])).cast("int").alias("end"))
-                               ).alias("spans"))))
-        spans = (df.filter(text.rlike(pattern))
-                   .select(id_col, F.explode(acc["spans"]).alias("s"))
-                   .select(id_col, F.lit(etype).alias("type"),
-                           F.col("s.begin").alias("begin"), F.col("s.end").alias("end")))
-        out = spans if out is None else out.unionByName(spans)
-    return out
+    point offsets.  All rules run in one projection over one scan."""
+    text = F.col(text_col)
+    per_rule = [F.coalesce(_rule_spans(text, t, p),
+                           F.array().cast("array<struct<type:string,begin:int,end:int>>"))
+                for t, p in rules.items()]
+    return (df.select(id_col, F.explode(F.flatten(F.array(*per_rule))).alias("s"))
+              .select(id_col, "s.type", "s.begin", "s.end"))
 
 
 def merge_and_replace(text: Column, spans: Column) -> Column:
@@ -353,6 +358,8 @@ def redact_spans(texts: DataFrame, spans: DataFrame, id_col: str, text_col: str,
 # Rules of the built-in entity detector: each a Java regex and the entity
 # type it finds.  They catch machine-shaped identifiers; names and
 # addresses need a dictionary or a trained model passed as ``detector``.
+# No rule matches quotes or backslashes, so spans inside JSON text never
+# break its string literals.
 DEFAULT_ENTITY_RULES = {
     "IP_ADDRESS": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}"
                   r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?![0-9.])",
@@ -360,7 +367,7 @@ DEFAULT_ENTITY_RULES = {
     "AWS_ACCESS_KEY": r"(?<![A-Z0-9])(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Z0-9])",
     "BANK_ACCOUNT_NUMBER": r"(?<![A-Za-z0-9_])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}(?![A-Za-z0-9_])",
     "DATE_TIME": r"(?<![0-9])[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2})?)?(?![0-9])",
-    "PASSWORD": r"(?i)(?<![A-Za-z0-9_])(?:password|passwd|pwd)\s*[=:]\s*\S+",
+    "PASSWORD": r"(?i)(?<![A-Za-z0-9_])(?:password|passwd|pwd)\s*[=:]\s*[^\s\"',;\\]+",
     "USERNAME": r"(?i)(?<![A-Za-z0-9_])(?:user(?:name)?|login)\s*[=:]\s*[A-Za-z0-9._@-]+",
 }
 
@@ -375,67 +382,92 @@ def default_detector(chunks: DataFrame, id_col: str, text_col: str) -> DataFrame
     return pattern_spans(chunks, id_col, text_col, DEFAULT_ENTITY_RULES)
 
 
-def redact_entities(df: DataFrame, id_col: str, text_col: str, detector: Detector | None = None,
-                    gate: str | None = DEFAULT_GATE, max_bytes: int = CHUNK_MAX_BYTES,
-                    allowed: Sequence[str] = ALLOWED_ENTITY_TYPES) -> DataFrame:
-    """Entity masking: gate, chunk, detect, replace, reassemble.
+_SPAN_ARRAY = "array<struct<begin:int,end:int,type:string>>"
+
 
-    Returns every input row with ``text_col`` masked and ``entity_count``
-    (placeholders) and ``entity_types`` (sorted distinct types replaced).
-    Rows failing the gate skip detection.  The detector sees chunks of at
-    most ``max_bytes`` bytes and reports spans relative to its chunk; they
-    are shifted by the chunk's start, so reassembly is exact."""
+def entity_spans(df: DataFrame, id_col: str, columns: Sequence[str], detector: Detector | None = None,
+                 gate: str | None = DEFAULT_GATE, max_bytes: int = CHUNK_MAX_BYTES,
+                 allowed: Sequence[str] = ALLOWED_ENTITY_TYPES) -> DataFrame:
+    """Allowed entity spans per ``(id, column)`` as ``_spans``, with offsets
+    into the whole text.  One scan: the columns are exploded into
+    ``(id, column, text)`` rows, gated, chunked and handed to the detector;
+    each chunk's key carries its start offset, so spans are placed back
+    without another join."""
     detector = detector or default_detector
-    candidates = df.select(id_col, text_col)
+    texts = df.select(id_col, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("_column"), F.col(c).cast("string").alias("_text")) for c in columns])))
     if gate:
-        candidates = candidates.filter(F.col(text_col).rlike(gate))
-    chunks = chunk_text(candidates, id_col, text_col, max_bytes).withColumn(
-        "_cid", F.struct(F.col(id_col), F.col("chunk_no")))
-    found = detector(chunks.select("_cid", "text"), "_cid", "text")
-    located = (found.join(chunks.select("_cid", "start"), "_cid")
-                    .select(F.col("_cid")[id_col].alias(id_col), "type",
-                            (F.col("begin") + F.col("start")).alias("begin"),
-                            (F.col("end") + F.col("start")).alias("end")))
+        texts = texts.filter(F.col("_text").rlike(gate))
+    texts = texts.withColumn("_key", F.struct(F.col(id_col).alias("id"), F.col("_column").alias("column")))
+    chunks = chunk_text(texts, "_key", "_text").select(
+        F.struct(F.col("_key"), F.col("start")).alias("_cid"), "text")
+    found = detector(chunks, "_cid", "text")
     allowed_arr = F.array(*[F.lit(t) for t in allowed])
-    per_text = located.filter(F.array_contains(allowed_arr, F.col("type"))).groupBy(id_col).agg(
-        F.collect_list(F.struct(F.col("begin").cast("int").alias("begin"),
-                                F.col("end").cast("int").alias("end"),
-                                F.col("type").alias("type"))).alias("_spans"))
-    joined = df.join(per_text, id_col, "left")
-    r = merge_and_replace(F.col(text_col), F.coalesce(F.col("_spans"), F.array().cast(
-        "array<struct<begin:int,end:int,type:string>>")))
-    types = F.array_sort(F.array_distinct(F.transform(
-        F.coalesce(F.col("_spans"), F.array().cast("array<struct<begin:int,end:int,type:string>>")),
-        lambda s: s["type"])))
-    return (joined.withColumn("_r", r)
-                  .withColumn(text_col, F.when(F.col(text_col).isNull(), F.lit(None))
-                              .otherwise(F.col("_r.text")))
-                  .withColumn("entity_count", F.coalesce(F.col("_r.replaced"), F.lit(0)).cast("int"))
-                  .withColumn("entity_types", types)
-                  .drop("_r", "_spans"))
+    return (found.filter(F.array_contains(allowed_arr, F.col("type")))
+                 .groupBy(F.col("_cid._key.id").alias(id_col), F.col("_cid._key.column").alias("_column"))
+                 .agg(F.collect_list(F.struct(
+                     (F.col("begin") + F.col("_cid.start")).cast("int").alias("begin"),
+                     (F.col("end") + F.col("_cid.start")).cast("int").alias("end"),
+                     F.col("type").alias("type"))).alias("_spans")))
+
+
+def apply_entity_spans(df: DataFrame, spans: DataFrame, id_col: str, columns: Sequence[str],
+                       count_col: str = "entity_count", types_col: str = "entity_types") -> DataFrame:
+    """Replace the spans found by :func:`entity_spans` in every column; adds
+    the number of placeholders and the sorted entity types replaced.  The
+    spans, grouped per id (bounded by the row's text), meet the rows in one
+    join."""
+    per_id = spans.groupBy(id_col).agg(F.map_from_entries(F.collect_list(
+        F.struct("_column", "_spans"))).alias("_by_col"))
+    out = df.join(per_id, id_col, "left")
+    empty = F.array().cast(_SPAN_ARRAY)
+    counts, types = [], []
+    for i, c in enumerate(columns):
+        sp = F.coalesce(F.col("_by_col")[c], empty)
+        tmp = f"_er{i}"
+        out = out.withColumn(tmp, merge_and_replace(F.col(c), sp))
+        out = out.withColumn(c, F.when(F.col(c).isNull(), F.col(c)).otherwise(F.col(tmp)["text"]))
+        counts.append(F.coalesce(F.col(tmp)["replaced"], F.lit(0)))
+        types.append(F.transform(sp, lambda s: s["type"]))
+    out = out.withColumn(count_col, sum(counts, F.lit(0)).cast("int"))
+    out = out.withColumn(types_col, F.array_sort(F.array_distinct(F.flatten(F.array(*types)))))
+    return out.drop("_by_col", *[f"_er{i}" for i in range(len(columns))])
+
+
+def redact_entities(df: DataFrame, id_col: str, text_col: str | Sequence[str], detector: Detector | None = None,
+                    gate: str | None = DEFAULT_GATE, max_bytes: int = CHUNK_MAX_BYTES,
+                    allowed: Sequence[str] = ALLOWED_ENTITY_TYPES) -> DataFrame:
+    """Entity masking: gate, chunk, detect, replace, reassemble.
+
+    Returns every input row with the text column(s) masked, plus
+    ``entity_count`` (placeholders) and ``entity_types`` (sorted distinct
+    types replaced).  Rows failing the cheap ``gate`` regex skip detection.
+    The detector sees chunks of at most ``max_bytes`` bytes and reports spans
+    relative to its chunk; they are shifted by the chunk's start, so
+    reassembly is exact and lossless."""
+    columns = [text_col] if isinstance(text_col, str) else list(text_col)
+    spans = entity_spans(df, id_col, columns, detector, gate, max_bytes, allowed)
+    return apply_entity_spans(df, spans, id_col, columns)
 
 
 def redact_two_stage(df: DataFrame, id_col: str, columns: Sequence[str],
                      detector: Detector | None = None, entity_stage: bool = True) -> DataFrame:
     """Pattern masks on ``columns``, then (optionally) the entity stage on
-    each masked column.  ``redaction_count`` adds both stages' counts and
+    the masked text.  ``redaction_count`` adds both stages' counts and
     ``redacted_types`` unites their type names, sorted."""
     out = redact_columns(df, columns)
     if not entity_stage:
         return out
-    for c in columns:
-        staged = redact_entities(out.select(id_col, c), id_col, c, detector)
-        out = (out.drop(c).join(staged, id_col)
-                  .withColumn("redaction_count", (F.col("redaction_count") + F.col("entity_count")).cast("int"))
-                  .withColumn("redacted_types", F.array_sort(F.array_union(F.col("redacted_types"),
-                                                                           F.col("entity_types"))))
+    staged = redact_entities(out, id_col, columns, detector)
+    return (staged.withColumn("redaction_count", (F.col("redaction_count") + F.col("entity_count")).cast("int"))
+                  .withColumn("redacted_types", F.array_sort(F.array_union("redacted_types", "entity_types")))
                   .drop("entity_count", "entity_types"))
-    return out
 
 
 __all__ = [
     "ALLOWED_ENTITY_TYPES", "CHUNK_MAX_BYTES", "DEFAULT_ENTITY_RULES", "MASK_NAMES_SORTED",
-    "chunk_text", "default_detector", "merge_and_replace", "pattern_spans", "redact_columns",
+    "apply_entity_spans", "chunk_text", "default_detector", "entity_spans", "merge_and_replace",
+    "pattern_spans", "redact_columns",
     "redact_entities", "redact_json", "redact_nested", "redact_spans", "redact_two_stage",
     "split_chunks",
 ]

@@ -88,13 +88,11 @@ def redact_two_stage_job(spark: SparkSession, root: str) -> DataFrame:
     events = distinct_events(read_table(spark, root, "payment_events"), ["memo", "error_message"])
     pay = redact_two_stage(events, "event_id", ["memo", "error_message"])
     calls = read_table(spark, root, "tool_calls").select("call_id", "response")
-    masked = redact_json(calls, "response")
-    staged = redact_entities(masked.select("call_id", "response"), "call_id", "response")
-    resp = (masked.drop("response").join(staged, "call_id")
-                  .select(F.lit("tool_calls").alias("source"), F.col("call_id").alias("record_id"),
-                          F.to_json(F.struct("response")).alias("masked"),
-                          (F.col("redaction_count") + F.col("entity_count")).cast("int").alias("redaction_count"),
-                          F.array_sort(F.array_union("redacted_types", "entity_types")).alias("redacted_types")))
+    resp = redact_entities(redact_json(calls, "response"), "call_id", "response")
+    resp = resp.select(F.lit("tool_calls").alias("source"), F.col("call_id").alias("record_id"),
+                       F.to_json(F.struct("response")).alias("masked"),
+                       (F.col("redaction_count") + F.col("entity_count")).cast("int").alias("redaction_count"),
+                       F.array_sort(F.array_union("redacted_types", "entity_types")).alias("redacted_types"))
     return (pay.select(F.lit("payment_events").alias("source"), F.col("event_id").alias("record_id"),
                        F.to_json(F.struct("memo", "error_message")).alias("masked"),
                        "redaction_count", "redacted_types")
