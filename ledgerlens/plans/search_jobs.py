@@ -352,3 +352,27 @@ l3 AS (SELECT * FROM (SELECT payment_type, currency, status, count(*) AS status_
 SELECT l3.payment_type, l3.currency, l3.status, type_count, currency_count, status_count
 FROM l1 JOIN l2 USING (payment_type) JOIN l3 USING (payment_type, currency)
 """
+
+
+# --- relevance ----------------------------------------------------------------------------
+
+def rank_relevance_job(spark: SparkSession, root: str) -> DataFrame:
+    """Log messages best matching 'connection pool exhausted' by BM25."""
+    from ledgerlens.operators.relevance import bm25_search
+    return bm25_search(read_table(spark, root, "app_logs"), "log_id", "message",
+                       "connection pool exhausted", 10)
+
+
+RANK_RELEVANCE_SQL = r"""
+WITH d AS (SELECT log_id, list_transform(regexp_extract_all(message, '[\p{L}\p{Nd}]+'), lambda t: lower(t)) AS toks
+           FROM app_logs WHERE message IS NOT NULL),
+s AS (SELECT count(*) AS n, avg(len(toks)) AS avgdl FROM d),
+q AS (SELECT unnest(['connection', 'pool', 'exhausted']) AS t),
+f AS (SELECT q.t, count(d.log_id) AS df FROM q LEFT JOIN d ON list_contains(d.toks, q.t) GROUP BY q.t),
+tf AS (SELECT d.log_id, q.t, len(list_filter(d.toks, lambda x: x = q.t)) AS tf, len(d.toks) AS dl FROM d, q),
+sc AS (SELECT log_id, sum(ln(1 + (s.n - f.df + 0.5) / (f.df + 0.5)) * tf * 2.2
+                          / (tf + 1.2 * (0.25 + 0.75 * dl / s.avgdl))) AS score
+       FROM tf JOIN f USING (t), s WHERE tf > 0 GROUP BY log_id)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, log_id) AS INTEGER) AS rank, log_id, score
+FROM sc WHERE score > 0 ORDER BY score DESC, log_id LIMIT 10
+"""

@@ -32,6 +32,7 @@ CASES = [
     (s.agg_top_hits_job, s.AGG_TOP_HITS_SQL),
     (s.agg_composite_job, s.AGG_COMPOSITE_SQL),
     (s.agg_nested_job, s.AGG_NESTED_SQL),
+    (s.rank_relevance_job, s.RANK_RELEVANCE_SQL),
 ]
 
 
