@@ -15,19 +15,22 @@ from pyspark.sql import functions as F
 
 
 def distinct_events(df: DataFrame, columns: Sequence[str] | None = None,
-                    key: str = "event_id") -> DataFrame:
+                    key: str = "event_id", identical_copies: bool = True) -> DataFrame:
     """One row per ``key``: redelivered copies are counted once.
 
-    Project first so the shuffle on ``key`` carries only the needed columns;
-    filters applied before this call commute with it because copies are
-    identical.
+    Project first so the shuffle carries only the needed columns.  Copies of
+    an event are identical rows, so a plain ``distinct`` over the projection
+    removes them; it runs as a hash aggregation with a map-side pass.  With
+    ``identical_copies=False`` (rows sharing a key may differ) one row per
+    key is kept instead, which needs a sort-based aggregation.  Filters
+    applied before this call commute with it because copies are identical.
     """
     if columns is not None:
         cols = list(columns)
         if key not in cols:
             cols.insert(0, key)
         df = df.select(*cols)
-    return df.dropDuplicates([key])
+    return df.distinct() if identical_copies else df.dropDuplicates([key])
 
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str] = "tx_id",
