@@ -80,6 +80,26 @@ def flatten_mappings(spark: SparkSession, catalog: DataFrame, index_col: str = "
                    .select(index_col, F.coalesce("fields", empty).alias("fields")))
 
 
+def merge_index_fields(fields: DataFrame, group_col: str, index_col: str = "index",
+                       fields_col: str = "fields") -> DataFrame:
+    """One field list per group of concrete indices (for example all indices
+    behind a pattern): each path once, with the type of its first
+    occurrence, indices taken in name order and fields in mapping order.
+    Groups whose indices have no fields keep an empty list."""
+    entries = fields.select(group_col, index_col, F.posexplode_outer(fields_col).alias("pos", "f"))
+    firsts = (entries.filter(F.col("f").isNotNull())
+                     .groupBy(group_col, F.col("f.field").alias("field"))
+                     .agg(F.min(F.struct(index_col, "pos", F.col("f.type").alias("type"))).alias("_m")))
+    merged = firsts.groupBy(group_col).agg(F.sort_array(F.collect_list(
+        F.struct(F.col(f"_m.{index_col}").alias("i"), F.col("_m.pos").alias("p"), "field",
+                 F.col("_m.type").alias("type")))).alias("_f"))
+    out = merged.select(group_col, F.transform(
+        "_f", lambda x: F.struct(x["field"].alias("field"), x["type"].alias("type"))).alias(fields_col))
+    empty = F.array().cast("array<struct<field:string,type:string>>")
+    return (fields.select(group_col).distinct().join(out, group_col, "left")
+                  .select(group_col, F.coalesce(fields_col, empty).alias(fields_col)))
+
+
 def parse_count(text: Column) -> Column:
     """Leading whole number of a count held as text (an optional sign and
     digits after optional blanks), 0 when NULL, empty or unparsable."""

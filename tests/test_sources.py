@@ -147,3 +147,13 @@ def test_ingest_quarantines_and_is_idempotent(spark, sf0001):
     q = spark.read.parquet(quarantine)
     assert sorted(r["reason"] for r in q.collect()) == sorted(
         ["invalid_status", "invalid_payment_type", "negative_amount", "missing_event_id"])
+
+
+def test_merge_index_fields_first_type_wins(spark):
+    rows = [("logs-*", "logs-b", [("message", "keyword"), ("host", "keyword")]),
+            ("logs-*", "logs-a", [("message", "text"), ("level", "keyword")]),
+            ("audit-*", "audit-x", [])]
+    df = spark.createDataFrame(rows, "pattern string, index string, fields array<struct<field:string,type:string>>")
+    got = {r["pattern"]: [(f["field"], f["type"]) for f in r["fields"]]
+           for r in catalog.merge_index_fields(df, "pattern").collect()}
+    assert got == {"logs-*": [("message", "text"), ("level", "keyword"), ("host", "keyword")], "audit-*": []}
