@@ -647,14 +647,14 @@ def degradation_onset(series: DataFrame, z: float = 3.0, min_rel: float = 0.25,
     # so they neither start, end nor split an episode.
     if has_n:
         series = series.filter(F.col("n") >= min_count)
-    med = series.groupBy(*key).agg(
-        F.percentile("value", 0.5).alias("base_median"),
-        (F.sum(F.col("value") * n) / F.sum(n) / F.lit(100.0)).alias("_p0"),
-        F.sum(n).alias("_n_all"))
-    dev = (series.join(med, key).groupBy(*key)
-                 .agg(F.first("base_median").alias("base_median"), F.first("_p0").alias("_p0"),
-                      F.first("_n_all").alias("_n_all"),
-                      F.percentile(F.abs(F.col("value") - F.col("base_median")), 0.5).alias("base_mad")))
+    # Baselines as window aggregates over one partitioning by series: the
+    # bucketed series is computed and shuffled once.
+    ws = Window.partitionBy(*key)
+    dev = (series.withColumn("base_median", F.percentile("value", 0.5).over(ws))
+                 .withColumn("_p0", F.sum(F.col("value") * n).over(ws) / F.sum(n).over(ws) / F.lit(100.0))
+                 .withColumn("_n_all", F.sum(n).over(ws))
+                 .withColumn("_last", F.max("bucket").over(ws))
+                 .withColumn("base_mad", F.percentile(F.abs(F.col("value") - F.col("base_median")), 0.5).over(ws)))
     floor = F.lit(0.0)
     for metric, v in floors.items():
         floor = F.when(F.col("metric") == metric, F.lit(float(v))).otherwise(floor)
@@ -667,7 +667,7 @@ def degradation_onset(series: DataFrame, z: float = 3.0, min_rel: float = 0.25,
     is_rate = F.col("metric").endswith("_pct")
     above = F.when(is_rate, (z_rate > F.lit(z)) & (F.col("value") > F.lit(100.0) * F.col("_p0") + floor)) \
              .otherwise(F.col("value") > F.col("base_median") + margin)
-    scored = (series.join(dev, key)
+    scored = (dev
                     .withColumn("base_median", F.when(is_rate, F.lit(100.0) * F.col("_p0"))
                                 .otherwise(F.col("base_median")))
                     .withColumn("degraded", F.coalesce(above, F.lit(False))))
@@ -675,10 +675,10 @@ def degradation_onset(series: DataFrame, z: float = 3.0, min_rel: float = 0.25,
         "hot", F.col("degraded") | (F.lag("degraded", 1, False).over(w) & F.lead("degraded", 1, False).over(w)))
     runs = (bridged.withColumn("_flip", (F.col("hot") != F.lag("hot", 1, False).over(w)).cast("int"))
                    .withColumn("_run", F.sum("_flip").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    last_bucket = runs.groupBy(*key).agg(F.max("bucket").alias("_last"))
     hot_runs = (runs.filter("hot").groupBy(*key, "_run").agg(
         F.min("bucket").alias("onset"), F.max("bucket").alias("run_end"),
         F.count(F.lit(1)).alias("run_buckets"),
+        F.first("_last").alias("_last"),
         F.count_if(~F.col("degraded")).alias("_bridged"),
         F.first("base_median").alias("baseline_value"),
         F.min_by("value", "bucket").alias("first_value"),
@@ -686,13 +686,12 @@ def degradation_onset(series: DataFrame, z: float = 3.0, min_rel: float = 0.25,
         F.regr_slope("value", F.unix_seconds("bucket").cast("double")).alias("_slope"),
         (F.max(F.unix_seconds("bucket")) - F.min(F.unix_seconds("bucket"))).alias("_span_s"))
         .filter(F.col("run_buckets") >= min_run))
-    latest = hot_runs
     jump = F.col("first_value") - F.col("baseline_value")
     rise = F.coalesce(F.col("_slope"), F.lit(0.0)) * F.col("_span_s")
     shape = (F.when(F.col("_bridged") > F.lit(flip_ratio) * F.col("run_buckets"), "oscillation")
               .when(rise > F.greatest(jump, F.lit(0.0)) * F.lit(0.5), "ramp")
               .otherwise("step"))
-    return (latest.join(last_bucket, key)
+    return (hot_runs
                   .select(*key, "onset", "run_end", F.col("run_buckets").cast("int"),
                           (F.col("run_end") == F.col("_last")).alias("ongoing"),
                           shape.alias("shape"), "baseline_value", "current_value"))
