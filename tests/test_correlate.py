@@ -25,9 +25,23 @@ def test_correlate_against_sql(spark, job, sql, scale):
     assert_same(job(spark, root), duck(root), sql)
 
 
+def _plan(df) -> str:
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
+
+
 def test_broadcast_only_when_small(spark):
     from ledgerlens.operators.joins import broadcast_if_small
-    small = spark.range(10)
-    big = spark.range(100)
-    assert "broadcast" in broadcast_if_small(small, 50)._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in broadcast_if_small(big, 50)._jdf.queryExecution().analyzed().toString().lower()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = spark.range(1000).withColumnRenamed("id", "k")
+        small = broadcast_if_small(spark.range(10).withColumnRenamed("id", "k"), 50)
+        big = broadcast_if_small(spark.range(100).withColumnRenamed("id", "k"), 50)
+        assert "BroadcastHashJoin" in _plan(left.join(small, "k"))
+        assert "BroadcastHashJoin" not in _plan(left.join(big, "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import json
 import os
 import re
@@ -118,9 +120,11 @@ def test_date_range_is_a_partition_filter(spark, sf0001):
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "events")
     layout.write_date_partitioned(spark.read.parquet(os.path.join(sf0001, "payment_events.parquet")), path)
     df = layout.read_date_range(spark, path, dt.date(2026, 11, 24), dt.date(2026, 11, 30))
-    plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted") \
-        if False else df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(event_date" in plan
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(event_date" in buf.getvalue()
+    assert df.select("event_date").distinct().count() == 7
 
 
 def test_ingest_quarantines_and_is_idempotent(spark, sf0001):
