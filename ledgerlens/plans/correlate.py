@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import MICROS, hour_start, millis_between, shift, ts_lit
-from ledgerlens.operators.dedup import distinct_events, latest_payments, latest_per_key
+from ledgerlens.operators.dedup import distinct_events, latest_payments
 from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.plans.common import ERROR_STATUSES, NOW
 from ledgerlens.sources.tables import read_table
@@ -240,3 +240,34 @@ g AS (SELECT caller, callee, count(*) AS calls, avg(duration_ms) AS avg_ms,
              count(*) FILTER (WHERE outcome = 'failure') AS failures FROM e GROUP BY ALL)
 SELECT *, CAST(row_number() OVER (ORDER BY avg_ms DESC, caller, callee) AS INTEGER) AS rank FROM g
 """
+
+
+# --- name screening ---------------------------------------------------------------------------
+
+def screen_names(events: DataFrame, accounts: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Payments whose sender or receiver account holder's name matches a
+    watchlist name, in either written form, while the entry is active.
+
+    Account holders are matched to the watchlist first (both sides reduced
+    to a name key; the watchlist broadcast behind a size check), which
+    leaves a short list of listed accounts; only then are payments joined to
+    that list, so a busy account never meets a shuffle join on its id."""
+    from ledgerlens.functions.names import name_key
+    wl = watchlist.select("entry_id", "list_name", F.col("name").alias("watch_name"), "listed_at",
+                          "delisted_at", name_key(F.col("name")).alias("_key")).filter(F.col("_key") != "")
+    holders = accounts.select("account_id", "customer_name", name_key(F.col("customer_name")).alias("_key"))
+    listed = holders.join(broadcast_if_small(wl), "_key").drop("_key")
+    pays = latest_payments(events, None, ["sender_id", "receiver_id", "amount", "currency"])
+    sides = pays.select("tx_id", "ts", "amount", "currency", F.inline(F.array(
+        F.struct(F.lit("sender").alias("side"), F.col("sender_id").alias("account_id")),
+        F.struct(F.lit("receiver").alias("side"), F.col("receiver_id").alias("account_id"))))
+    ).filter(F.col("account_id").isNotNull())
+    hits = sides.join(broadcast_if_small(listed), "account_id")
+    active = (F.col("listed_at") <= F.col("ts")) & (F.col("delisted_at").isNull() | (F.col("ts") < F.col("delisted_at")))
+    return hits.filter(active).select("tx_id", "side", "account_id", "customer_name", "entry_id", "list_name",
+                                      "watch_name", "amount", "currency", "ts")
+
+
+def watchlist_name_screening_job(spark: SparkSession, root: str) -> DataFrame:
+    return screen_names(read_table(spark, root, "payment_events"), read_table(spark, root, "accounts"),
+                        read_table(spark, root, "watchlist"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.identifiers import bic_problem, iban_problem
 from ledgerlens.functions.masks import EMAIL_RE, IBAN_RE
 from ledgerlens.functions.time import MICROS, bucket_start, millis_between, shift, ts_lit, utc_date
-from ledgerlens.operators.dedup import distinct_events, latest_payments
+from ledgerlens.operators.dedup import latest_payments
 from ledgerlens.plans.common import (ERROR_STATUSES, FAILURE_STATUSES, NOW, PAYMENT_TYPES,
                                      SUCCESS_STATUSES)
 from ledgerlens.sources.tables import read_table
@@ -700,3 +700,38 @@ def degradation_onset(series: DataFrame, z: float = 3.0, min_rel: float = 0.25,
 def degradation_onset_job(spark: SparkSession, root: str) -> DataFrame:
     series = metric_series(read_table(spark, root, "spans"), read_table(spark, root, "payment_events"))
     return degradation_onset(series)
+
+
+# --- settlement lag per corridor ------------------------------------------------------------------
+
+def settlement_lag_by_corridor(events: DataFrame) -> DataFrame:
+    """Per sender/receiver country pair: settled payments, and the mean,
+    median and p95 (exact, interpolated) of settlement time (settled_at
+    minus completed_at, in milliseconds), to spot slow corridors."""
+    pays = latest_payments(events, None, ["status", "sender_country", "receiver_country",
+                                          "completed_at", "settled_at"])
+    lag = millis_between(F.col("settled_at"), F.col("completed_at"))
+    rows = pays.filter((F.col("status") == "settled") & F.col("settled_at").isNotNull()
+                       & F.col("completed_at").isNotNull()).withColumn("lag_ms", lag)
+    return (rows.groupBy("sender_country", "receiver_country").agg(
+        F.count(F.lit(1)).alias("payments"), F.avg("lag_ms").alias("avg_ms"),
+        F.percentile("lag_ms", F.array(F.lit(0.5), F.lit(0.95))).alias("_p"))
+        .select("sender_country", "receiver_country", "payments", "avg_ms",
+                F.col("_p")[0].alias("p50_ms"), F.col("_p")[1].alias("p95_ms")))
+
+
+def settlement_lag_by_corridor_job(spark: SparkSession, root: str) -> DataFrame:
+    return settlement_lag_by_corridor(read_table(spark, root, "payment_events"))
+
+
+SETTLEMENT_LAG_BY_CORRIDOR_SQL = """
+WITH p AS (SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY ts DESC, event_id DESC) rn
+    FROM payment_events) WHERE rn = 1),
+s AS (SELECT sender_country, receiver_country,
+             (epoch_us(settled_at) - epoch_us(completed_at)) / 1000.0 AS lag_ms
+      FROM p WHERE status = 'settled' AND settled_at IS NOT NULL AND completed_at IS NOT NULL)
+SELECT sender_country, receiver_country, count(*) AS payments, avg(lag_ms) AS avg_ms,
+       quantile_cont(lag_ms, 0.5) AS p50_ms, quantile_cont(lag_ms, 0.95) AS p95_ms
+FROM s GROUP BY ALL
+"""

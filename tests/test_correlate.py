@@ -45,3 +45,43 @@ def test_broadcast_only_when_small(spark):
         assert "BroadcastHashJoin" not in _plan(left.join(big, "k"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_name_screening_brute_force(spark, scale):
+    import pyarrow.parquet as pq
+    from ledgerlens.functions.names import name_key_py
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    ev = pq.read_table(os.path.join(root, "payment_events.parquet")).to_pylist()
+    latest = {}
+    for r in ev:
+        k = (r["ts"], r["event_id"])
+        if r["tx_id"] not in latest or k > (latest[r["tx_id"]]["ts"], latest[r["tx_id"]]["event_id"]):
+            latest[r["tx_id"]] = r
+    names = {a["account_id"]: a["customer_name"] for a in
+             pq.read_table(os.path.join(root, "accounts.parquet")).to_pylist()}
+    wl = pq.read_table(os.path.join(root, "watchlist.parquet")).to_pylist()
+    want = set()
+    for p in latest.values():
+        for side, acct in (("sender", p["sender_id"]), ("receiver", p["receiver_id"])):
+            if acct is None or acct not in names:
+                continue
+            key = name_key_py(names[acct])
+            for w in wl:
+                wk = name_key_py(w["name"])
+                if wk and wk == key and w["listed_at"] <= p["ts"] and (
+                        w["delisted_at"] is None or p["ts"] < w["delisted_at"]):
+                    want.add((p["tx_id"], side, acct, w["entry_id"]))
+    got = {(r["tx_id"], r["side"], r["account_id"], r["entry_id"])
+           for r in c.watchlist_name_screening_job(spark, root).collect()}
+    assert got == want
+
+
+def test_name_key_forms(spark):
+    from pyspark.sql import functions as F
+    from ledgerlens.functions.names import name_key
+    # Made-up names in both written forms, with accents and padding.
+    df = spark.createDataFrame([("Jörg Åström",), ("ÅSTRÖM, Jörg",), ("  Łukasz  Weiß ",), ("WEISS, Łukasz",),
+                                (None,)], "n string")
+    got = [r[0] for r in df.select(name_key(F.col("n"))).collect()]
+    assert got == ["jorg astrom", "jorg astrom", "lukasz weiss", "lukasz weiss", None]

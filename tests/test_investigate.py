@@ -24,6 +24,7 @@ CASES = [
     (inv.retention_check_job, inv.RETENTION_CHECK_SQL),
     (inv.onboarding_funnel_job, inv.ONBOARDING_FUNNEL_SQL),
     (inv.alert_history_job, inv.ALERT_HISTORY_SQL),
+    (inv.settlement_lag_by_corridor_job, inv.SETTLEMENT_LAG_BY_CORRIDOR_SQL),
 ]
 
 

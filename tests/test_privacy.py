@@ -9,9 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from masks_oracle import ORDER, mask_all, mask_one
-from ledgerlens.operators.redaction import (chunk_text, merge_and_replace, pattern_spans,
-                                            redact_columns, redact_json, redact_nested,
-                                            redact_spans, split_chunks)
+from ledgerlens.operators.redaction import (pattern_spans, redact_columns, redact_json,
+                                            redact_nested, redact_spans, split_chunks)
 from ledgerlens.plans import privacy
 
 # Inputs and expected outputs of single masks, including numbers that fail
