@@ -67,6 +67,16 @@ def source_tag(*paths: str) -> str:
     return digest[:16]
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` completed (its success marker is
+    there)."""
+    try:
+        spark.read.text(posixpath.join(path, "_SUCCESS")).limit(1).collect()
+        return True
+    except Exception:  # no marker: never written, or the write did not finish
+        return False
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under the shared folder for one run."""
     return shared_path(spark, *parts, uuid.uuid4().hex)
