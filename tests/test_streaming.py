@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.dedup import latest_per_key
@@ -17,18 +19,22 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_stream_redact_equals_batch(spark, sf001):
-    got = jobs.stream_redact_payments_job(spark, sf001)
-    events = spark.read.parquet(os.path.join(sf001, "payment_events.parquet"))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_redact_equals_batch(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    got = jobs.stream_redact_payments_job(spark, root)
+    events = spark.read.parquet(os.path.join(root, "payment_events.parquet"))
     want = redact_columns(events.select("event_id", "ingested_at", "memo", "error_message"),
                           ["memo", "error_message"])
     cols = ["event_id", "ingested_at", "memo", "error_message", "redaction_count", "redacted_types"]
     assert _rows(got.select(cols)) == _rows(want.select(cols))
 
 
-def test_error_rate_monitor_equals_batch(spark, sf001):
-    got = jobs.stream_error_rate_monitor_job(spark, sf001)
-    ev = spark.read.parquet(os.path.join(sf001, "payment_events.parquet")).dropDuplicates(["event_id"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_error_rate_monitor_equals_batch(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    got = jobs.stream_error_rate_monitor_job(spark, root)
+    ev = spark.read.parquet(os.path.join(root, "payment_events.parquet")).dropDuplicates(["event_id"])
     ev = ev.filter(F.unix_micros("ingested_at") - F.unix_micros("ts") <= 4 * 86400 * 1_000_000)
     want = (ev.groupBy(F.window("ts", "5 minutes").start.alias("window_start"), "payment_type")
               .agg(F.count(F.lit(1)).alias("events"),
@@ -69,7 +75,9 @@ def test_payment_state_resumes_after_stop(spark, sf001):
     assert _rows(jobs.read_payment_state(spark, table)) == _rows(got)
 
 
-def test_upsert_job_equals_batch(spark, sf0001):
-    got = jobs.upsert_payment_state_job(spark, sf0001)
-    events = spark.read.parquet(os.path.join(sf0001, "payment_events.parquet"))
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_upsert_job_equals_batch(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    got = jobs.upsert_payment_state_job(spark, root)
+    events = spark.read.parquet(os.path.join(root, "payment_events.parquet"))
     assert _rows(got) == _rows(_state_batch(events))
