@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.time import bucket_start
 
 
-def agg_terms(df: DataFrame, field: str, size: int = 10, key_name: str = "key") -> DataFrame:
+def agg_terms(df: DataFrame, field: str, size: int = 10, key_name: str = "key",
+              is_array: bool = False) -> DataFrame:
     """The ``size`` commonest values of ``field`` (NULL has no bucket), ties by
-    value ascending, with ``doc_count`` and a 1-based ``rank``."""
-    counts = (df.filter(F.col(field).isNotNull())
-                .groupBy(F.col(field).alias(key_name))
-                .agg(F.count(F.lit(1)).alias("doc_count")))
+    value ascending, with ``doc_count`` and a 1-based ``rank``.  On an array
+    field each distinct element of a row counts that row once."""
+    values = (df.select(F.explode(F.array_distinct(F.col(field))).alias(field)) if is_array
+              else df.select(field))
+    counts = (values.filter(F.col(field).isNotNull())
+                    .groupBy(F.col(field).alias(key_name))
+                    .agg(F.count(F.lit(1)).alias("doc_count")))
     order = [F.col("doc_count").desc(), F.col(key_name).asc()]
     top = counts.orderBy(*order).limit(size)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.time import MICROS, hour_start, shift, ts_lit
 from ledgerlens.operators.aggs import bucket_spine
 from ledgerlens.operators.dedup import distinct_events, latest_payments
-from ledgerlens.operators.search import top_k
+from ledgerlens.operators.search import top_k, with_position
 from ledgerlens.plans.common import (ERROR_STATUSES, FAILURE_STATUSES, NOW)
 from ledgerlens.sources.tables import read_table
 
@@ -54,13 +54,15 @@ WHERE status = 'failed' AND payment_type = 'SWIFT'
 def high_value_transactions(events: DataFrame, threshold: str = "100000.00",
                             now: dt.datetime = NOW, days: int = 7) -> DataFrame:
     """Payments whose latest event is at least ``threshold`` in the last
-    ``days`` days, largest first, all of them ranked."""
+    ``days`` days, largest first, all of them ranked.  Their number grows
+    with the data, so the ranking is numbered in parallel rather than in one
+    task."""
     pays = latest_payments(events, ts_lit(shift(now, -days, "d")),
                            ["amount", "currency", "payment_type", "status"])
     big = pays.filter(F.col("amount") >= F.lit(threshold).cast("decimal(18,2)"))
-    w = Window.orderBy(F.col("amount").desc(), F.col("tx_id").asc())
-    return big.select(F.row_number().over(w).alias("rank"), "tx_id", "amount", "currency",
-                      "payment_type", "status", "ts")
+    ranked = with_position(big, [F.col("amount").desc(), F.col("tx_id").asc()], "rank")
+    return ranked.select(F.col("rank").cast("int"), "tx_id", "amount", "currency",
+                         "payment_type", "status", "ts")
 
 
 def high_value_transactions_job(spark: SparkSession, root: str) -> DataFrame:

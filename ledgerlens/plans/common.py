@@ -15,18 +15,3 @@ SUCCESS_STATUSES = ("completed", "settled")
 
 # Payment rails.
 PAYMENT_TYPES = ("SWIFT", "SEPA", "CARD", "INTERNAL")
-
-# SQL fragment: latest event per payment, for the reference queries.
-LATEST_PAYMENTS_SQL = """
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY ts DESC, event_id DESC) AS rn
-    FROM payment_events) WHERE rn = 1
-"""
-
-DISTINCT_EVENTS_SQL = """
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) AS rn
-    FROM payment_events) WHERE rn = 1
-"""
-
-NOW_SQL = "TIMESTAMPTZ '2026-12-01 00:00:00+00'"

@@ -77,3 +77,10 @@ def test_position_is_dense_and_ordered(spark):
     want = sorted(((k, -i) for k, i in ((r["k"], r["id"]) for r in rows)))
     assert [p for p, _, _ in got] == list(range(1, 1001))
     assert [(k, -i) for _, k, i in got] == want
+
+
+def test_terms_on_array_field(spark):
+    from ledgerlens.operators.aggs import agg_terms
+    df = spark.createDataFrame([(["a", "b", "a"],), (["b"],), (None,), ([None, "c"],)], "tags array<string>")
+    got = [(r["key"], r["doc_count"], r["rank"]) for r in agg_terms(df, "tags", 2, is_array=True).collect()]
+    assert sorted(got, key=lambda x: x[2]) == [("b", 2, 1), ("a", 1, 2)]
