@@ -178,10 +178,13 @@ def agg_nested(df: DataFrame, levels: Sequence[tuple[str, int]],
         prefix = fields[: depth + 1]
         parents = fields[:depth]
         level = finest.groupBy(*prefix).agg(F.sum(names[-1]).alias(names[depth]))
-        w = Window.partitionBy(*parents).orderBy(F.col(names[depth]).desc(), F.col(field).asc()) \
-            if parents else Window.orderBy(F.col(names[depth]).desc(), F.col(field).asc())
-        level = (level.withColumn("_r", F.row_number().over(w))
-                      .filter(F.col("_r") <= size).drop("_r"))
+        order = [F.col(names[depth]).desc(), F.col(field).asc()]
+        if parents:
+            w = Window.partitionBy(*parents).orderBy(*order)
+            level = (level.withColumn("_r", F.row_number().over(w))
+                          .filter(F.col("_r") <= size).drop("_r"))
+        else:
+            level = level.orderBy(*order).limit(size)
         kept = level if kept is None else kept.join(level, parents, "inner")
     return kept
 
