@@ -86,3 +86,26 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     out = with_part.join(F.broadcast(offsets), "_part")
     return (out.withColumn(name, F.col("_offset") + F.col("_local") + F.lit(1))
                .drop("_mono", "_part", "_local", "_offset"))
+
+
+def ordered_steps(df: DataFrame, key: str, order: Sequence[Column], step_col: str = "step",
+                  previous: Sequence[str] = (), prefix: str = "prev_") -> DataFrame:
+    """Number the rows of each ``key`` from 1 in ``order`` (which must make
+    rows unique within a key) and attach the previous row's ``previous``
+    columns (NULL at step 1).
+
+    Built for keys of any size: rows get parallel global positions in
+    ``(key, order)`` order (:func:`with_position`), a key's first position
+    is a map-side-combined minimum, and the previous row is found by an
+    equi-join on position, so no key is ever gathered into one task.  The
+    join back to each key's first position has one row per key on its small
+    side, which adaptive execution splits when a key is skewed.  ``key``
+    must not be NULL."""
+    pos = with_position(df, [F.col(key).asc_nulls_last(), *order], "_pos")
+    first = pos.groupBy(key).agg(F.min("_pos").alias("_first"))
+    prev = pos.select((F.col("_pos") + 1).alias("_pos"), F.col(key).alias("_prev_key"),
+                      *[F.col(c).alias(prefix + c) for c in previous])
+    out = pos.join(first, key).join(prev, "_pos", "left")
+    same = F.col("_prev_key").eqNullSafe(F.col(key))
+    return out.select(*df.columns, (F.col("_pos") - F.col("_first") + 1).alias(step_col),
+                      *[F.when(same, F.col(prefix + c)).alias(prefix + c) for c in previous])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.time import MICROS, hour_start, millis_between, shift, ts_lit
 from ledgerlens.operators.dedup import distinct_events, latest_payments
 from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.operators.search import ordered_steps
 from ledgerlens.plans.common import ERROR_STATUSES, NOW
 from ledgerlens.sources.tables import read_table
 
@@ -117,7 +118,9 @@ def trace_transactions(spans: DataFrame, logs: DataFrame, events: DataFrame) ->
     """The ordered path of each traced transaction (a tx id seen in spans)
     across spans, log lines and payment status events, with the gap to the
     previous record.  Logs and events are semi-joined to the traced ids
-    before the per-transaction ordering."""
+    before the ordering, which is numbered in parallel so that even a
+    transaction with a very large share of the records is not gathered into
+    one task."""
     traced = spans.filter(F.col("tx_id").isNotNull()).select("tx_id").distinct()
     s = spans.filter(F.col("tx_id").isNotNull()).select(
         "tx_id", F.lit("span").alias("source"), F.col("span_id").alias("record_id"),
@@ -129,10 +132,10 @@ def trace_transactions(spans: DataFrame, logs: DataFrame, events: DataFrame) ->
         "tx_id", F.lit("payment").alias("source"), F.col("event_id").alias("record_id"),
         F.col("status").alias("label"), "ts")
     records = s.unionByName(lg).unionByName(ev)
-    w = Window.partitionBy("tx_id").orderBy("ts", "source", "record_id")
-    return (records.withColumn("step", F.row_number().over(w).cast("int"))
-                   .withColumn("gap_ms", millis_between(F.col("ts"), F.lag("ts").over(w)))
-                   .select("tx_id", "step", "source", "record_id", "label", "ts", "gap_ms"))
+    steps = ordered_steps(records, "tx_id", [F.col("ts").asc(), F.col("source").asc(),
+                                             F.col("record_id").asc()], "step", ["ts"])
+    return steps.select("tx_id", F.col("step").cast("int"), "source", "record_id", "label", "ts",
+                        millis_between(F.col("ts"), F.col("prev_ts")).alias("gap_ms"))
 
 
 def trace_transactions_job(spark: SparkSession, root: str) -> DataFrame:

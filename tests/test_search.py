@@ -84,3 +84,17 @@ def test_terms_on_array_field(spark):
     df = spark.createDataFrame([(["a", "b", "a"],), (["b"],), (None,), ([None, "c"],)], "tags array<string>")
     got = [(r["key"], r["doc_count"], r["rank"]) for r in agg_terms(df, "tags", 2, is_array=True).collect()]
     assert sorted(got, key=lambda x: x[2]) == [("b", 2, 1), ("a", 1, 2)]
+
+
+def test_ordered_steps_match_window(spark):
+    from pyspark.sql import Window, functions as F
+    from ledgerlens.operators.search import ordered_steps
+    # Made-up records: one dominant key and many small ones.
+    df = spark.range(0, 3000, numPartitions=6).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 97).alias("k"),
+        (F.col("id") * 7919 % 1000).alias("t"), F.col("id"))
+    got = ordered_steps(df, "k", [F.col("t").asc(), F.col("id").asc()], "step", ["t"])
+    w = Window.partitionBy("k").orderBy("t", "id")
+    want = df.select("k", "t", "id", F.row_number().over(w).alias("step"), F.lag("t").over(w).alias("prev_t"))
+    assert sorted(map(tuple, got.select("k", "t", "id", "step", "prev_t").collect())) == \
+        sorted(map(tuple, want.collect()))
