@@ -13,7 +13,9 @@ Five masks run in a fixed order, each on the previous one's output:
 * ``email``: keeps the first character of the local part and the domain.
 * ``phone``: ``+`` then digit groups of 1-3, 1, 3-4 and 3-4 digits with an
   optional space, tab, dot or dash between groups.  Keeps ``+``, the first
-  two and the last two digits around ``***``.
+  two and the last two digits around ``***``.  The opt-in kind
+  ``phone_extended`` also takes a 3-3-4 number after the country code, with
+  the area code optionally in parentheses; it reports as ``phone``.
 
 All but ``phone`` must not touch an ASCII letter, digit or underscore on
 either side; ``phone`` is only checked on its right.  Matching is
@@ -36,6 +38,14 @@ from pyspark.sql import functions as F
 MASK_ORDER = ("credit_card", "iban", "ssn", "email", "phone")
 # The same names sorted, the order of ``redacted_types``.
 MASK_NAMES_SORTED = tuple(sorted(MASK_ORDER))
+# Mask kinds that report under another type name.
+TYPE_OF = {"phone_extended": "phone"}
+
+
+def type_of(kind: str) -> str:
+    """The type name a mask kind reports."""
+    return TYPE_OF.get(kind, kind)
+
 
 _B = r"(?<![A-Za-z0-9_])"
 _E = r"(?![A-Za-z0-9_])"
@@ -46,6 +56,10 @@ IBAN_RE = _B + r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}" + _E
 SSN_RE = _B + r"[0-9]{3}-[0-9]{2}-[0-9]{4}" + _E
 EMAIL_RE = _B + r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}" + _E
 PHONE_RE = r"\+[0-9]{1,3}[ \t.-]?[0-9][ \t.-]?[0-9]{3,4}[ \t.-]?[0-9]{3,4}" + _E
+# Opt-in wider phone rule: also a country code followed by a 3-3-4 number,
+# the area code optionally in parentheses (+1 555-123-4567, +1 (743) 555-3824).
+PHONE_EXTENDED_RE = (r"\+[0-9]{1,3}(?:[ \t.-]?[0-9][ \t.-]?[0-9]{3,4}[ \t.-]?[0-9]{3,4}"
+                     r"|[ \t.-]?(?:\([0-9]{3}\)|[0-9]{3})[ \t.-]?[0-9]{3}[ \t.-]?[0-9]{4})" + _E)
 
 # Grouped forms of the same languages, for single-pass regexp_replace.
 _IBAN_GROUPED = _B + r"([A-Z]{2}[0-9]{2})[A-Z0-9]{7,26}([A-Z0-9]{4})" + _E
@@ -120,10 +134,11 @@ def mask_step(kind: str, text: Column) -> tuple[Column, Column]:
         gate = text.contains("@")
         return (F.when(gate, F.regexp_replace(text, _EMAIL_GROUPED, "$1***@$2")).otherwise(text),
                 F.when(gate, F.regexp_count(text, F.lit(EMAIL_RE))).otherwise(zero).cast("int"))
-    if kind == "phone":
+    if kind in ("phone", "phone_extended"):
+        pattern = PHONE_RE if kind == "phone" else PHONE_EXTENDED_RE
         gate = text.contains("+")
-        return (F.when(gate, weave(text, PHONE_RE, _phone_mask)).otherwise(text),
-                F.when(gate, F.regexp_count(text, F.lit(PHONE_RE))).otherwise(zero).cast("int"))
+        return (F.when(gate, weave(text, pattern, _phone_mask)).otherwise(text),
+                F.when(gate, F.regexp_count(text, F.lit(pattern))).otherwise(zero).cast("int"))
     raise ValueError(f"unknown mask {kind!r}")
 
 
@@ -146,7 +161,11 @@ def mask_text(text: Column, kinds=MASK_ORDER) -> Column:
 
 
 def types_from_counts(counts_by_kind: dict[str, Column]) -> Column:
-    """Sorted names of the masks with a positive count."""
+    """Sorted type names of the masks with a positive count."""
+    by_type: dict[str, Column] = {}
+    for kind, n in counts_by_kind.items():
+        t = type_of(kind)
+        by_type[t] = n if t not in by_type else by_type[t] + n
     return F.array_compact(F.array(*[
-        F.when(counts_by_kind[k] > 0, F.lit(k)) for k in MASK_NAMES_SORTED if k in counts_by_kind
+        F.when(by_type[t] > 0, F.lit(t)) for t in sorted(by_type)
     ]))

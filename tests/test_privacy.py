@@ -214,3 +214,16 @@ def test_pattern_spans_offsets_are_code_points(spark):
     rows = sorted(pattern_spans(df, "id", "text", {"EMAIL": r"[a-z]@[a-z]\.[a-z]+"}).collect(),
                   key=lambda r: r["begin"])
     assert [(r["begin"], r["end"]) for r in rows] == [(3, 10), (15, 22)]
+
+
+def test_extended_phone_is_opt_in(spark):
+    from ledgerlens.functions.masks import MASK_ORDER
+    # Made-up numbers in the forms the default rule leaves alone.
+    df = spark.createDataFrame([(1, "call +1 555-123-4567 or +1 (743) 555-3824, +31 6 1234 5678")],
+                               "id long, text string")
+    kinds = tuple("phone_extended" if k == "phone" else k for k in MASK_ORDER)
+    row = redact_columns(df, ["text"], kinds=kinds).collect()[0]
+    assert row["text"] == "call +15***67 or +17***24, +31***78"
+    assert row["redaction_count"] == 3 and row["redacted_types"] == ["phone"]
+    row = redact_columns(df, ["text"]).collect()[0]
+    assert row["text"] == "call +1 555-123-4567 or +1 (743) 555-3824, +31***78"
