@@ -374,6 +374,8 @@ DEFAULT_ENTITY_RULES = {
 # Cheap test run before any chunking or detection: texts without a digit,
 # an '=' or ':' sign or a run of capitals hold nothing the rules can find.
 DEFAULT_GATE = r"[0-9]|[=:]|[A-Z]{2}"
+# The same, widened for a name dictionary: two adjacent capitalised words.
+NAME_GATE = DEFAULT_GATE + r"|\p{Lu}\p{L}*[ \t]+\p{Lu}"
 
 Detector = Callable[[DataFrame, str, str], DataFrame]
 
@@ -434,6 +436,66 @@ def apply_entity_spans(df: DataFrame, spans: DataFrame, id_col: str, columns: Se
     return out.drop("_by_col", *[f"_er{i}" for i in range(len(columns))])
 
 
+# A word of a name: a maximal run of letters (any script).
+_WORD_RE = r"[\p{L}]+"
+
+
+def _ngram_at(n: int):
+    """For a 1-based start index: the key (lower-cased words in ``_lw``) and
+    span (word offsets in ``_w``) of the ``n`` words starting there."""
+    def build(i: Column) -> Column:
+        return F.struct(F.array_join(F.slice("_lw", i, n), " ").alias("_key"),
+                        F.element_at("_w", i)["begin"].alias("begin"),
+                        F.element_at("_w", i + n - 1)["end"].alias("end"))
+    return build
+
+
+def dictionary_detector(phrases: DataFrame, phrase_col: str = "phrase", etype: str = "NAME",
+                        lengths: Sequence[int] = (2, 3)) -> Detector:
+    """A detector that finds the phrases of a dictionary table (for example
+    customer names) as whole-word sequences, case-insensitively.
+
+    Each text's words are found with their offsets; every run of
+    ``lengths`` consecutive words becomes a lower-cased key, and the keys are
+    equi-joined to the dictionary's keys.  The join is distributed (the
+    dictionary is broadcast only when it is small), so neither side is
+    collected anywhere."""
+    from ledgerlens.operators.joins import broadcast_if_small
+    words = F.transform(F.regexp_extract_all(F.col(phrase_col), F.lit(_WORD_RE), 0), lambda w: F.lower(w))
+    keys = (phrases.select(F.array_join(words, " ").alias("_key"), F.size(words).alias("_n"))
+                   .filter(F.col("_n").isin(*lengths)).select("_key").distinct())
+
+    def detect(chunks: DataFrame, id_col: str, text_col: str) -> DataFrame:
+        located = _rule_spans(F.col(text_col), "w", _WORD_RE)
+        lowered = F.transform(F.regexp_extract_all(F.col(text_col), F.lit(_WORD_RE), 0),
+                              lambda w: F.lower(w))
+        toks = chunks.select(id_col, located.alias("_w"), lowered.alias("_lw")).filter(
+            F.col("_w").isNotNull())
+        grams = []
+        for n in lengths:
+            starts = F.sequence(F.lit(1), F.size("_w") - n + 1)
+            gram = F.transform(starts, _ngram_at(n))
+            grams.append(F.when(F.size("_w") >= n, gram).otherwise(
+                F.array().cast("array<struct<_key:string,begin:int,end:int>>")))
+        cands = toks.select(id_col, F.explode(F.flatten(F.array(*grams))).alias("g")).select(
+            id_col, "g._key", "g.begin", "g.end")
+        hits = cands.join(broadcast_if_small(keys), "_key")
+        return hits.select(id_col, F.lit(etype).alias("type"), "begin", "end")
+
+    return detect
+
+
+def combine_detectors(*detectors: Detector) -> Detector:
+    """One detector reporting the spans of all of ``detectors``."""
+    def detect(chunks: DataFrame, id_col: str, text_col: str) -> DataFrame:
+        out = None
+        for d in detectors:
+            spans = d(chunks, id_col, text_col).select(id_col, "type", "begin", "end")
+            out = spans if out is None else out.unionByName(spans)
+        return out
+    return detect
+
+
 def redact_entities(df: DataFrame, id_col: str, text_col: str | Sequence[str], detector: Detector | None = None,
                     gate: str | None = DEFAULT_GATE, max_bytes: int = CHUNK_MAX_BYTES,
                     allowed: Sequence[str] = ALLOWED_ENTITY_TYPES) -> DataFrame:
@@ -451,22 +513,25 @@ def redact_entities(df: DataFrame, id_col: str, text_col: str | Sequence[str], d
 
 
 def redact_two_stage(df: DataFrame, id_col: str, columns: Sequence[str],
-                     detector: Detector | None = None, entity_stage: bool = True) -> DataFrame:
+                     detector: Detector | None = None, entity_stage: bool = True,
+                     gate: str | None = DEFAULT_GATE) -> DataFrame:
     """Pattern masks on ``columns``, then (optionally) the entity stage on
     the masked text.  ``redaction_count`` adds both stages' counts and
     ``redacted_types`` unites their type names, sorted."""
     out = redact_columns(df, columns)
     if not entity_stage:
         return out
-    staged = redact_entities(out, id_col, columns, detector)
+    staged = redact_entities(out, id_col, columns, detector, gate=gate)
     return (staged.withColumn("redaction_count", (F.col("redaction_count") + F.col("entity_count")).cast("int"))
                   .withColumn("redacted_types", F.array_sort(F.array_union("redacted_types", "entity_types")))
                   .drop("entity_count", "entity_types"))
 
 
 __all__ = [
-    "ALLOWED_ENTITY_TYPES", "CHUNK_MAX_BYTES", "DEFAULT_ENTITY_RULES", "MASK_NAMES_SORTED",
-    "apply_entity_spans", "chunk_text", "default_detector", "entity_spans", "merge_and_replace",
+    "ALLOWED_ENTITY_TYPES", "CHUNK_MAX_BYTES", "DEFAULT_ENTITY_RULES", "DEFAULT_GATE", "MASK_NAMES_SORTED",
+    "NAME_GATE",
+    "apply_entity_spans", "chunk_text", "combine_detectors", "default_detector", "dictionary_detector",
+    "entity_spans", "merge_and_replace",
     "pattern_spans", "redact_columns",
     "redact_entities", "redact_json", "redact_nested", "redact_spans", "redact_two_stage",
     "split_chunks",

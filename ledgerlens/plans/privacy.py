@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.dedup import distinct_events
-from ledgerlens.operators.redaction import (chunk_text, redact_columns, redact_entities,
-                                            redact_json, redact_two_stage)
+from ledgerlens.operators.redaction import (NAME_GATE, Detector, chunk_text, combine_detectors,
+                                            default_detector, dictionary_detector, redact_columns,
+                                            redact_entities, redact_json, redact_two_stage)
 from ledgerlens.sources.tables import read_table
 
 
@@ -67,14 +68,23 @@ def chunk_text_job(spark: SparkSession, root: str) -> DataFrame:
     return chunk_text(events, "event_id", "memo")
 
 
+def entity_detector(spark: SparkSession, root: str) -> Detector:
+    """The rule-based detector plus a NAME dictionary of the account
+    holders' names."""
+    names = read_table(spark, root, "accounts").select(F.col("customer_name").alias("phrase"))
+    return combine_detectors(default_detector, dictionary_detector(names))
+
+
 def redact_entities_job(spark: SparkSession, root: str) -> DataFrame:
     """Entity masking of free text: payment memos and application log
     messages, each with its source, id, masked text and the entities
     replaced."""
+    detector = entity_detector(spark, root)
     events = distinct_events(read_table(spark, root, "payment_events"), ["memo"])
-    memos = redact_entities(events.withColumnRenamed("memo", "text"), "event_id", "text")
+    memos = redact_entities(events.withColumnRenamed("memo", "text"), "event_id", "text", detector,
+                            gate=NAME_GATE)
     logs = read_table(spark, root, "app_logs").select("log_id", F.col("message").alias("text"))
-    messages = redact_entities(logs, "log_id", "text")
+    messages = redact_entities(logs, "log_id", "text", detector, gate=NAME_GATE)
     return (memos.select(F.lit("payment_events").alias("source"), F.col("event_id").alias("record_id"),
                          "text", "entity_count", "entity_types")
             .unionByName(messages.select(F.lit("app_logs").alias("source"),
@@ -85,10 +95,11 @@ def redact_entities_job(spark: SparkSession, root: str) -> DataFrame:
 def redact_two_stage_job(spark: SparkSession, root: str) -> DataFrame:
     """Pattern masks, then the entity stage, over payment text and gateway
     responses; counts added, types united."""
+    detector = entity_detector(spark, root)
     events = distinct_events(read_table(spark, root, "payment_events"), ["memo", "error_message"])
-    pay = redact_two_stage(events, "event_id", ["memo", "error_message"])
+    pay = redact_two_stage(events, "event_id", ["memo", "error_message"], detector, gate=NAME_GATE)
     calls = read_table(spark, root, "tool_calls").select("call_id", "response")
-    resp = redact_entities(redact_json(calls, "response"), "call_id", "response")
+    resp = redact_entities(redact_json(calls, "response"), "call_id", "response", detector, gate=NAME_GATE)
     resp = resp.select(F.lit("tool_calls").alias("source"), F.col("call_id").alias("record_id"),
                        F.to_json(F.struct("response")).alias("masked"),
                        (F.col("redaction_count") + F.col("entity_count")).cast("int").alias("redaction_count"),

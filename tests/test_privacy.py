@@ -227,3 +227,23 @@ def test_extended_phone_is_opt_in(spark):
     assert row["redaction_count"] == 3 and row["redacted_types"] == ["phone"]
     row = redact_columns(df, ["text"]).collect()[0]
     assert row["text"] == "call +1 555-123-4567 or +1 (743) 555-3824, +31***78"
+
+
+def test_dictionary_detector_finds_names(spark):
+    from ledgerlens.operators.redaction import combine_detectors, default_detector, dictionary_detector, redact_entities
+    # Made-up names and texts.
+    names = spark.createDataFrame([("Jane Doe",), ("Jörg  Åström",), ("Ana Maria Lopez",), ("Solo",)], "phrase string")
+    texts = spark.createDataFrame([
+        (1, "Hello, JANE doe, welcome!"),
+        (2, "paid by jörg åström from 10.0.0.7"),
+        (3, "Ana Maria Lopez and Janet Doe"),
+        (4, "nothing here"),
+        (5, None)], "id long, text string")
+    det = combine_detectors(default_detector, dictionary_detector(names))
+    got = {r["id"]: (r["text"], r["entity_count"], r["entity_types"])
+           for r in redact_entities(texts, "id", "text", det, gate=None).collect()}
+    assert got[1] == ("Hello, [REDACTED:NAME], welcome!", 1, ["NAME"])
+    assert got[2] == ("paid by [REDACTED:NAME] from [REDACTED:IP_ADDRESS]", 2, ["IP_ADDRESS", "NAME"])
+    assert got[3] == ("[REDACTED:NAME] and Janet Doe", 1, ["NAME"])
+    assert got[4] == ("nothing here", 0, [])
+    assert got[5] == (None, 0, [])
