@@ -1,13 +1,10 @@
-"""Shared fixtures: one local Spark session, the test-data folder and DuckDB
-views over the same Parquet tables."""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import sys
 import tempfile
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -16,10 +13,6 @@ ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
-TABLES = ("payment_events", "accounts", "watchlist", "audit_log", "app_logs", "spans",
-          "alert_rules", "alert_events", "index_catalog", "shard_states", "tool_calls",
-          "onboarding_events")
-
 
 def data_dir(scale: str) -> str:
     base = os.environ["TEST_DATA_DIR"]
@@ -55,56 +48,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-
-
-def duck(root: str):
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if isinstance(v, Decimal):
-        return round(float(v), 6)
-    if hasattr(v, "tzinfo") and hasattr(v, "hour"):
-        if v.tzinfo is not None:
-            import datetime as dt
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    return v
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same(spark_df, con, sql: str, rel: float = 1e-6):
-    got = rows_of_spark(spark_df)
-    want = rows_of_duck(con, sql)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert len(g) == len(w), (g, w)
-        for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-6), (g, w)
-            else:
-                assert a == b, (g, w)

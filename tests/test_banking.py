@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, duck
+from sqlcheck import assert_same, duck
 from ledgerlens.plans import banking as b
 
 CASES = [

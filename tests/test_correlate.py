@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import assert_same, duck
+from sqlcheck import assert_same, duck
 from ledgerlens.plans import correlate as c
 
 CASES = [

@@ -8,7 +8,7 @@ import zlib
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same, duck
+from sqlcheck import assert_same, duck
 from ledgerlens.plans import investigate as inv
 
 CASES = [

@@ -12,7 +12,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same, duck
+from sqlcheck import assert_same, duck
 from ledgerlens.sources import catalog, ingest, layout
 
 
