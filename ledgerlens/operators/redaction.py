@@ -276,20 +276,60 @@ def chunk_text(df: DataFrame, id_col: str, text_col: str, max_bytes: int = CHUNK
 
 # --- spans --------------------------------------------------------------------------
 
+# Passes of the prefix-sum scan: enough for 2**16 matches in one text.
+_SCAN_PASSES = 16
+# Up to this many matches a plain fold is cheaper than the scan.
+_FOLD_MAX = 64
+
+
+def _scan_pass(d: int):
+    """One pass of an inclusive prefix sum: each item adds the item ``d``
+    places before it."""
+    def run(a: Column) -> Column:
+        return F.when(F.size(a) > d, F.transform(
+            a, lambda x, i: x + F.when(i >= F.lit(d), F.element_at(a, i - F.lit(d - 1))).otherwise(F.lit(0))
+        )).otherwise(a)
+    return run
+
+
+def prefix_sums(values: Column) -> Column:
+    """Inclusive running sums of an integer array, by log-step passes
+    (linear work per pass), valid for up to 2**16 items."""
+    out = values
+    for p in range(_SCAN_PASSES):
+        out = let(out, _scan_pass(1 << p))
+    return out
+
+
 def _rule_spans(text: Column, etype: str, pattern: str) -> Column:
-    """ARRAY<STRUCT<type, begin, end>> of the matches of one rule."""
+    """ARRAY<STRUCT<type, begin, end>> of the matches of one rule.
+
+    A match ends where the running sum of (gap before it + match) lengths
+    ends.  A few matches are placed by a plain fold; many matches by a
+    log-step scan, so long texts cost O(k log k) rather than O(k^2).
+    Beyond the scan's reach the fold (exact, quadratic) takes over."""
     gaps = F.split(text, pattern, -1)
     hits = F.regexp_extract_all(text, F.lit(pattern), 0)
-    init = F.struct(F.lit(0).alias("pos"),
-                    F.array().cast("array<struct<type:string,begin:int,end:int>>").alias("spans"))
-    acc = F.aggregate(
-        F.arrays_zip(F.slice(gaps, 1, F.size(hits)).alias("g"), hits.alias("m")), init,
-        lambda a, x: let(a["pos"] + F.length(x["g"]), lambda b: F.struct(
-            (b + F.length(x["m"])).alias("pos"),
-            F.array_append(a["spans"], F.struct(F.lit(etype).alias("type"), b.cast("int").alias("begin"),
-                                                (b + F.length(x["m"])).cast("int").alias("end"))
-                           ).alias("spans"))))
-    return F.when(text.rlike(pattern), acc["spans"])
+
+    def spans_of(h: Column) -> Column:
+        lengths = F.zip_with(F.slice(gaps, 1, F.size(h)), h, lambda g, m: F.length(g) + F.length(m))
+        ends = prefix_sums(lengths)
+        scanned = F.zip_with(ends, h, lambda e, m: F.struct(
+            F.lit(etype).alias("type"), (e - F.length(m)).cast("int").alias("begin"),
+            e.cast("int").alias("end")))
+        init = F.struct(F.lit(0).alias("pos"),
+                        F.array().cast("array<struct<type:string,begin:int,end:int>>").alias("spans"))
+        folded = F.aggregate(
+            F.arrays_zip(F.slice(gaps, 1, F.size(h)).alias("g"), h.alias("m")), init,
+            lambda a, x: let(a["pos"] + F.length(x["g"]), lambda b: F.struct(
+                (b + F.length(x["m"])).alias("pos"),
+                F.array_append(a["spans"], F.struct(F.lit(etype).alias("type"), b.cast("int").alias("begin"),
+                                                    (b + F.length(x["m"])).cast("int").alias("end"))
+                               ).alias("spans"))))["spans"]
+        few = F.size(h) <= _FOLD_MAX
+        return F.when(few | (F.size(h) > (1 << _SCAN_PASSES)), folded).otherwise(scanned)
+
+    return F.when(text.rlike(pattern), let(hits, spans_of))
 
 
 def pattern_spans(df: DataFrame, id_col: str, text_col: str, rules: dict[str, str]) -> DataFrame:

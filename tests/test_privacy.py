@@ -247,3 +247,25 @@ def test_dictionary_detector_finds_names(spark):
     assert got[3] == ("[REDACTED:NAME] and Janet Doe", 1, ["NAME"])
     assert got[4] == ("nothing here", 0, [])
     assert got[5] == (None, 0, [])
+
+
+def test_span_offsets_on_long_and_random_texts(spark):
+    import random
+    import re
+    from ledgerlens.operators.redaction import prefix_sums
+    from pyspark.sql import functions as F
+    rng = random.Random(3)
+    words = ["ab", "é", "x", "Σσ", "😀q", "zz9"]
+    texts = [" ".join(rng.choice(words) for _ in range(n)) for n in (0, 1, 2, 3, 17, 1000, 5000)]
+    texts += ["".join(rng.choice(["a", " ", "b", "😀", ",", "é"]) for _ in range(rng.randint(0, 80)))
+              for _ in range(200)]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    got = {}
+    for r in pattern_spans(df, "id", "text", {"W": r"[a-z]+"}).collect():
+        got.setdefault(r["id"], []).append((r["begin"], r["end"]))
+    for i, t in enumerate(texts):
+        want = [(m.start(), m.end()) for m in re.finditer(r"[a-z]+", t)]
+        assert sorted(got.get(i, [])) == want
+    arr = spark.createDataFrame([(list(range(1, 3001)),)], "a array<int>")
+    sums = arr.select(prefix_sums(F.col("a"))).first()[0]
+    assert sums == [k * (k + 1) // 2 for k in range(1, 3001)]
