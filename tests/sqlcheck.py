@@ -1,4 +1,4 @@
-"""Comparison of job results with reference SQL run in DuckDB over the same
+"""Comparison of job results with SQL restatements run in DuckDB over the same
 Parquet tables."""
 
 from __future__ import annotations

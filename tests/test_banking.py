@@ -1,4 +1,4 @@
-"""Banking reports against their reference SQL."""
+"""Banking reports against their SQL restatements."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Cross-source jobs against their reference SQL."""
+"""Cross-source jobs against their SQL restatements."""
 
 from __future__ import annotations
 

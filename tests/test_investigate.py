@@ -1,4 +1,4 @@
-"""Investigation jobs against reference SQL or brute-force restatements."""
+"""Investigation jobs against SQL or brute-force restatements."""
 
 from __future__ import annotations
 

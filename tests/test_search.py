@@ -1,4 +1,4 @@
-"""Search jobs against their reference SQL, and the approximate
+"""Search jobs against their SQL restatements, and the approximate
 aggregations against exact answers."""
 
 from __future__ import annotations

@@ -86,14 +86,14 @@ def test_flatten_mapping_cases(spark):
 
 def test_discover_hidden_and_cap(spark):
     df = spark.createDataFrame([(f"idx{i}", "green", "open", str(i * 10), "1kb", None) for i in range(10)]
-                               + [(".kibana", "green", "open", "99999", "1kb", None)],
+                               + [(".dashboards", "green", "open", "99999", "1kb", None)],
                                "index string, health string, status string, doc_count string, "
                                "store_size string, mapping string")
     rows = catalog.discover(spark, df, max_indices=3).collect()
     assert sorted(r["index"] for r in rows) == ["idx7", "idx8", "idx9"]
     assert {(r["total_indices"], r["discovered"]) for r in rows} == {(10, 3)}
     rows = catalog.discover(spark, df, include_hidden=True, max_indices=1).collect()
-    assert [r["index"] for r in rows] == [".kibana"]
+    assert [r["index"] for r in rows] == [".dashboards"]
 
 
 def test_table_stats_counts_rows(spark, sf001):
