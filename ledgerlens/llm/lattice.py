@@ -27,7 +27,7 @@ from ledgerlens.llm.vocabulary import encoder, load_ranks, rank_file
 # Commonest words whose scores every task holds; all others are joined.
 COMMON_WORDS = 200_000
 # Distinct words counted by a task before it passes its counts on.
-COUNTED_WORDS = 1_000_000
+COUNTED_WORDS = 400_000
 # Added to every count of the plain unigram score and of the piece scores.
 SMOOTHING = 0.1
 # Times that the piece scores are fitted anew to all segmentations.

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.tables import documents, mark_possible, stored, without_ids
+from ledgerlens.llm.tables import arrow_batches, documents, mark_possible, stored, without_ids
 from ledgerlens.llm.textarrays import FOLDED, hash_spans, join_hashes, text_blocks, word_spans
 
 WORDS = 5
@@ -38,7 +38,15 @@ COMMON_SLOTS = 1 << 20
 # A shingle is common from so many texts on.
 COMMON_FROM = 8
 # Shingles gathered by a task before it counts them.
-GATHERED = 4_000_000
+GATHERED = 1_000_000
+# Pivots per cell in the first rounds and in all later ones.
+PIVOTS = (1, 4, 16, 64)
+# Bytes of a shingle's hash that are kept for comparing two documents.
+HASH_BYTES = 5
+# Classes of shingles in the profile that bounds distances from below.
+CLASSES = 256
+# Rows sent to Python at once where they carry the sets of two documents.
+PAIRS_PER_BATCH = 500
 
 
 def shingle_sets(column: pa.Array, common: np.ndarray | None = None) -> Iterator[np.ndarray]:
@@ -128,51 +136,97 @@ def signatures(docs: DataFrame, common: np.ndarray, similarity: int) -> DataFram
     return docs.mapInArrow(signed, "doc long, n long, copy_of long, cells array<long>")
 
 
+def packed(found: np.ndarray) -> bytes:
+    return np.ascontiguousarray(found.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]).tobytes()
+
+
+def unpacked(data: pa.Scalar) -> np.ndarray:
+    kept = np.frombuffer(data.as_buffer(), np.uint8).reshape(-1, HASH_BYTES)
+    out = np.zeros((len(kept), 8), np.uint8)
+    out[:, :HASH_BYTES] = kept
+    return out.view(np.uint64).ravel()
+
+
 def shingle_table(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingle sets of the documents in ``wanted`` (doc)."""
+    """The shingle sets of the documents in ``wanted`` (doc), each with its
+    profile: how many shingles fall in each of ``CLASSES`` classes."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 some = batch.slice(at, 500)
+                found = list(shingle_sets(some.column(1)))
+                counts = [np.minimum(np.bincount(s & np.uint64(CLASSES - 1), minlength=CLASSES), 255).astype(np.uint8) for s in found]
                 yield pa.RecordBatch.from_arrays(
-                    [some.column(0), pa.array([s.tobytes() for s in shingle_sets(some.column(1))], pa.binary())], ["doc", "shingles"])
+                    [some.column(0), pa.array([len(s) for s in found], pa.int64()), pa.array([c.tobytes() for c in counts], pa.binary()),
+                     pa.array(list(map(packed, found)), pa.binary())], ["doc", "size", "profile", "shingles"])
 
     found = mark_possible(docs, wanted, ["doc"], "_maybe").filter("_maybe").select("doc", "text")
-    return found.mapInArrow(listed, "doc long, shingles binary").join(wanted, "doc", "left_semi").dropDuplicates(["doc"])
+    return found.mapInArrow(listed, "doc long, size long, profile binary, shingles binary").join(wanted, "doc", "left_semi").dropDuplicates(["doc"])
+
+
+def side_by_side(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """``pairs`` (doc, pivot) with the size and ``column`` of both documents."""
+    docs = mark_possible(sets.select("doc", "size", column), pairs, ["doc"], "_maybe").filter("_maybe").drop("_maybe")
+    pivots = sets.select(F.col("doc").alias("pivot"), F.col("size").alias("pivot_size"), F.col(column).alias("pivot_" + column))
+    pivots = mark_possible(pivots, pairs, ["pivot"], "_maybe").filter("_maybe").drop("_maybe")
+    return (pairs.select("doc", "pivot").join(docs, "doc").join(pivots, "pivot")
+                 .select("doc", "pivot", "size", "pivot_size", column, "pivot_" + column))
+
 
+def distances(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """``pairs`` (doc, pivot) with ``linked`` and ``distance``.
+
+    The profiles of two sets differ by no more than the sets do.  Pairs that
+    they show to be too far apart keep that lower bound as their distance;
+    only for the others are the sets themselves compared."""
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, CLASSES).astype(np.int16) for k in (4, 5))
+            apart = np.abs(a - b).sum(axis=1, dtype=np.int64)
+            sizes = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(100 * (sizes - apart) >= similarity * (sizes + apart)),
+                 pa.array(2 * apart / (sizes + apart))], ["doc", "pivot", "linked", "distance"])
 
-def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (doc, pivot) with the sizes of intersection and union."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shared, total = [], []
-            for a, b in zip(batch.column(2), batch.column(3), strict=True):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                both = np.sort(np.concatenate((a, b)))
-                shared.append(int(np.count_nonzero(both[1:] == both[:-1])))
-                total.append(len(both) - shared[-1])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(shared, pa.int64()), pa.array(total, pa.int64())],
-                                             ["doc", "pivot", "shared", "total"])
+            shared = np.zeros(len(batch), np.int64)
+            for k, (a, b) in enumerate(zip(batch.column(4), batch.column(5), strict=True)):
+                both = np.sort(np.concatenate((unpacked(a), unpacked(b))))
+                shared[k] = np.count_nonzero(both[1:] == both[:-1])
+            total = batch.column(2).to_numpy() + batch.column(3).to_numpy() - shared
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(100 * shared >= similarity * total), pa.array(1 - shared / total)],
+                ["doc", "pivot", "linked", "distance"])
+
+    schema = "doc long, pivot long, linked boolean, distance double"
+    possible = stored(side_by_side(pairs, sets, "profile").mapInArrow(bounded, schema), "bounds")
+    with arrow_batches(sets.sparkSession, PAIRS_PER_BATCH):
+        exact = stored(side_by_side(possible.filter("linked"), sets, "shingles").mapInArrow(compared, schema), "distances")
+    return possible.filter("NOT linked").unionByName(exact)
+
 
-    pivots = sets.select(F.col("doc").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
-    return (pairs.join(sets, "doc").join(pivots, "pivot").select("doc", "pivot", "shingles", "pivot_shingles")
-                 .mapInArrow(compared, "doc long, pivot long, shared long, total long"))
+def distinct_cells(members: DataFrame) -> DataFrame:
+    """``members`` (cell, doc, n) without cells of one document and without
+    cells that hold the same documents as another."""
+    cells = (members.groupBy("cell")
+                    .agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("doc")).alias("x"), F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("y"))
+                    .filter("size > 1").groupBy("size", "x", "y").agg(F.min("cell").alias("cell")).select("cell"))
+    return stored(members.join(cells, "cell", "left_semi"), "members")
 
 
 def similar_links(docs: DataFrame, signed: DataFrame, similarity: int) -> DataFrame:
     """Links (a, b) that connect whatever documents of different sets link."""
     rows = signed.select("doc", "n", F.explode("cells").alias("cell"))
     crowded = stored(rows.groupBy("cell").agg(F.count(F.lit(1)).alias("members")).filter("members > 1").select("cell"), "cells")
-    members = stored(mark_possible(rows, crowded, ["cell"], "_maybe").filter("_maybe").drop("_maybe")
-                     .join(crowded, "cell", "left_semi"), "members")
+    members = distinct_cells(stored(mark_possible(rows, crowded, ["cell"], "_maybe").filter("_maybe").drop("_maybe")
+                                    .join(crowded, "cell", "left_semi").distinct(), "members"))
     sets = stored(shingle_table(docs, members.select("doc").distinct()), "shingles")
     radius, links, known = 1 - similarity / 100, [], None
     while not members.isEmpty():
-        who, by_chance = F.struct("doc", "n"), F.xxhash64("doc")
-        chosen = [F.min_by(who, "doc")]
-        if links:
-            chosen += [F.max_by(who, "doc"), F.min_by(who, by_chance), F.max_by(who, by_chance)]
-        pivots = members.groupBy("cell").agg(F.array_distinct(F.array(*chosen)).alias("pivots"))
+        who, group = F.struct("doc", "n"), F.pmod(F.xxhash64("doc"), F.lit(PIVOTS[min(len(links), len(PIVOTS) - 1)]))
+        pivots = (members.groupBy("cell", group.alias("group")).agg(F.min(who).alias("p"))
+                         .groupBy("cell").agg(F.collect_list("p").alias("pivots")))
         beside = members.join(pivots, "cell").select(
             "cell", "doc", "n", F.array_contains("pivots", who).alias("is_pivot"), F.explode("pivots").alias("p")).select(
             "cell", "doc", "n", "is_pivot", F.col("p.doc").alias("pivot"),
@@ -181,20 +235,18 @@ def similar_links(docs: DataFrame, signed: DataFrame, similarity: int) -> DataFr
         pairs = beside.filter(F.col("least") <= radius + 1e-9).select("doc", "pivot").distinct()
         if known is not None:
             pairs = pairs.join(known, ["doc", "pivot"], "left_anti")
-        found = stored(distances(pairs, sets), "distances")
+        found = distances(stored(pairs, "pairs"), sets, similarity)
         known = found if known is None else known.unionByName(found)
-        links.append(found.filter(F.col("shared") * 100 >= F.col("total") * similarity).select(
-            F.col("doc").alias("a"), F.col("pivot").alias("b")))
+        links.append(found.filter("linked").select(F.col("doc").alias("a"), F.col("pivot").alias("b")))
         # Sizes alone put documents without a computed distance outside the region.
         placed = stored(beside.join(known, ["doc", "pivot"], "left").select(
-            "cell", "doc", "n", "is_pivot", "pivot", F.coalesce(F.col("shared") * 100 >= F.col("total") * similarity, F.lit(False)).alias("linked"),
-            F.coalesce(1 - F.col("shared") / F.col("total"), "least").alias("distance")), "placed")
+            "cell", "doc", "n", "is_pivot", "pivot", F.coalesce("linked", F.lit(False)).alias("linked"),
+            F.coalesce("distance", "least").alias("distance")), "placed")
         outside = placed.filter("NOT linked").groupBy("cell", "pivot").agg(F.min("distance").alias("nearest"))
         inner = F.col("linked") & (F.col("nearest").isNull() | (F.col("distance") < F.col("nearest") - radius - 1e-9))
         left = stored(placed.join(outside, ["cell", "pivot"], "left").groupBy("cell", "doc", "n")
                             .agg(F.bool_or(F.col("is_pivot") | inner).alias("done")).filter("NOT done").drop("done"), "members")
-        crowded = left.groupBy("cell").agg(F.count(F.lit(1)).alias("members")).filter("members > 1").select("cell")
-        members = stored(left.join(crowded, "cell", "left_semi"), "members")
+        members = distinct_cells(left)
     out = docs.sparkSession.createDataFrame([], "a long, b long")
     for some in links:
         out = out.unionByName(some)
