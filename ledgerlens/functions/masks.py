@@ -80,6 +80,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+# Marks around replaced text, so that later masks match only what is between
+# earlier replacements.  Both are code points that no text may contain.
+_OPEN, _CLOSE = "\ufdd0", "\ufdd1"
+
+
+def _sealed(c: Column) -> Column:
+    return F.concat(F.lit(_OPEN), c, F.lit(_CLOSE))
+
+
+def unsealed(text: Column) -> Column:
+    """Text after its last mask, without the marks of replacements."""
+    return F.when(text.contains(_OPEN), F.translate(text, _OPEN + _CLOSE, "")).otherwise(text)
+
+
 def _digits(c: Column) -> Column:
     return F.regexp_replace(c, r"[^0-9]", "")
 
@@ -112,32 +126,33 @@ def weave(text: Column, pattern: str, fn: Callable[[Column], Column]) -> Column:
 
 def mask_step(kind: str, text: Column) -> tuple[Column, Column]:
     """(masked text, number of masked matches) for one mask.  ``text``
-    should be a column or variable reference: it is read several times."""
+    should be a column or variable reference: it is read several times.
+    Replaced text stays marked until :func:`unsealed`."""
     zero = F.lit(0)
     if kind == "credit_card":
         hits = F.regexp_extract_all(text, F.lit(CREDIT_CARD_RE), 0)
         gate = text.rlike(CREDIT_CARD_RE)
         count = F.when(gate, F.size(F.filter(hits, lambda m: _luhn(_digits(m))))).otherwise(zero)
         masked = F.when(gate, weave(text, CREDIT_CARD_RE,
-                                    lambda m: F.when(_luhn(_digits(m)), _card_mask(m)).otherwise(m))
+                                    lambda m: F.when(_luhn(_digits(m)), _sealed(_card_mask(m))).otherwise(m))
                         ).otherwise(text)
         return masked, count.cast("int")
     if kind == "iban":
         gate = text.rlike(IBAN_RE)
-        return (F.when(gate, F.regexp_replace(text, _IBAN_GROUPED, "$1****$2")).otherwise(text),
+        return (F.when(gate, F.regexp_replace(text, _IBAN_GROUPED, f"{_OPEN}$1****$2{_CLOSE}")).otherwise(text),
                 F.when(gate, F.regexp_count(text, F.lit(IBAN_RE))).otherwise(zero).cast("int"))
     if kind == "ssn":
         gate = text.contains("-")
-        return (F.when(gate, F.regexp_replace(text, SSN_RE, "***-**-****")).otherwise(text),
+        return (F.when(gate, F.regexp_replace(text, SSN_RE, f"{_OPEN}***-**-****{_CLOSE}")).otherwise(text),
                 F.when(gate, F.regexp_count(text, F.lit(SSN_RE))).otherwise(zero).cast("int"))
     if kind == "email":
         gate = text.contains("@")
-        return (F.when(gate, F.regexp_replace(text, _EMAIL_GROUPED, "$1***@$2")).otherwise(text),
+        return (F.when(gate, F.regexp_replace(text, _EMAIL_GROUPED, f"{_OPEN}$1***@$2{_CLOSE}")).otherwise(text),
                 F.when(gate, F.regexp_count(text, F.lit(EMAIL_RE))).otherwise(zero).cast("int"))
     if kind in ("phone", "phone_extended"):
         pattern = PHONE_RE if kind == "phone" else PHONE_EXTENDED_RE
         gate = text.contains("+")
-        return (F.when(gate, weave(text, pattern, _phone_mask)).otherwise(text),
+        return (F.when(gate, weave(text, pattern, lambda m: _sealed(_phone_mask(m)))).otherwise(text),
                 F.when(gate, F.regexp_count(text, F.lit(pattern))).otherwise(zero).cast("int"))
     raise ValueError(f"unknown mask {kind!r}")
 
@@ -152,7 +167,7 @@ def mask_text(text: Column, kinds=MASK_ORDER) -> Column:
 
     def stage(i: int, current: Column, counts: list[Column]) -> Column:
         if i == len(kinds):
-            return F.struct(current.alias("text"), F.array(*counts).alias("counts"))
+            return F.struct(unsealed(current).alias("text"), F.array(*counts).alias("counts"))
         masked, n = mask_step(kinds[i], current)
         pair = F.struct(masked.alias("t"), n.alias("n"))
         return let(pair, lambda p: stage(i + 1, p["t"], counts + [F.coalesce(p["n"], F.lit(0))]))

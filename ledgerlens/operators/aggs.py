@@ -163,7 +163,8 @@ def agg_composite(df: DataFrame, keys: Sequence[str], size: int = 100,
 def agg_nested(df: DataFrame, levels: Sequence[tuple[str, int]],
                count_names: Sequence[str] | None = None) -> DataFrame:
     """Buckets within buckets: at each level keep the top N values within the
-    parent bucket by count (ties by value ascending; NULL gets no bucket).
+    parent bucket by count (ties by value ascending).  NULL gets no bucket,
+    but its row still counts in the buckets above.
 
     The table is scanned and shuffled once, at the finest level; coarser
     counts are sums of finer ones, and the per-level ranking runs on the
@@ -171,13 +172,12 @@ def agg_nested(df: DataFrame, levels: Sequence[tuple[str, int]],
     """
     fields = [f for f, _ in levels]
     names = list(count_names or [f"{f}_count" for f in fields])
-    finest = (df.filter(_all_not_null(fields))
-                .groupBy(*fields).agg(F.count(F.lit(1)).alias(names[-1])))
+    finest = df.groupBy(*fields).agg(F.count(F.lit(1)).alias("_n"))
     kept = None
     for depth, (field, size) in enumerate(levels):
         prefix = fields[: depth + 1]
         parents = fields[:depth]
-        level = finest.groupBy(*prefix).agg(F.sum(names[-1]).alias(names[depth]))
+        level = finest.filter(_all_not_null(prefix)).groupBy(*prefix).agg(F.sum("_n").alias(names[depth]))
         order = [F.col(names[depth]).desc(), F.col(field).asc()]
         if parents:
             w = Window.partitionBy(*parents).orderBy(*order)

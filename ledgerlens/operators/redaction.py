@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.masks import (MASK_NAMES_SORTED, MASK_ORDER, let, mask_step,
-                                        mask_text, types_from_counts)
+                                        mask_text, types_from_counts, unsealed)
 
 # Entity types that the span replacement masks; spans of other types stay text.
 ALLOWED_ENTITY_TYPES = (
@@ -62,7 +62,7 @@ def redact_columns(df: DataFrame, columns: Sequence[str], count_col: str = "reda
             current[c] = nxt
             temp += [nxt, cnt]
         df = df.withColumns(stage)
-    df = df.withColumns({c: F.col(current[c]) for c in columns})
+    df = df.withColumns({c: unsealed(F.col(current[c])) for c in columns})
     df = df.withColumns({count_col: sum(totals.values(), F.lit(0)).cast("int"),
                          types_col: types_from_counts(totals)})
     return df.drop(*temp)
@@ -156,7 +156,7 @@ def redact_nested(df: DataFrame, columns: Sequence[str] | None = None,
 
 # A JSON string literal, escape-aware, and an optional following colon that
 # marks it as an object key.
-_JSON_STRING = r'("(?:[^"\\]|\\.)*")(\s*:)?'
+_JSON_STRING = r'("(?:[^"\\]++|\\.)*+")(\s*:)?'
 
 
 def _decode_json_string(tok: Column) -> Column:
@@ -258,9 +258,11 @@ def _chunk_udf(max_bytes: int):
 
 
 def chunk_text(df: DataFrame, id_col: str, text_col: str, max_bytes: int = CHUNK_MAX_BYTES,
-               out_text: str = "text") -> DataFrame:
+               out_text: str = "text", overlap: int = 0) -> DataFrame:
     """One row per chunk: ``id_col``, ``chunk_no`` (from 0), ``start`` (code
     point offset) and the chunk text.  NULL and empty texts give no rows.
+    With ``overlap`` each chunk is followed by so many characters of the next
+    one, and ``own`` is its length without them.
 
     One pass over the input: texts within the limit are a single chunk built
     in the JVM; only longer ones are handed (as the only non-NULL values) to
@@ -270,7 +272,11 @@ def chunk_text(df: DataFrame, id_col: str, text_col: str, max_bytes: int = CHUNK
     long_chunks = chunker(F.when(F.octet_length(text) > max_bytes, text))
     single = F.array(F.struct(F.lit(0).alias("chunk_no"), F.lit(0).alias("start"), text.alias("text")))
     rows = df.filter(text.isNotNull() & (F.length(text) > 0))
-    chunks = rows.select(id_col, F.inline(F.coalesce(long_chunks, single)))
+    chunks = rows.select(id_col, text.alias("_whole"), F.inline(F.coalesce(long_chunks, single)))
+    if overlap:
+        chunks = chunks.withColumn("own", F.length("text")).withColumn(
+            "text", F.substring(F.col("_whole"), F.col("start") + 1, F.col("own") + overlap))
+    chunks = chunks.drop("_whole")
     return chunks.withColumnRenamed("text", out_text) if out_text != "text" else chunks
 
 
@@ -414,8 +420,12 @@ DEFAULT_ENTITY_RULES = {
 # Cheap test run before any chunking or detection: texts without a digit,
 # an '=' or ':' sign or a run of capitals hold nothing the rules can find.
 DEFAULT_GATE = r"[0-9]|[=:]|[A-Z]{2}"
-# The same, widened for a name dictionary: two adjacent capitalised words.
-NAME_GATE = DEFAULT_GATE + r"|\p{Lu}\p{L}*[ \t]+\p{Lu}"
+# The same, widened for a name dictionary, which ignores case: any letter.
+NAME_GATE = DEFAULT_GATE + r"|\p{L}"
+
+# Characters that a chunk shares with the next one, so that an entity across
+# their border is seen whole; it belongs to the chunk that it begins in.
+ENTITY_OVERLAP = 200
 
 Detector = Callable[[DataFrame, str, str], DataFrame]
 
@@ -441,9 +451,9 @@ def entity_spans(df: DataFrame, id_col: str, columns: Sequence[str], detector: D
     if gate:
         texts = texts.filter(F.col("_text").rlike(gate))
     texts = texts.withColumn("_key", F.struct(F.col(id_col).alias("id"), F.col("_column").alias("column")))
-    chunks = chunk_text(texts, "_key", "_text").select(
-        F.struct(F.col("_key"), F.col("start")).alias("_cid"), "text")
-    found = detector(chunks, "_cid", "text")
+    chunks = chunk_text(texts, "_key", "_text", max_bytes - 4 * ENTITY_OVERLAP, overlap=ENTITY_OVERLAP).select(
+        F.struct("_key", "start", "own").alias("_cid"), "text")
+    found = detector(chunks, "_cid", "text").filter(F.col("begin") < F.col("_cid.own"))
     allowed_arr = F.array(*[F.lit(t) for t in allowed])
     return (found.filter(F.array_contains(allowed_arr, F.col("type")))
                  .groupBy(F.col("_cid._key.id").alias(id_col), F.col("_cid._key.column").alias("_column"))
@@ -491,19 +501,22 @@ def _ngram_at(n: int):
 
 
 def dictionary_detector(phrases: DataFrame, phrase_col: str = "phrase", etype: str = "NAME",
-                        lengths: Sequence[int] = (2, 3)) -> Detector:
+                        lengths: Sequence[int] | None = None) -> Detector:
     """A detector that finds the phrases of a dictionary table (for example
     customer names) as whole-word sequences, case-insensitively.
 
     Each text's words are found with their offsets; every run of
-    ``lengths`` consecutive words becomes a lower-cased key, and the keys are
+    ``lengths`` consecutive words (default: all lengths that occur in the
+    dictionary) becomes a lower-cased key, and the keys are
     equi-joined to the dictionary's keys.  The join is distributed (the
     dictionary is broadcast only when it is small), so neither side is
     collected anywhere."""
     from ledgerlens.operators.joins import broadcast_if_small
     words = F.transform(F.regexp_extract_all(F.col(phrase_col), F.lit(_WORD_RE), 0), lambda w: F.lower(w))
-    keys = (phrases.select(F.array_join(words, " ").alias("_key"), F.size(words).alias("_n"))
-                   .filter(F.col("_n").isin(*lengths)).select("_key").distinct())
+    sized = phrases.select(F.array_join(words, " ").alias("_key"), F.size(words).alias("_n")).filter("_n > 0")
+    if lengths is None:
+        lengths = sorted(r["_n"] for r in sized.select("_n").distinct().collect())
+    keys = sized.filter(F.col("_n").isin(*lengths)).select("_key").distinct()
 
     def detect(chunks: DataFrame, id_col: str, text_col: str) -> DataFrame:
         located = _rule_spans(F.col(text_col), "w", _WORD_RE)

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import fresh_path
+
 # Hits returned by default, and the largest page a search may ask for.
 DEFAULT_SIZE = 10
 DEFAULT_MAX_SIZE = 100
@@ -72,7 +74,10 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     its rows locally, and a prefix sum over the per-partition row counts (one
     row per partition, a size bound known in advance) gives the offsets.
     """
-    sorted_df = df.orderBy(*order).withColumn("_mono", F.monotonically_increasing_id())
+    # Written once: a second evaluation of the sort may cut its ranges elsewhere.
+    path = fresh_path(df.sparkSession, "positions")
+    df.orderBy(*order).withColumn("_mono", F.monotonically_increasing_id()).write.parquet(path)
+    sorted_df = df.sparkSession.read.parquet(path)
     # monotonically_increasing_id puts the partition index in the upper 31 bits
     # and the row's index within the partition in the lower 33.
     with_part = (sorted_df

@@ -339,16 +339,15 @@ def agg_nested_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 AGG_NESTED_SQL = """
-WITH e AS (SELECT DISTINCT event_id, payment_type, currency, status FROM payment_events
-           WHERE payment_type IS NOT NULL AND currency IS NOT NULL AND status IS NOT NULL),
-l1 AS (SELECT payment_type, count(*) AS type_count FROM e GROUP BY 1
+WITH e AS (SELECT DISTINCT event_id, payment_type, currency, status FROM payment_events),
+l1 AS (SELECT payment_type, count(*) AS type_count FROM e WHERE payment_type IS NOT NULL GROUP BY 1
        ORDER BY type_count DESC, payment_type LIMIT 10),
 l2 AS (SELECT * FROM (SELECT payment_type, currency, count(*) AS currency_count,
          row_number() OVER (PARTITION BY payment_type ORDER BY count(*) DESC, currency) AS r
-       FROM e GROUP BY 1, 2) WHERE r <= 3),
+       FROM e WHERE currency IS NOT NULL GROUP BY 1, 2) WHERE r <= 3),
 l3 AS (SELECT * FROM (SELECT payment_type, currency, status, count(*) AS status_count,
          row_number() OVER (PARTITION BY payment_type, currency ORDER BY count(*) DESC, status) AS r
-       FROM e GROUP BY 1, 2, 3) WHERE r <= 2)
+       FROM e WHERE status IS NOT NULL GROUP BY 1, 2, 3) WHERE r <= 2)
 SELECT l3.payment_type, l3.currency, l3.status, type_count, currency_count, status_count
 FROM l1 JOIN l2 USING (payment_type) JOIN l3 USING (payment_type, currency)
 """

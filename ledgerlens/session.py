@@ -12,7 +12,9 @@ import hashlib
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # Settings every job here relies on: UTC session time, ANSI arithmetic and
 # adaptive execution with skew-join splitting.
@@ -67,14 +69,15 @@ def source_tag(*paths: str) -> str:
     return digest[:16]
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` completed (its success marker is
-    there)."""
+def read_existing(spark: SparkSession, path: str, schema: T.StructType, form: str = "parquet") -> DataFrame | None:
+    """The table at ``path``, or None if there is nothing.  Any other failure
+    is raised: it must not pass for an empty table."""
     try:
-        spark.read.text(posixpath.join(path, "_SUCCESS")).limit(1).collect()
-        return True
-    except Exception:  # no marker: never written, or the write did not finish
-        return False
+        return spark.read.schema(schema).format(form).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def fresh_path(spark: SparkSession, *parts: str) -> str:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import utc_date
-from ledgerlens.session import shared_path, source_tag
+from ledgerlens.session import read_existing, shared_path, source_tag
 from ledgerlens.sources.tables import PAYMENT_EVENTS_SCHEMA, table_path
 
 # Statuses and rails an event may carry.
@@ -56,10 +56,8 @@ def validate_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _existing(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:  # no table yet
-        return spark.createDataFrame([], schema)
+    found = read_existing(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def ingest_payment_events(spark: SparkSession, source: str, table: str, quarantine: str) -> DataFrame:
@@ -69,9 +67,11 @@ def ingest_payment_events(spark: SparkSession, source: str, table: str, quaranti
     good, bad = validate_events(raw)
     events = good.dropDuplicates(["event_id"]).withColumn("event_date", utc_date("ts"))
     table_schema = events.schema
-    current = _existing(spark, table, table_schema).select("event_date", "event_id")
+    # Only the dates of this batch are read from the table.
+    dates = [r[0] for r in events.select("event_date").distinct().collect()]
+    current = _existing(spark, table, table_schema).filter(F.col("event_date").isin(dates)).select("event_date", "event_id")
     new = events.join(current, ["event_date", "event_id"], "left_anti")
-    (new.repartition("event_date").write.mode("append").partitionBy("event_date").parquet(table))
+    (new.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(table))
 
     fingerprint = F.sha2(F.to_json(F.struct(*[F.col(c) for c in bad.columns])), 256)
     bad = bad.withColumn("row_sha256", fingerprint)

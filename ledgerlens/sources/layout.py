@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.glob import match_names
 from ledgerlens.functions.time import utc_date
-from ledgerlens.session import fresh_path, is_committed, shared_path, source_tag
+from ledgerlens.session import fresh_path, source_tag
 from ledgerlens.sources.tables import EVENT_TABLES, read_table
 
 
@@ -42,9 +42,10 @@ def scan_index_pattern_job(spark: SparkSession, root: str) -> DataFrame:
 def write_date_partitioned(df: DataFrame, path: str, ts_col: str = "ts", date_col: str = "event_date",
                            mode: str = "errorifexists") -> None:
     """Write ``df`` partitioned by the UTC date of ``ts_col``.  Rows are
-    clustered by date first so each task writes few files per date."""
+    clustered by date first so each task writes few files per date; a large
+    date is split among tasks."""
     (df.withColumn(date_col, utc_date(ts_col))
-       .repartition(date_col)
+       .hint("rebalance", date_col)
        .write.mode(mode).partitionBy(date_col).parquet(path))
 
 
@@ -65,22 +66,15 @@ def date_slice_counts(df: DataFrame, date_col: str = "event_date") -> DataFrame:
 
 
 def date_layout(spark: SparkSession, root: str, name: str = "payment_events") -> str:
-    """The date-partitioned layout of a table of ``root``, written once into
-    the shared folder and reused while it is committed.  A write that did
-    not finish is never read; the next run writes a new copy beside it."""
-    path = shared_path(spark, "layouts", source_tag(root), name)
-    if is_committed(spark, path):
-        return path
-    try:
-        write_date_partitioned(read_table(spark, root, name), path)
-    except Exception:  # a half-written copy from an earlier run is in the way
-        path = fresh_path(spark, "layouts", source_tag(root), name)
-        write_date_partitioned(read_table(spark, root, name), path)
+    """A date-partitioned layout of a table of ``root`` as it stands now, in
+    the shared folder."""
+    path = fresh_path(spark, "layouts", source_tag(root), name)
+    write_date_partitioned(read_table(spark, root, name), path)
     return path
 
 
 def scan_date_partitions_job(spark: SparkSession, root: str) -> DataFrame:
-    """Lay payment events out by date in the shared folder (once per input),
+    """Lay payment events out by date in the shared folder,
     then read back only 2026-11-24 to 2026-11-30."""
     path = date_layout(spark, root)
     part = read_date_range(spark, path, dt.date(2026, 11, 24), dt.date(2026, 11, 30))

@@ -24,16 +24,15 @@ from pyspark.sql import types as T
 
 from ledgerlens.operators.redaction import redact_columns
 from ledgerlens.plans.common import ERROR_STATUSES
-from ledgerlens.sources.tables import PAYMENT_EVENTS_SCHEMA
+from ledgerlens.session import read_existing, shared_path, source_tag
+from ledgerlens.sources.tables import PAYMENT_EVENTS_SCHEMA, payment_events
 
 
 def read_stream(spark: SparkSession, source: str, schema: T.StructType = PAYMENT_EVENTS_SCHEMA,
-                file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``source`` as a stream; ``file_glob``
-    restricts it to matching file names."""
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files arriving in ``source`` as a stream; ``source``
+    may be a glob over folders and files."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
@@ -58,9 +57,9 @@ def redact_stream(events: DataFrame) -> DataFrame:
 
 
 def run_redact_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                      file_glob: str | None = None, once: bool = True):
+                      once: bool = True):
     """Append masked copies of arriving events to the Parquet folder ``sink``."""
-    out = redact_stream(read_stream(spark, source, file_glob=file_glob))
+    out = redact_stream(read_stream(spark, source))
     builder = (out.writeStream.format("parquet").option("path", sink)
                .option("checkpointLocation", checkpoint).outputMode("append"))
     return _run(builder, once)
@@ -70,11 +69,11 @@ def run_redact_stream(spark: SparkSession, source: str, sink: str, checkpoint: s
 
 TICK_SCHEMA = T.StructType([T.StructField("tick_ts", T.TimestampType())])
 
-# Event time of the tick that closes a monitor: later than any event.
-CLOSING_TIME = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
+# How long after its event time an event may arrive to count.
+LATENESS = dt.timedelta(days=4)
 
 
-def error_rate_monitor(events: DataFrame, ticks: DataFrame | None = None, lateness: str = "4 days",
+def error_rate_monitor(events: DataFrame, ticks: DataFrame | None = None, lateness: dt.timedelta = LATENESS,
                        window: str = "5 minutes", threshold_pct: float = 20.0, min_events: int = 20
                        ) -> DataFrame:
     """Events, errors and error share per window and rail, with an alert
@@ -85,15 +84,15 @@ def error_rate_monitor(events: DataFrame, ticks: DataFrame | None = None, latene
     watermark trails the newest event time by ``lateness``, so a window is
     emitted once, in append mode, when no event that could still count for
     it can arrive.  ``ticks`` is an optional stream of clock ticks
-    (``tick_ts``) that advance event time without counting: a tick at
-    :data:`CLOSING_TIME` closes the monitor and flushes every open window."""
-    lateness_us = F.expr(f"INTERVAL {lateness}")
+    (``tick_ts``) that advance event time without counting: see
+    :func:`close_monitor`."""
+    lateness_us = F.lit(lateness)
     rows = events.select("event_id", "ts", "ingested_at", "payment_type", "status",
                          F.lit(False).alias("_tick"))
     if ticks is not None:
         rows = rows.unionByName(ticks.select(F.col("tick_ts").alias("ts"), F.lit(True).alias("_tick")),
                                 allowMissingColumns=True)
-    watermarked = rows.withWatermark("ts", lateness)
+    watermarked = rows.withWatermark("ts", f"{int(lateness.total_seconds())} seconds")
     unique = watermarked.dropDuplicatesWithinWatermark(["event_id", "_tick"])
     counted = unique.filter(~F.col("_tick") & (F.col("ingested_at") <= F.col("ts") + lateness_us))
     agg = counted.groupBy(F.window("ts", window), "payment_type").agg(
@@ -106,11 +105,11 @@ def error_rate_monitor(events: DataFrame, ticks: DataFrame | None = None, latene
 
 
 def run_error_rate_monitor(spark: SparkSession, source: str, sink: str, checkpoint: str, control: str,
-                           file_glob: str | None = None, once: bool = True):
+                           once: bool = True):
     """Run the monitor from ``source`` into the Parquet folder ``sink``;
     clock ticks are read from the ``control`` folder (see
     :func:`close_monitor`)."""
-    events = read_stream(spark, source, file_glob=file_glob)
+    events = read_stream(spark, source)
     ticks = read_stream(spark, control, TICK_SCHEMA)
     out = error_rate_monitor(events, ticks)
     builder = (out.writeStream.format("parquet").option("path", sink)
@@ -118,19 +117,19 @@ def run_error_rate_monitor(spark: SparkSession, source: str, sink: str, checkpoi
     return _run(builder, once)
 
 
-def close_monitor(spark: SparkSession, control: str, at: dt.datetime = CLOSING_TIME) -> None:
-    """Drop a clock tick into the monitor's control folder.  The next run
-    emits every window that the tick makes final; the default tick closes
-    the monitor for good."""
+def close_monitor(spark: SparkSession, control: str, last_event: dt.datetime,
+                  window: dt.timedelta = dt.timedelta(minutes=5)) -> None:
+    """Drop a clock tick into the monitor's control folder, just late enough
+    to make the window of ``last_event`` final.  The next run emits every
+    window up to it; events after it still count when they arrive."""
+    at = last_event + LATENESS + window
     spark.createDataFrame([(at,)], TICK_SCHEMA).write.mode("append").parquet(control)
 
 
 def ensure_folder(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty Parquet folder with ``schema`` if none exists yet, so
     a stream can start on it."""
-    try:
-        spark.read.schema(schema).parquet(path).limit(0).collect()
-    except Exception:  # nothing there yet
+    if read_existing(spark, path, schema) is None:
         spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
 
@@ -187,12 +186,8 @@ STATE_SCHEMA = T.StructType([
 def current_state_path(spark: SparkSession, table: str) -> str | None:
     """Folder of the newest committed state version, from the table's
     manifest (a few rows: one per merged batch)."""
-    try:
-        row = (spark.read.schema(MANIFEST_SCHEMA).parquet(posixpath.join(table, "_manifest"))
-                    .agg(F.max_by("path", "batch_id")).first())
-    except Exception:  # no manifest yet
-        return None
-    return row[0] if row else None
+    manifest = read_existing(spark, posixpath.join(table, "_manifest"), MANIFEST_SCHEMA)
+    return None if manifest is None else manifest.agg(F.max_by("path", "batch_id")).first()[0]
 
 
 def read_payment_state(spark: SparkSession, table: str) -> DataFrame:
@@ -204,7 +199,7 @@ def read_payment_state(spark: SparkSession, table: str) -> DataFrame:
 
 
 def run_payment_state(spark: SparkSession, source: str, table: str, checkpoint: str,
-                      file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                      max_files_per_trigger: int | None = None,
                       once: bool = True):
     """Merge arriving events into the current-state table ``table``.
 
@@ -212,7 +207,7 @@ def run_payment_state(spark: SparkSession, source: str, table: str, checkpoint:
     newest state version into a new version folder, and the version is
     recorded in the table's manifest.  Progress is kept in ``checkpoint``.
     Old versions are left in place for readers still using them."""
-    events = read_stream(spark, source, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger)
+    events = read_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         current = current_state_path(spark, table)
@@ -230,41 +225,47 @@ def run_payment_state(spark: SparkSession, source: str, table: str, checkpoint:
 
 # --- jobs over a table folder ---------------------------------------------------------------------
 
-def _work(spark: SparkSession, name: str) -> str:
-    from ledgerlens.session import fresh_path
-    return fresh_path(spark, "streams", name)
+def _work(spark: SparkSession, root: str, name: str) -> str:
+    """The folder of a stream over ``root``: the same in every run, so that a
+    stopped job goes on from its checkpoint."""
+    return shared_path(spark, "streams", source_tag(root), name)
+
+
+def _arriving(root: str) -> str:
+    """The payment events of ``root``, be they one file or a folder of part
+    files: a stream takes a single file only as the match of a glob."""
+    return posixpath.join(root, "payment_events.parque[t]")
 
 
 def stream_redact_payments_job(spark: SparkSession, root: str) -> DataFrame:
-    """Payment events of ``root`` streamed through the masks into a new sink;
+    """Payment events of ``root`` streamed through the masks into their sink;
     returns the sink's contents."""
-    work = _work(spark, "redacted_payments")
+    work = _work(spark, root, "redacted_payments")
     sink = posixpath.join(work, "sink")
-    run_redact_stream(spark, root, sink, posixpath.join(work, "checkpoint"),
-                      file_glob="payment_events.parquet")
+    run_redact_stream(spark, _arriving(root), sink, posixpath.join(work, "checkpoint"))
     return spark.read.parquet(sink)
 
 
 def stream_error_rate_monitor_job(spark: SparkSession, root: str) -> DataFrame:
     """The monitor over all payment events of ``root``: a first run emits the
-    windows that are already final, then the monitor is closed and restarted
-    from its checkpoint, which emits the rest.  Returns every emitted
-    window."""
-    work = _work(spark, "error_rate_monitor")
+    windows that are already final, then a clock tick past the last event
+    makes the next run emit the rest.  Returns every emitted window."""
+    work = _work(spark, root, "error_rate_monitor")
     sink, checkpoint = posixpath.join(work, "sink"), posixpath.join(work, "checkpoint")
     control = posixpath.join(work, "control")
     ensure_folder(spark, control, TICK_SCHEMA)
-    run_error_rate_monitor(spark, root, sink, checkpoint, control, file_glob="payment_events.parquet")
-    close_monitor(spark, control)
-    run_error_rate_monitor(spark, root, sink, checkpoint, control, file_glob="payment_events.parquet")
+    run_error_rate_monitor(spark, _arriving(root), sink, checkpoint, control)
+    last = payment_events(spark, root).agg(F.max("ts")).first()[0]
+    if last is not None:
+        close_monitor(spark, control, last)
+        run_error_rate_monitor(spark, _arriving(root), sink, checkpoint, control)
     return spark.read.parquet(sink)
 
 
 def upsert_payment_state_job(spark: SparkSession, root: str) -> DataFrame:
     """Current state of every payment of ``root``, kept by merging arriving
     events; returns the state table."""
-    work = _work(spark, "payment_state")
+    work = _work(spark, root, "payment_state")
     table = posixpath.join(work, "table")
-    run_payment_state(spark, root, table, posixpath.join(work, "checkpoint"),
-                      file_glob="payment_events.parquet")
+    run_payment_state(spark, _arriving(root), table, posixpath.join(work, "checkpoint"))
     return read_payment_state(spark, table)

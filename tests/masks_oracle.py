@@ -67,6 +67,7 @@ def mask_one(kind: str, text: str) -> tuple[str, int]:
     return fn[0].sub(fn[1], text), count
 
 
+PATTERNS = {"credit_card": CC, "iban": IBAN, "ssn": SSN, "email": EMAIL, "phone": PHONE}
 ORDER = ("credit_card", "iban", "ssn", "email", "phone")
 
 
@@ -74,7 +75,21 @@ def mask_all(text: str | None) -> tuple[str | None, dict[str, int]]:
     counts = {k: 0 for k in ORDER}
     if text is None:
         return None, counts
+    # Replaced parts are out of reach of later masks.
+    parts = [(text, False)]
     for k in ORDER:
-        text, n = mask_one(k, text)
-        counts[k] += n
-    return text, counts
+        after = []
+        for part, replaced in parts:
+            if replaced:
+                after.append((part, True))
+                continue
+            last = 0
+            for m in PATTERNS[k].finditer(part):
+                masked, n = mask_one(k, m.group(0))
+                if n:
+                    after += [(part[last:m.start()], False), (masked, True)]
+                    last = m.end()
+                    counts[k] += 1
+            after.append((part[last:], False))
+        parts = after
+    return "".join(part for part, _ in parts), counts
