@@ -190,7 +190,7 @@ def settle(entities: DataFrame, key: bytes) -> DataFrame:
     A form belongs to the entity of the corpus that looks like it, else to
     the first entity that drew it; every other entity draws again."""
     @F.udf("string")
-    def draw(kind: str, entity: str, attempt: int) -> str:
+    def draw(kind, entity, attempt):
         return surrogate(kind, entity, key, attempt)
 
     state = stored(entities.withColumn("attempt", F.lit(0)).withColumn("made", draw("kind", "entity", "attempt")), "surrogates")
