@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.dedup import distinct_events
-from ledgerlens.operators.redaction import (NAME_GATE, Detector, chunk_text, combine_detectors,
+from ledgerlens.functions.masks import EMAIL_RE, IBAN_RE
+from ledgerlens.operators.redaction import (NAME_GATE, Detector, chunk_text, combine_detectors, pattern_spans, redact_spans,
                                             default_detector, dictionary_detector, redact_columns,
                                             redact_entities, redact_json, redact_two_stage)
 from ledgerlens.sources.tables import read_table
@@ -108,3 +109,15 @@ def redact_two_stage_job(spark: SparkSession, root: str) -> DataFrame:
                        F.to_json(F.struct("memo", "error_message")).alias("masked"),
                        "redaction_count", "redacted_types")
             .unionByName(resp))
+
+
+# Detectors of the span replacement job: bank accounts are of an allowed type, so
+# they are replaced; e-mail addresses are not and stay.
+SPAN_RULES = {"BANK_ACCOUNT_NUMBER": IBAN_RE, "EMAIL": EMAIL_RE}
+
+
+def redact_spans_job(spark: SparkSession, root: str) -> DataFrame:
+    """Log messages with the entity spans of allowed types replaced by typed
+    placeholders; only messages with a span."""
+    logs = read_table(spark, root, "app_logs").select("log_id", "message")
+    return redact_spans(logs, pattern_spans(logs, "log_id", "message", SPAN_RULES), "log_id", "message")

@@ -194,19 +194,19 @@ def test_chunk_job_rebuilds_memos(spark, sf001):
 
 
 def test_span_replacement(spark):
-    texts = spark.createDataFrame([(1, "Hello, John Smith, welcome!"),
-                                   (2, "Jane Doe lives at 123 Main St."),
-                                   (3, "Card: 4111111111111111"),
-                                   (4, "abcdef")], "id long, text string")
-    spans = spark.createDataFrame([(1, "NAME", 7, 17), (2, "NAME", 0, 8), (2, "ADDRESS", 18, 29),
-                                   (3, "CREDIT_DEBIT_NUMBER", 6, 22),
-                                   (4, "NAME", 1, 3), (4, "ADDRESS", 2, 5)],
+    # Made-up texts; spans are found by searching for the words they cover.
+    cases = {1: ("refund owed to Mira Holt since May", [("NAME", "Mira Holt")]),
+             2: ("Tov Lind moved: 9 Reed Lane, flat 2", [("NAME", "Tov Lind"), ("ADDRESS", "9 Reed Lane")]),
+             3: ("paid with 5500005555555559", [("CREDIT_DEBIT_NUMBER", "5500005555555559")]),
+             4: ("uvwxyz", [("NAME", "vwx"), ("ADDRESS", "xy")])}
+    texts = spark.createDataFrame([(i, t) for i, (t, _) in cases.items()], "id long, text string")
+    spans = spark.createDataFrame([(i, kind, t.index(w), t.index(w) + len(w)) for i, (t, found) in cases.items() for kind, w in found],
                                   "id long, type string, begin int, end int")
     got = {r["id"]: (r["text"], r["replaced"]) for r in redact_spans(texts, spans, "id", "text").collect()}
-    assert got[1] == ("Hello, [REDACTED:NAME], welcome!", 1)
-    assert got[2] == ("[REDACTED:NAME] lives at [REDACTED:ADDRESS].", 2)
-    assert got[3] == ("Card: 4111111111111111", 0)
-    assert got[4] == ("a[REDACTED:NAME]f", 1)
+    assert got == {1: ("refund owed to [REDACTED:NAME] since May", 1),
+                   2: ("[REDACTED:NAME] moved: [REDACTED:ADDRESS], flat 2", 2),
+                   3: (cases[3][0], 0),
+                   4: ("u[REDACTED:NAME]z", 1)}
 
 
 def test_pattern_spans_offsets_are_code_points(spark):
@@ -232,19 +232,19 @@ def test_extended_phone_is_opt_in(spark):
 def test_dictionary_detector_finds_names(spark):
     from ledgerlens.operators.redaction import combine_detectors, default_detector, dictionary_detector, redact_entities
     # Made-up names and texts.
-    names = spark.createDataFrame([("Jane Doe",), ("Jörg  Åström",), ("Ana Maria Lopez",), ("Solo",)], "phrase string")
+    names = spark.createDataFrame([("Mira Holt",), ("Jörg  Åström",), ("Ana Maria Lopez",), ("Solo",)], "phrase string")
     texts = spark.createDataFrame([
-        (1, "Hello, JANE doe, welcome!"),
+        (1, "sent to MIRA holt again"),
         (2, "paid by jörg åström from 10.0.0.7"),
-        (3, "Ana Maria Lopez and Janet Doe"),
+        (3, "Ana Maria Lopez and Mirata Holt"),
         (4, "nothing here"),
         (5, None)], "id long, text string")
     det = combine_detectors(default_detector, dictionary_detector(names))
     got = {r["id"]: (r["text"], r["entity_count"], r["entity_types"])
            for r in redact_entities(texts, "id", "text", det, gate=None).collect()}
-    assert got[1] == ("Hello, [REDACTED:NAME], welcome!", 1, ["NAME"])
+    assert got[1] == ("sent to [REDACTED:NAME] again", 1, ["NAME"])
     assert got[2] == ("paid by [REDACTED:NAME] from [REDACTED:IP_ADDRESS]", 2, ["IP_ADDRESS", "NAME"])
-    assert got[3] == ("[REDACTED:NAME] and Janet Doe", 1, ["NAME"])
+    assert got[3] == ("[REDACTED:NAME] and Mirata Holt", 1, ["NAME"])
     assert got[4] == ("nothing here", 0, [])
     assert got[5] == (None, 0, [])
 

@@ -1,11 +1,11 @@
-"""Span replacement with stand-in spans, against a plain-Python restatement."""
+"""Span replacement in log messages, against a plain-Python restatement."""
 
 import os
 import re
 
 import pyarrow.parquet as pq
 
-from _checks.ledgerlens.redact_spans import redact_spans_job
+from ledgerlens.plans.privacy import redact_spans_job
 
 B, E = r"(?<![A-Za-z0-9_])", r"(?![A-Za-z0-9_])"
 IBAN = re.compile(B + r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}" + E)
@@ -33,8 +33,8 @@ def _expected(text):
     return "".join(out), len(merged)
 
 
-def test_redact_spans_matches_python(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.01")
+def test_redact_spans_matches_python(spark, sf001):
+    root = sf001
     got = {r["log_id"]: (r["message"], r["replaced"]) for r in redact_spans_job(spark, root).collect()}
     want = {}
     for r in pq.read_table(os.path.join(root, "app_logs.parquet")).to_pylist():

@@ -67,13 +67,13 @@ def test_discover_brute_force(spark, scale):
 
 def test_flatten_mapping_cases(spark):
     cases = [
-        ("typeless", '{"properties":{"customer":{"properties":{"name":{"type":"text"},"age":{"type":"integer"}}}}}',
-         [("customer.name", "text"), ("customer.age", "integer")]),
-        ("multi", '{"properties":{"customer_name":{"type":"text","fields":{"keyword":{"type":"keyword"},'
-                  '"raw":{"type":"keyword"}}}}}',
-         [("customer_name", "text"), ("customer_name.keyword", "keyword"), ("customer_name.raw", "keyword")]),
-        ("deep", '{"properties":{"level1":{"properties":{"level2":{"properties":{"level3":{"type":"keyword"}}}}}}}',
-         [("level1.level2.level3", "keyword")]),
+        ("typeless", '{"properties":{"order":{"properties":{"text":{"type":"text"},"lines":{"type":"integer"}}}}}',
+         [("order.text", "text"), ("order.lines", "integer")]),
+        ("multi", '{"properties":{"payee":{"type":"text","fields":{"keyword":{"type":"keyword"},'
+                  '"sorted":{"type":"keyword"}}}}}',
+         [("payee", "text"), ("payee.keyword", "keyword"), ("payee.sorted", "keyword")]),
+        ("deep", '{"properties":{"branch":{"properties":{"desk":{"properties":{"code":{"type":"keyword"}}}}}}}',
+         [("branch.desk.code", "keyword")]),
         ("empty", "{}", []),
         ("bad", '{"properties":{"x":', []),
         ("none", None, []),
