@@ -133,6 +133,9 @@ def surrogate(kind: str, entity: str, key: bytes, attempt: int = 0) -> str:
         for char in entity.partition("@")[0]:
             out.append(like(char))
         return "".join(out) + "@" + "".join(draw("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) + ".example"
+    if kind == "secret" and sum(map(str.isalnum, entity)) < 8:
+        # Too few letters and digits to tell many secrets apart by them alone.
+        return "".join(draw("abcdefghijklmnopqrstuvwxyz0123456789") for _ in range(12))
     kept = {"iban": 2, "phone": 1}.get(kind, 0)
     for char in entity[kept:]:
         out.append(like(char))
