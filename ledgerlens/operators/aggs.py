@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import bucket_start
 
+# Ranges of values per factor of e, for finding the range that holds a rank.
+VALUE_RANGES = 32
+
 
 def agg_terms(df: DataFrame, field: str, size: int = 10, key_name: str = "key",
               is_array: bool = False) -> DataFrame:
@@ -109,42 +112,47 @@ def cardinality_sketches(df: DataFrame, by: Sequence[str], field: str,
     return df.groupBy(*by).agg(F.hll_sketch_agg(F.col(field), lg_config_k).alias("sketch"))
 
 
-def agg_percentiles(df: DataFrame, by: Sequence[str], field: str,
-                    percents: Sequence[float] = (0.5, 0.95, 0.99), exact: bool = False,
-                    names: Sequence[str] | None = None, accuracy: int = 20000,
-                    exact_below: int = 100_000) -> DataFrame:
-    """Percentiles per bucket, interpolating linearly between closest ranks.
-
-    ``exact=True`` computes them exactly for every bucket.  Otherwise buckets
-    with at most ``exact_below`` values are still computed exactly (cheap at
-    that size, and a sketch returns a sample value rather than the
-    interpolated one, which is far off in a sparse tail); larger buckets use
-    Spark's mergeable quantile summary with bounded memory.  The bucket sizes
-    are counted first; the two kinds of bucket are separated by joins on the
-    bucket keys only."""
-    names = list(names or [f"p{int(round(p * 100))}" for p in percents])
-    c = F.col(field)
-    exact_arr = F.percentile(c, F.array(*[F.lit(float(p)) for p in percents]))
-    approx_arr = F.percentile_approx(c, [float(p) for p in percents], accuracy)
-
-    def shape(agg: DataFrame) -> DataFrame:
-        return agg.select(*by, "_n", *[F.col("_pcts")[i].cast("double").alias(n)
-                                       for i, n in enumerate(names)])
-
-    if exact:
-        return shape(df.groupBy(*by).agg(F.count(c).alias("_n"), exact_arr.alias("_pcts")))
-    sizes = df.groupBy(*by).agg(F.count(c).alias("_n"))
-    small_keys = sizes.filter(F.col("_n") <= exact_below).select(
-        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(by)])
-    if by:
-        cond = [df[k].eqNullSafe(small_keys[f"_k{i}"]) for i, k in enumerate(by)]
-        small = df.join(small_keys, cond, "left_semi")
-        large = df.join(small_keys, cond, "left_anti")
-    else:
-        small, large = df, df.limit(0)
-    out = shape(small.groupBy(*by).agg(F.count(c).alias("_n"), exact_arr.alias("_pcts")))
-    return out.unionByName(shape(large.groupBy(*by).agg(F.count(c).alias("_n"),
-                                                          approx_arr.alias("_pcts"))))
+def agg_percentiles(df: DataFrame, by: Sequence[str], field: str, percents: dict[str, float],
+                    metrics: dict[str, Column]) -> DataFrame:
+    """Exact percentiles of ``field`` per bucket, interpolated linearly between
+    closest ranks, after the bucket's other ``metrics``.  NULL values are
+    skipped; a bucket without values has NULL percentiles.
+
+    Equal values are counted first.  Sums of these counts over coarse ranges
+    of values show in which range each rank falls, and only the values of
+    those ranges are put in order.  So no task holds the values of a bucket."""
+    keys = [f"_k{i}" for i in range(len(by))]
+    counts = (df.select(*[F.col(k).alias(a) for k, a in zip(by, keys)], F.col(field).cast("double").alias("_v"))
+                .filter(F.col("_v").isNotNull()).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n")))
+    counts = counts.withColumn(
+        "_range", (F.signum("_v") * F.floor(F.log1p(F.abs("_v")) * VALUE_RANGES)).cast("bigint"))
+
+    bucket = Window.partitionBy(*keys)
+    ranges = (counts.groupBy(*keys, "_range").agg(F.sum("_n").alias("_m"))
+                    .withColumn("_to", F.sum("_m").over(bucket.orderBy("_range")))
+                    .withColumn("_total", F.sum("_m").over(bucket)))
+    ranks = {name: F.lit(float(p)) * (F.col("_total") - 1) for name, p in percents.items()}
+    wanted = ranges.filter(_any([(F.ceil(r) >= F.col("_to") - F.col("_m")) & (F.floor(r) < F.col("_to"))
+                                 for r in ranks.values()]))
+    wanted = wanted.select(*[F.col(k).alias(f"{k}w") for k in keys], F.col("_range").alias("_rangew"),
+                           (F.col("_to") - F.col("_m")).alias("_before"), "_total")
+    same = F.col("_range") == F.col("_rangew")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"{k}w"))
+    placed = counts.join(wanted, same).withColumn(
+        "_last", F.col("_before") + F.sum("_n").over(Window.partitionBy(*keys, "_range").orderBy("_v")))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank >= F.col("_last") - F.col("_n")) & (rank < F.col("_last")), F.col("_v")))
+
+    found = placed.groupBy(*keys).agg(*[
+        (value_at(F.floor(r)) + F.max(r - F.floor(r)) * (value_at(F.ceil(r)) - value_at(F.floor(r)))).alias(name)
+        for name, r in ranks.items()])
+    base = agg_filter(df, by, metrics)
+    same = F.lit(True)
+    for k, a in zip(by, keys):
+        same = same & F.col(k).eqNullSafe(F.col(a))
+    return base.join(found, same, "left").drop(*keys)
 
 
 def agg_composite(df: DataFrame, keys: Sequence[str], size: int = 100,
@@ -196,6 +204,13 @@ def _all_not_null(cols: Sequence[str]) -> Column:
     return cond
 
 
+def _any(conds: Sequence[Column]) -> Column:
+    out = F.lit(False)
+    for c in conds:
+        out = out | c
+    return out
+
+
 def _tuple_greater(keys: Sequence[str], after: Sequence) -> Column:
     """``(k1, k2, ...) > (a1, a2, ...)`` lexicographically."""
     cond = None

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import MICROS, hour_start, millis_between, shift, ts_lit
+from ledgerlens.operators.aggs import agg_percentiles
 from ledgerlens.operators.dedup import distinct_events, latest_payments
 from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.search import ordered_steps
@@ -223,10 +224,10 @@ def service_dependencies(spans: DataFrame) -> DataFrame:
     children = spans.filter(F.col("parent_span_id").isNotNull()).select(
         "trace_id", "parent_span_id", F.col("service").alias("callee"), "duration_ms", "outcome")
     edges = children.join(parents, ["trace_id", "parent_span_id"])
-    per = edges.groupBy("caller", "callee").agg(
-        F.count(F.lit(1)).alias("calls"), F.avg("duration_ms").alias("avg_ms"),
-        F.percentile("duration_ms", 0.95).alias("p95_ms"),
-        F.count_if(F.col("outcome") == "failure").alias("failures"))
+    per = agg_percentiles(edges, ["caller", "callee"], "duration_ms", {"p95_ms": 0.95}, {
+        "calls": F.count(F.lit(1)), "avg_ms": F.avg("duration_ms"),
+        "failures": F.count_if(F.col("outcome") == "failure")}).select(
+        "caller", "callee", "calls", "avg_ms", "p95_ms", "failures")
     w = Window.orderBy(F.col("avg_ms").desc(), F.col("caller").asc(), F.col("callee").asc())
     return per.withColumn("rank", F.row_number().over(w).cast("int"))
 

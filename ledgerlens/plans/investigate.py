@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.identifiers import bic_problem, iban_problem
 from ledgerlens.functions.masks import EMAIL_RE, IBAN_RE
 from ledgerlens.functions.time import MICROS, bucket_start, millis_between, shift, ts_lit, utc_date
+from ledgerlens.operators.aggs import agg_percentiles
 from ledgerlens.operators.dedup import latest_payments
 from ledgerlens.plans.common import (ERROR_STATUSES, FAILURE_STATUSES, NOW, PAYMENT_TYPES,
                                      SUCCESS_STATUSES)
@@ -126,12 +127,12 @@ def baseline_comparison(spans: DataFrame, now: dt.datetime = NOW, hours: int = 6
     rows = spans.filter((F.col("start_ts") >= base_lo) & (F.col("start_ts") <= ts_lit(now)))
     period = F.when(F.col("start_ts") >= cur_lo, "current").otherwise("baseline")
     minutes = hours * 60.0
-    return (rows.withColumn("period", period).groupBy("service", "period").agg(
-        F.count(F.lit(1)).alias("spans"),
-        F.avg("duration_ms").alias("avg_ms"),
-        F.percentile("duration_ms", 0.95).alias("p95_ms"),
-        (F.count(F.lit(1)) / F.lit(minutes)).alias("per_minute"),
-        _pct(F.count_if(F.col("outcome") == "failure"), F.count(F.lit(1))).alias("error_pct")))
+    return agg_percentiles(rows.withColumn("period", period), ["service", "period"], "duration_ms", {"p95_ms": 0.95}, {
+        "spans": F.count(F.lit(1)),
+        "avg_ms": F.avg("duration_ms"),
+        "per_minute": F.count(F.lit(1)) / F.lit(minutes),
+        "error_pct": _pct(F.count_if(F.col("outcome") == "failure"), F.count(F.lit(1)))}).select(
+        "service", "period", "spans", "avg_ms", "p95_ms", "per_minute", "error_pct")
 
 
 def baseline_comparison_job(spark: SparkSession, root: str) -> DataFrame:
@@ -163,13 +164,9 @@ def latency_profile(events: DataFrame) -> DataFrame:
         F.struct(F.lit("settlement").alias("measure"),
                  millis_between(F.col("settled_at"), F.col("completed_at")).alias("v")))
     vals = done.select("payment_type", F.inline(measures)).filter(F.col("v").isNotNull())
-    return (vals.groupBy("payment_type", "measure").agg(
-        F.count(F.lit(1)).alias("payments"), F.avg("v").alias("avg_ms"),
-        F.percentile("v", F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99))).alias("_p"),
-        F.max("v").alias("max_ms"))
-        .select("payment_type", "measure", "payments", "avg_ms",
-                F.col("_p")[0].alias("p50_ms"), F.col("_p")[1].alias("p95_ms"),
-                F.col("_p")[2].alias("p99_ms"), "max_ms"))
+    return agg_percentiles(vals, ["payment_type", "measure"], "v", {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}, {
+        "payments": F.count(F.lit(1)), "avg_ms": F.avg("v"), "max_ms": F.max("v")}).select(
+        "payment_type", "measure", "payments", "avg_ms", "p50_ms", "p95_ms", "p99_ms", "max_ms")
 
 
 def latency_profile_job(spark: SparkSession, root: str) -> DataFrame:
@@ -356,17 +353,17 @@ def gdpr_subject_records(accounts: DataFrame, events: DataFrame, onboarding: Dat
     still held about it in each source, their latest time and whether none
     remain.
 
-    Records are aggregated per party first (map-side combined, so a party
-    with a large share of events is pre-aggregated before the shuffle) and
-    only the aggregates meet the subjects."""
+    Records of other parties are dropped first; the rest is aggregated per
+    party (map-side combined, so a party with a large share of events is
+    pre-aggregated before the shuffle)."""
     subjects = accounts.filter(F.col("closed_at").isNotNull()).select("account_id")
     parties = (events.select("event_id", "ts", F.explode(F.array_distinct(
                    F.array(F.col("sender_id"), F.col("receiver_id")))).alias("account_id"))
-                     .filter(F.col("account_id").isNotNull())
+                     .join(subjects, "account_id", "left_semi")
                      .dropDuplicates(["event_id", "account_id"]))
     pay = parties.groupBy("account_id").agg(F.count(F.lit(1)).alias("records"),
                                             F.max("ts").alias("last_record_ts"))
-    onb = onboarding.groupBy("account_id").agg(F.count(F.lit(1)).alias("records"),
+    onb = onboarding.join(subjects, "account_id", "left_semi").groupBy("account_id").agg(F.count(F.lit(1)).alias("records"),
                                                F.max("ts").alias("last_record_ts"))
     per_source = (pay.withColumn("source", F.lit("payment_events"))
                   .unionByName(onb.withColumn("source", F.lit("onboarding_events"))))
@@ -478,29 +475,19 @@ ONBOARDING_STEPS = ("application_started", "identity_submitted", "documents_veri
 def onboarding_funnel(steps_df: DataFrame, steps: Sequence[str] = ONBOARDING_STEPS) -> DataFrame:
     """Accounts reaching each step in order: step k counts when the account
     has step k at or after the time it reached step k-1 (the earliest
-    qualifying time at each step).  Each step is a join of that step's
-    events with the accounts that reached the previous step, then a
-    map-side-combined minimum per account; no account's events are
-    collected into one place."""
-    ev = steps_df.select("account_id", "step", "ts")
-    reached = (ev.filter(F.col("step") == steps[0]).groupBy("account_id")
-                 .agg(F.min("ts").alias("t")))
-    levels = [reached.select(F.lit(1).alias("step_no"), F.count(F.lit(1)).alias("accounts"))]
-    for i, step in enumerate(steps[1:], start=2):
-        cand = ev.filter(F.col("step") == step).join(reached.withColumnRenamed("t", "_prev"),
-                                                     "account_id")
-        reached = (cand.filter(F.col("ts") >= F.col("_prev")).groupBy("account_id")
-                       .agg(F.min("ts").alias("t")))
-        levels.append(reached.select(F.lit(i).alias("step_no"), F.count(F.lit(1)).alias("accounts")))
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    names = F.array(*[F.lit(s) for s in steps])
-    started = levels[0].select(F.first("accounts")).scalar()
-    return out.select(F.col("step_no").cast("int"), F.element_at(names, F.col("step_no")).alias("step"),
-                      "accounts",
-                      F.when(started == 0, F.lit(None).cast("double"))
-                       .otherwise(_pct(F.col("accounts"), started)).alias("pct_of_started"))
+    qualifying time at each step).  The events are read and shuffled once, by
+    account; every step's time is a minimum over the account's rows."""
+    account, after = Window.partitionBy("account_id"), F.lit(True)
+    reached = steps_df.select("account_id", "step", "ts").filter(F.col("step").isin(*steps))
+    times = [f"_t{i}" for i in range(len(steps))]
+    for time, step in zip(times, steps):
+        reached = reached.withColumn(time, F.min(F.when((F.col("step") == step) & after, F.col("ts"))).over(account))
+        after = F.col("ts") >= F.col(time)
+    totals = reached.groupBy("account_id").agg(*[F.max(t).alias(t) for t in times]).agg(*[F.count(t).alias(t) for t in times])
+    rows = totals.select(F.col(times[0]).alias("_started"), F.posexplode(F.array(*[
+        F.struct(F.lit(step).alias("step"), F.col(t).alias("accounts")) for t, step in zip(times, steps)])).alias("_i", "_s"))
+    return rows.select((F.col("_i") + 1).cast("int").alias("step_no"), "_s.step", "_s.accounts",
+                       _pct(F.col("_s.accounts"), F.col("_started")).alias("pct_of_started"))
 
 
 def onboarding_funnel_job(spark: SparkSession, root: str) -> DataFrame:
@@ -713,11 +700,8 @@ def settlement_lag_by_corridor(events: DataFrame) -> DataFrame:
     lag = millis_between(F.col("settled_at"), F.col("completed_at"))
     rows = pays.filter((F.col("status") == "settled") & F.col("settled_at").isNotNull()
                        & F.col("completed_at").isNotNull()).withColumn("lag_ms", lag)
-    return (rows.groupBy("sender_country", "receiver_country").agg(
-        F.count(F.lit(1)).alias("payments"), F.avg("lag_ms").alias("avg_ms"),
-        F.percentile("lag_ms", F.array(F.lit(0.5), F.lit(0.95))).alias("_p"))
-        .select("sender_country", "receiver_country", "payments", "avg_ms",
-                F.col("_p")[0].alias("p50_ms"), F.col("_p")[1].alias("p95_ms")))
+    return agg_percentiles(rows, ["sender_country", "receiver_country"], "lag_ms", {"p50_ms": 0.5, "p95_ms": 0.95}, {
+        "payments": F.count(F.lit(1)), "avg_ms": F.avg("lag_ms")})
 
 
 def settlement_lag_by_corridor_job(spark: SparkSession, root: str) -> DataFrame:

@@ -305,12 +305,16 @@ def agg_cardinality_approx_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def agg_percentiles_approx_job(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate median, p95 and p99 of span durations per service."""
-    spans = read_table(spark, root, "spans").select("service", "duration_ms")
-    p = aggs.agg_percentiles(spans, ["service"], "duration_ms", (0.5, 0.95, 0.99),
-                             names=("p50_ms", "p95_ms", "p99_ms"))
-    counts = spans.groupBy("service").agg(F.count(F.lit(1)).alias("spans"))
-    return counts.join(p.drop("_n"), "service").select("service", "spans", "p50_ms", "p95_ms", "p99_ms")
+    """Median, p95 and p99 of span durations per service."""
+    return aggs.agg_percentiles(read_table(spark, root, "spans"), ["service"], "duration_ms",
+                                {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}, {"spans": F.count(F.lit(1))})
+
+
+AGG_PERCENTILES_SQL = """
+SELECT service, count(*) AS spans, quantile_cont(duration_ms, 0.5) AS p50_ms,
+       quantile_cont(duration_ms, 0.95) AS p95_ms, quantile_cont(duration_ms, 0.99) AS p99_ms
+FROM spans GROUP BY service
+"""
 
 
 def agg_composite_job(spark: SparkSession, root: str) -> DataFrame:

@@ -9,9 +9,10 @@ import os
 import tempfile
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.aggs import agg_nested
+from ledgerlens.operators.aggs import agg_nested, agg_percentiles
 from ledgerlens.operators.redaction import (NAME_GATE, combine_detectors, default_detector, dictionary_detector,
                                             redact_columns, redact_entities, redact_json)
 from ledgerlens.operators.search import ordered_steps, with_position
@@ -77,3 +78,13 @@ def test_jobs_follow_a_table_of_several_files(spark, sf0001):
     after = scan_date_partitions_job(spark, root).agg(F.sum("rows")).first()[0]
     assert days < after == week.count()
     assert jobs.stream_redact_payments_job(spark, root).count() == events.count()
+
+
+def test_percentiles_by_one_method_at_any_size(spark):
+    small, large = [-4.0, -4.0, 0.5, 7.0, 1e6], [float(i % 1_009) - 3 for i in range(120_000)]
+    rows = spark.createDataFrame([("small", v) for v in small] + [(None, v) for v in large] + [("none", None)], "k string, v double")
+    got = {r["k"]: tuple(r)[1:] for r in agg_percentiles(
+        rows, ["k"], "v", {"low": 0.1, "mid": 0.5, "high": 0.99}, {"n": F.count("v")}).collect()}
+    want = {k: (len(v), *np.quantile(v, [0.1, 0.5, 0.99])) for k, v in (("small", small), (None, large))}
+    assert got.pop("none") == (0, None, None, None)
+    assert got.keys() == want.keys() and all(np.allclose(got[k], want[k]) for k in want)
