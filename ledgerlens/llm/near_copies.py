@@ -40,7 +40,7 @@ COMMON_FROM = 8
 # Shingles gathered by a task before it counts them.
 GATHERED = 1_000_000
 # Pivots per cell in the first rounds and in all later ones.
-PIVOTS = (1, 4, 16, 64)
+PIVOTS = (1, 8, 64, 512)
 # Bytes of a shingle's hash that are kept for comparing two documents.
 HASH_BYTES = 5
 # Classes of shingles in the profile that bounds distances from below.
@@ -244,9 +244,8 @@ def similar_links(docs: DataFrame, signed: DataFrame, similarity: int) -> DataFr
             F.coalesce("distance", "least").alias("distance")), "placed")
         outside = placed.filter("NOT linked").groupBy("cell", "pivot").agg(F.min("distance").alias("nearest"))
         inner = F.col("linked") & (F.col("nearest").isNull() | (F.col("distance") < F.col("nearest") - radius - 1e-9))
-        left = stored(placed.join(outside, ["cell", "pivot"], "left").groupBy("cell", "doc", "n")
-                            .agg(F.bool_or(F.col("is_pivot") | inner).alias("done")).filter("NOT done").drop("done"), "members")
-        members = distinct_cells(left)
+        members = distinct_cells(placed.join(outside, ["cell", "pivot"], "left").groupBy("cell", "doc", "n")
+                                       .agg(F.bool_or(F.col("is_pivot") | inner).alias("done")).filter("NOT done").drop("done"))
     out = docs.sparkSession.createDataFrame([], "a long, b long")
     for some in links:
         out = out.unionByName(some)
