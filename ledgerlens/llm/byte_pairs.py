@@ -29,6 +29,7 @@ class TreeCodec:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._fixed: dict[tuple[bytes, bytes], bool] = {}
+        self._pieces = PartCache(lambda piece: [ranks[token] for token in self.encode_piece(piece.encode())])
 
     def _merge(self, window: bytes) -> list[bytes]:
         """A short window encoded by merging its lowest-ranked pair in turn."""
@@ -71,7 +72,7 @@ class TreeCodec:
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text: its pieces are encoded apart."""
-        return [self.ranks[token] for piece in split_pieces()(text) for token in self.encode_piece(piece.encode())]
+        return [i for piece in split_pieces()(text) for i in self._pieces[piece]]
 
     def decode(self, ids: list[int]) -> bytes:
         if len(ids) < 3:
