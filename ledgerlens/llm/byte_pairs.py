@@ -10,6 +10,7 @@ left-to-right pass.  Decoding concatenates up the same tree.
 
 from __future__ import annotations
 
+import functools
 from array import array
 from collections.abc import Iterator
 
@@ -81,6 +82,19 @@ class TreeCodec:
         return self.decode(ids[:half]) + self.decode(ids[half:])
 
 
+@functools.cache
+def coded_parts(path: str) -> PartCache:
+    """Ids and decoded bytes of parts of texts; a worker keeps them from one
+    task to the next."""
+    codec = TreeCodec(load_ranks(path))
+
+    def both_ways(part: str) -> tuple[bytes, bytes]:
+        ids = codec.encode(part)
+        return array("I", ids).tobytes(), codec.decode(ids)
+
+    return PartCache(both_ways)
+
+
 def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``ids`` of every text, little-endian 32-bit, and ``decoded``, the bytes
     that they stand for.
@@ -91,13 +105,7 @@ def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col:
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = TreeCodec(load_ranks(ranks))
-
-        def both_ways(part: str) -> tuple[bytes, bytes]:
-            ids = codec.encode(part)
-            return array("I", ids).tobytes(), codec.decode(ids)
-
-        parts = PartCache(both_ways)
+        parts = coded_parts(ranks)
         for batch in batches:
             for first in range(0, len(batch), 256):
                 some = batch.slice(first, 256)
