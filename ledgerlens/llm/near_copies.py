@@ -19,6 +19,7 @@ could link is skipped, and no group is ever compared pair by pair.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -40,7 +41,7 @@ COMMON_FROM = 8
 # Shingles gathered by a task before it counts them.
 GATHERED = 1_000_000
 # Pivots per cell in the first rounds and in all later ones.
-PIVOTS = (1, 8, 64, 512)
+PIVOTS = (8, 128, 2048)
 # Bytes of a shingle's hash that are kept for comparing two documents.
 HASH_BYTES = 5
 # Classes of shingles in the profile that bounds distances from below.
@@ -164,11 +165,15 @@ def shingle_table(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.mapInArrow(listed, "doc long, size long, profile binary, shingles binary").join(wanted, "doc", "left_semi").dropDuplicates(["doc"])
 
 
-def side_by_side(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+def only_in(sets: DataFrame, pairs: DataFrame, key: str) -> DataFrame:
+    """``sets`` without most rows that ``pairs`` has no use for."""
+    return mark_possible(sets, pairs.withColumnRenamed(key, "doc"), ["doc"], "_maybe").filter("_maybe").drop("_maybe")
+
+
+def side_by_side(pairs: DataFrame, docs: DataFrame, pivots: DataFrame, column: str) -> DataFrame:
     """``pairs`` (doc, pivot) with the size and ``column`` of both documents."""
-    docs = mark_possible(sets.select("doc", "size", column), pairs, ["doc"], "_maybe").filter("_maybe").drop("_maybe")
-    pivots = sets.select(F.col("doc").alias("pivot"), F.col("size").alias("pivot_size"), F.col(column).alias("pivot_" + column))
-    pivots = mark_possible(pivots, pairs, ["pivot"], "_maybe").filter("_maybe").drop("_maybe")
+    docs = docs.select("doc", "size", column)
+    pivots = pivots.select(F.col("doc").alias("pivot"), F.col("size").alias("pivot_size"), F.col(column).alias("pivot_" + column))
     return (pairs.select("doc", "pivot").join(docs, "doc").join(pivots, "pivot")
                  .select("doc", "pivot", "size", "pivot_size", column, "pivot_" + column))
 
@@ -200,12 +205,24 @@ def distances(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
                 ["doc", "pivot", "linked", "distance"])
 
     schema = "doc long, pivot long, linked boolean, distance double"
-    possible = stored(side_by_side(pairs, sets, "profile").mapInArrow(bounded, schema), "bounds")
+    possible = stored(side_by_side(pairs, sets, sets, "profile").mapInArrow(bounded, schema), "bounds")
     with arrow_batches(sets.sparkSession, PAIRS_PER_BATCH):
-        exact = stored(side_by_side(possible.filter("linked"), sets, "shingles").mapInArrow(compared, schema), "distances")
+        near = possible.filter("linked").select("doc", "pivot")
+        exact = stored(side_by_side(near, only_in(sets, near.select("doc"), "doc"), only_in(sets, near.select("pivot"), "pivot"), "shingles")
+                       .mapInArrow(compared, schema), "distances")
     return possible.filter("NOT linked").unionByName(exact)
 
 
+def by_size(members: DataFrame, similarity: int) -> DataFrame:
+    """``members`` (cell, doc, n) with each cell split by the size of its sets.
+
+    Sizes of linked sets differ by no more than one class; as each document
+    goes to its own class and the next, the two still meet."""
+    size = F.floor(F.log("n") / (math.log(100 / similarity) * (1 + 1e-9) or math.inf))
+    return (members.withColumn("size", F.explode(F.array(size, size + 1)))
+                   .select(F.xxhash64("cell", "size").alias("cell"), "doc", "n"))
+
+
 def distinct_cells(members: DataFrame) -> DataFrame:
     """``members`` (cell, doc, n) without cells of one document and without
     cells that hold the same documents as another."""
@@ -219,8 +236,8 @@ def similar_links(docs: DataFrame, signed: DataFrame, similarity: int) -> DataFr
     """Links (a, b) that connect whatever documents of different sets link."""
     rows = signed.select("doc", "n", F.explode("cells").alias("cell"))
     crowded = stored(rows.groupBy("cell").agg(F.count(F.lit(1)).alias("members")).filter("members > 1").select("cell"), "cells")
-    members = distinct_cells(stored(mark_possible(rows, crowded, ["cell"], "_maybe").filter("_maybe").drop("_maybe")
-                                    .join(crowded, "cell", "left_semi").distinct(), "members"))
+    members = mark_possible(rows, crowded, ["cell"], "_maybe").filter("_maybe").drop("_maybe").join(crowded, "cell", "left_semi")
+    members = distinct_cells(stored(by_size(members, similarity).distinct(), "members"))
     sets = stored(shingle_table(docs, members.select("doc").distinct()), "shingles")
     radius, links, known = 1 - similarity / 100, [], None
     while not members.isEmpty():
@@ -235,7 +252,7 @@ def similar_links(docs: DataFrame, signed: DataFrame, similarity: int) -> DataFr
         pairs = beside.filter(F.col("least") <= radius + 1e-9).select("doc", "pivot").distinct()
         if known is not None:
             pairs = pairs.join(known, ["doc", "pivot"], "left_anti")
-        found = distances(stored(pairs, "pairs"), sets, similarity)
+        found = distances(pairs, sets, similarity)
         known = found if known is None else known.unionByName(found)
         links.append(found.filter("linked").select(F.col("doc").alias("a"), F.col("pivot").alias("b")))
         # Sizes alone put documents without a computed distance outside the region.
