@@ -11,9 +11,10 @@ miss.  Within the cells the search is one of pivots and regions:
 * documents within the radius link to the pivot and, through it, to each other;
 * by the triangle inequality only those near the border of the pivot's region can
   also link to a document outside it: they go on with the outsiders to the next
-  round, all others are done.  Later rounds take several pivots at once.
+  round, all others are done.  Later rounds take several pivots at once, from
+  different groups of documents that are connected so far.
 
-The rounds end when no cell has two documents left.  No pair of documents that
+The rounds end when no cell holds documents of two groups.  No pair of documents that
 could link is skipped, and no group is ever compared pair by pair.
 """
 
@@ -41,7 +42,7 @@ COMMON_FROM = 8
 # Shingles gathered by a task before it counts them.
 GATHERED = 1_000_000
 # Pivots per cell in the first rounds and in all later ones.
-PIVOTS = (8, 128, 2048)
+PIVOTS = (2, 64, 4096)
 # Bytes of a shingle's hash that are kept for comparing two documents.
 HASH_BYTES = 5
 # Classes of shingles in the profile that bounds distances from below.
@@ -223,12 +224,13 @@ def by_size(members: DataFrame, similarity: int) -> DataFrame:
                    .select(F.xxhash64("cell", "size").alias("cell"), "doc", "n"))
 
 
-def distinct_cells(members: DataFrame) -> DataFrame:
-    """``members`` (cell, doc, n) without cells of one document and without
-    cells that hold the same documents as another."""
+def open_cells(members: DataFrame) -> DataFrame:
+    """``members`` (cell, doc, n, known) of the cells that may still hold a link
+    between two groups, without cells that hold the same documents as another."""
     cells = (members.groupBy("cell")
-                    .agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("doc")).alias("x"), F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("y"))
-                    .filter("size > 1").groupBy("size", "x", "y").agg(F.min("cell").alias("cell")).select("cell"))
+                    .agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("doc")).alias("x"), F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("y"),
+                         F.min("known").alias("first"), F.max("known").alias("last"))
+                    .filter("first != last").groupBy("size", "x", "y").agg(F.min("cell").alias("cell")).select("cell"))
     return stored(members.join(cells, "cell", "left_semi"), "members")
 
 
@@ -237,36 +239,36 @@ def similar_links(docs: DataFrame, signed: DataFrame, similarity: int) -> DataFr
     rows = signed.select("doc", "n", F.explode("cells").alias("cell"))
     crowded = stored(rows.groupBy("cell").agg(F.count(F.lit(1)).alias("members")).filter("members > 1").select("cell"), "cells")
     members = mark_possible(rows, crowded, ["cell"], "_maybe").filter("_maybe").drop("_maybe").join(crowded, "cell", "left_semi")
-    members = distinct_cells(stored(by_size(members, similarity).distinct(), "members"))
+    members = open_cells(stored(by_size(members, similarity).distinct().withColumn("known", F.col("doc")), "members"))
     sets = stored(shingle_table(docs, members.select("doc").distinct()), "shingles")
-    radius, links, known = 1 - similarity / 100, [], None
+    radius, turn, measured = 1 - similarity / 100, 0, None
+    links = docs.sparkSession.createDataFrame([], "a long, b long")
     while not members.isEmpty():
-        who, group = F.struct("doc", "n"), F.pmod(F.xxhash64("doc"), F.lit(PIVOTS[min(len(links), len(PIVOTS) - 1)]))
-        pivots = (members.groupBy("cell", group.alias("group")).agg(F.min(who).alias("p"))
-                         .groupBy("cell").agg(F.collect_list("p").alias("pivots")))
-        beside = members.join(pivots, "cell").select(
-            "cell", "doc", "n", F.array_contains("pivots", who).alias("is_pivot"), F.explode("pivots").alias("p")).select(
-            "cell", "doc", "n", "is_pivot", F.col("p.doc").alias("pivot"),
-            (1 - F.least("n", "p.n") / F.greatest("n", "p.n")).alias("least"))
-        beside = stored(beside.filter("doc != pivot"), "beside")
+        slot = F.pmod(F.xxhash64("known", F.lit(turn)), F.lit(PIVOTS[min(turn, len(PIVOTS) - 1)])).alias("slot")
+        pivots = members.groupBy("cell", slot).agg(F.min(F.struct("doc", "n", "known")).alias("p")).select(
+            "cell", F.col("p.doc").alias("pivot"), F.col("p.n").alias("pivot_n"), F.col("p.known").alias("pivot_known"))
+        # Documents of one group are connected already.
+        beside = stored(members.join(pivots, "cell").filter("known != pivot_known").select(
+            "cell", "doc", "pivot", (1 - F.least("n", "pivot_n") / F.greatest("n", "pivot_n")).alias("least")), "beside")
         pairs = beside.filter(F.col("least") <= radius + 1e-9).select("doc", "pivot").distinct()
-        if known is not None:
-            pairs = pairs.join(known, ["doc", "pivot"], "left_anti")
+        if measured is not None:
+            pairs = pairs.join(measured, ["doc", "pivot"], "left_anti")
         found = distances(pairs, sets, similarity)
-        known = found if known is None else known.unionByName(found)
-        links.append(found.filter("linked").select(F.col("doc").alias("a"), F.col("pivot").alias("b")))
+        measured = found if measured is None else measured.unionByName(found)
         # Sizes alone put documents without a computed distance outside the region.
-        placed = stored(beside.join(known, ["doc", "pivot"], "left").select(
-            "cell", "doc", "n", "is_pivot", "pivot", F.coalesce("linked", F.lit(False)).alias("linked"),
+        placed = stored(beside.join(measured, ["doc", "pivot"], "left").select(
+            "cell", "doc", "pivot", F.coalesce("linked", F.lit(False)).alias("linked"),
             F.coalesce("distance", "least").alias("distance")), "placed")
         outside = placed.filter("NOT linked").groupBy("cell", "pivot").agg(F.min("distance").alias("nearest"))
-        inner = F.col("linked") & (F.col("nearest").isNull() | (F.col("distance") < F.col("nearest") - radius - 1e-9))
-        members = distinct_cells(placed.join(outside, ["cell", "pivot"], "left").groupBy("cell", "doc", "n")
-                                       .agg(F.bool_or(F.col("is_pivot") | inner).alias("done")).filter("NOT done").drop("done"))
-    out = docs.sparkSession.createDataFrame([], "a long, b long")
-    for some in links:
-        out = out.unionByName(some)
-    return out
+        inner = placed.filter("linked").join(outside, ["cell", "pivot"], "left").filter(
+            F.col("nearest").isNull() | (F.col("distance") < F.col("nearest") - radius - 1e-9))
+        done = inner.select("cell", "doc").unionByName(pivots.select("cell", F.col("pivot").alias("doc")))
+        groups = connected_components(links.unionByName(found.filter("linked").select(F.col("doc").alias("a"), F.col("pivot").alias("b"))))
+        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        members = open_cells(members.join(done, ["cell", "doc"], "left_anti").join(groups, F.col("doc") == F.col("node"), "left")
+                                    .select("cell", "doc", "n", F.coalesce("component", "doc").alias("known")))
+        turn += 1
+    return links
 
 
 def near_copies(docs: DataFrame, similarity: int = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
