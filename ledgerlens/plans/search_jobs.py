@@ -379,3 +379,23 @@ sc AS (SELECT log_id, sum(ln(1 + (s.n - f.df + 0.5) / (f.df + 0.5)) * tf * 2.2
 SELECT CAST(row_number() OVER (ORDER BY score DESC, log_id) AS INTEGER) AS rank, log_id, score
 FROM sc WHERE score > 0 ORDER BY score DESC, log_id LIMIT 10
 """
+
+
+# --- selected fields of stored search hits ----------------------------------------------
+
+HIT_FIELDS = "status string, customer struct<email: string, tags: array<string>>"
+
+
+def hit_fields(calls: DataFrame, fields: str = HIT_FIELDS) -> DataFrame:
+    """One row per hit in the ``data`` list of each search response: its place
+    from 1 and the fields named by ``fields``, nested as in the hit.
+
+    Missing fields are null; unreadable responses give no row."""
+    data = F.get_json_object("response", "$.data")
+    hits = calls.filter("tool = 'search_records'").select("call_id", F.when(data.startswith("["), data).alias("data"))
+    return (hits.select("call_id", F.posexplode(F.from_json("data", f"array<struct<{fields}>>")).alias("place", "source"))
+                .filter("source IS NOT NULL").select("call_id", (F.col("place") + 1).alias("position"), "source"))
+
+
+def project_source_job(spark: SparkSession, root: str) -> DataFrame:
+    return hit_fields(read_table(spark, root, "tool_calls"))

@@ -60,6 +60,14 @@ SELECT idx, path AS field, get_json_object(node, '$.type') AS type, ord FROM nod
 """
 
 
+def mapping_entries(spark: SparkSession, catalog: DataFrame, index_col: str = "index",
+                    mapping_col: str = "mapping") -> DataFrame:
+    """One row (idx, ord, field, type) per typed node of every mapping; ``ord``
+    follows mapping order."""
+    src = catalog.select(F.col(index_col).alias("idx"), F.col(mapping_col).alias("mapping"))
+    return spark.sql(_FLATTEN_SQL, catalog=src).filter(F.col("type").isNotNull())
+
+
 def flatten_mappings(spark: SparkSession, catalog: DataFrame, index_col: str = "index",
                      mapping_col: str = "mapping") -> DataFrame:
     """One row per index: ``fields``, the typed nodes of its mapping JSON as
@@ -68,8 +76,7 @@ def flatten_mappings(spark: SparkSession, catalog: DataFrame, index_col: str = "
     path repeats, the first type wins.  A NULL or unreadable mapping gives
     an empty list.  The tree is walked by a recursive query inside Spark;
     each index's field list is bounded by its mapping's size."""
-    src = catalog.select(F.col(index_col).alias("idx"), F.col(mapping_col).alias("mapping"))
-    nodes = spark.sql(_FLATTEN_SQL, catalog=src).filter(F.col("type").isNotNull())
+    nodes = mapping_entries(spark, catalog, index_col, mapping_col)
     first = nodes.groupBy("idx", "field").agg(F.min_by(F.struct("ord", "type"), "ord").alias("_m"))
     per_index = first.groupBy("idx").agg(F.sort_array(F.collect_list(
         F.struct(F.col("_m.ord").alias("ord"), F.col("field"), F.col("_m.type").alias("type")))).alias("_f"))
@@ -140,3 +147,23 @@ def discover(spark: SparkSession, catalog: DataFrame, pattern: str = "*", includ
 
 def discover_catalog_job(spark: SparkSession, root: str) -> DataFrame:
     return discover(spark, read_table(spark, root, "index_catalog"))
+
+
+PATTERNS = ("transactions-*", "audit-*", "logs-*", "apm-*", "customers-*", "alerts-*")
+
+
+def merge_pattern_fields(spark: SparkSession, catalog: DataFrame, patterns: Sequence[str] = PATTERNS) -> DataFrame:
+    """Each field path once per index pattern, over all indices that match it.
+
+    The first index by name gives the type.  ``conflict`` tells that the
+    pattern's mappings disagree about it."""
+    matching = F.array_compact(F.array(*[F.when(F.col("idx").rlike(star_glob_to_regex(p)), F.lit(p)) for p in patterns]))
+    entries = mapping_entries(spark, catalog).withColumn("pattern", F.explode(matching))
+    return (entries.groupBy("pattern", "field")
+                   .agg(F.min(F.struct("idx", "ord", "type")).alias("first"), F.count_distinct("idx").alias("indices"),
+                        (F.min("type") != F.max("type")).alias("conflict"))
+                   .select("pattern", "field", "first.type", F.col("first.idx").alias("first_index"), "indices", "conflict"))
+
+
+def merge_pattern_fields_job(spark: SparkSession, root: str) -> DataFrame:
+    return merge_pattern_fields(spark, read_table(spark, root, "index_catalog"))
