@@ -35,8 +35,18 @@ BOILERPLATE_NAMES = set(
     "cookie cookies copyright disclaimer discussion disqus footer gdpr header login masthead menu modal nav navbar navigation "
     "newsletter notice notification pager pagination popup promo promoted promotion recommendations recommended related "
     "replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
+# Names with one of these say how a page is laid out ("has-sidebar"), not what an element holds.
+LAYOUT_WORDS = set("has hide is no not show with without".split())
+# Sections with articles of their own: what readers wrote, and teasers of other pages.
+COMMENT_NAMES = set(
+    "comment comment-list comment-section comments comments-area comments-section discussion disqus disqus_thread replies reply "
+    "respond".split())
+TEASER_NAMES = set("promoted recommendations recommended related related-articles related-posts related-stories sidebar sponsored".split())
+# Never the name of an element around a whole page.
+INSERTED_NAMES = set("ad ads advert advertisement advertising consent cookie cookies gdpr newsletter popup".split())
 CONTENT_TAGS = {"article", "main"}
-CONTENT_NAMES = set("article content entry main post story".split())
+ARTICLE_NAMES = set("article entry post story".split())
+CONTENT_NAMES = ARTICLE_NAMES | {"content", "main"}
 
 # Weights of the classifier; positive speaks for content.
 WEIGHTS = {"boilerplate": -8.0, "content": 4.0, "links": -3.0, "words": 0.5, "sentence": 0.5, "bias": -1.0}
@@ -44,11 +54,25 @@ WEIGHTS = {"boilerplate": -8.0, "content": 4.0, "links": -3.0, "words": 0.5, "se
 NEXT, SIBLING = 0.6, 0.3
 
 
+@dataclass
+class Mark:
+    """An element that looks like boilerplate."""
+
+    around: Mark | None  # the next one further out
+    above: Mark | None  # the same, unless an article begins in between
+    separate: bool  # articles in it are not those of the page
+    fixed: bool  # cannot be the wrapper of a page
+    text: int = 0
+    holds: bool = True
+
+
 @dataclass
 class Element:
     tag: str
     parent: Element | None
-    kind: int = 0  # 1 within content, -1 within boilerplate
+    kind: int = 0  # 1 within content by name, 2 within an article or main element
+    mark: Mark | None = None  # the mark that counts for it
+    within: Mark | None = None  # the innermost mark around it
     last: int = -1  # the last block directly in it
 
 
@@ -72,17 +96,47 @@ class Page:
         self.parts, self.linked = [], 0
 
 
-def _kind(tag: str, attributes: str, parent: int) -> int:
-    """Whether an element holds content or boilerplate.  What lies in
-    boilerplate stays so; a page's header is boilerplate, an article's is not."""
-    names = {n for m in NAMES.finditer(attributes) for n in re.split(r"[^a-z]+", m[1].lower())}
-    if parent < 0 or tag in BOILERPLATE_TAGS or tag == "header" and parent == 0:
-        return -1
-    if tag in CONTENT_TAGS:
-        return 1
-    if names & BOILERPLATE_NAMES and tag not in ("body", "html"):
-        return -1
-    return 1 if parent or names & CONTENT_NAMES and tag not in ("body", "html") else 0
+def _enter(tag: str, attributes: str, parent: Element) -> Element:
+    """The element that begins, with what its tag and names say about it.
+
+    An article or main element lifts the marks around it, except that an
+    article among comments or teasers isn't the page's.  A page's header is
+    boilerplate, an article's is not."""
+    names = {n for m in NAMES.finditer(attributes) for n in m[1].strip("\"'").lower().split()} if tag not in ("body", "html") else set()
+    words = {w for n in names if LAYOUT_WORDS.isdisjoint(parts := re.split(r"[^a-z]+", n)) for w in (n, *parts)}
+    comments, mark = not names.isdisjoint(COMMENT_NAMES), parent.mark
+    if tag in CONTENT_TAGS and not comments:
+        return Element(tag, parent, 2, mark if mark and mark.separate and tag == "article" else None, parent.within)
+    found = words & BOILERPLATE_NAMES
+    if parent.kind or words & ARTICLE_NAMES:
+        found.discard("header")
+    elif tag == "header":
+        found.add(tag)
+    kind = parent.kind or int(not words.isdisjoint(CONTENT_NAMES))
+    if not (found or comments or tag in BOILERPLATE_TAGS):
+        return Element(tag, parent, kind, mark, parent.within)
+    fixed = comments or tag == "header" or tag in BOILERPLATE_TAGS and tag != "form" or not words.isdisjoint(INSERTED_NAMES)
+    separate = comments or tag in BOILERPLATE_TAGS and tag != "form" or not names.isdisjoint(TEASER_NAMES)
+    mark = Mark(parent.within, mark, separate or bool(mark and mark.separate), fixed or bool(mark and mark.fixed))
+    return Element(tag, parent, kind, mark, mark)
+
+
+def _release_wrappers(blocks: list[Block], marks: list[Mark]) -> None:
+    """Lift the marks of elements that hold most of a page's text, such as a
+    form around all of it.  Where there are articles only their text counts."""
+    counted = [b for b in blocks if b.element.kind == 2 and not (b.element.mark and b.element.mark.separate)]
+    counted = counted or [b for b in blocks if not (b.element.mark and b.element.mark.fixed)]
+    total = 0
+    for block in counted:
+        size = max(0, len(block.text) - block.linked)
+        total += size
+        if block.element.within:
+            block.element.within.text += size
+    for mark in reversed(marks):
+        if mark.around:
+            mark.around.text += mark.text
+    for mark in marks:
+        mark.holds = mark.fixed or 2 * mark.text <= total or bool(mark.above and mark.above.holds)
 
 
 def blocks_of(source: str) -> list[Block]:
@@ -91,6 +145,7 @@ def blocks_of(source: str) -> list[Block]:
     paragraph ends where the next block begins."""
     page, here, at = Page(), Element("", None), 0
     depth: dict[str, int] = {}
+    marks: list[Mark] = []
     links = 0
     while at < len(source):
         m = TAG.search(source, at)
@@ -128,16 +183,20 @@ def blocks_of(source: str) -> list[Block]:
         if here.tag == "p" or tag == here.tag == "li":
             depth[here.tag] -= 1
             here = here.parent
-        here = Element(tag, here, _kind(tag, m[3], here.kind))
+        here = _enter(tag, m[3], here)
+        if here.mark and here.mark is not here.parent.mark:
+            marks.append(here.mark)
         depth[tag] = depth.get(tag, 0) + 1
     page.close(here)
+    _release_wrappers(page.blocks, marks)
     return page.blocks
 
 
 def content_score(block: Block) -> float:
     """How much speaks for content."""
     w, words = WEIGHTS, block.text.count(" ") + 1
-    place = w["boilerplate"] if block.element.kind < 0 else w["content"] if block.element.kind else 0.0
+    mark = block.element.mark
+    place = w["boilerplate"] * bool(mark and mark.holds) + w["content"] * bool(block.element.kind)
     return (w["bias"] + place + w["links"] * min(1.0, block.linked / len(block.text)) + w["words"] * min(words, 20) / 5
             + w["sentence"] * (block.text[-1] in ".!?…"))
 

@@ -213,6 +213,23 @@ def test_main_text_of_pages(spark):
     assert got[2] == got[3] == "" and got[4] is not None and got[5].startswith("deep")
 
 
+@pytest.mark.parametrize("page", [
+    "<body><form id=f>{nav}<div><h1>A headline of six plain words.</h1>{body}</div></form></body>",
+    "<body><form id=f>{nav}<article><h1>A headline of six plain words.</h1>{body}</article></form></body>",
+    "<body><div class='site has-sidebar'>{nav}<main><h1>A headline of six plain words.</h1>{body}</main></div></body>",
+    "<body><div class=no-sidebar>{nav}<div><h1>A headline of six plain words.</h1>{body}</div></div></body>",
+    "<body><div class=right-sidebar>{nav}<article><h1>A headline of six plain words.</h1>{body}</article></div></body>",
+    "<body>{nav}<article><header class='entry-header'><h1>A headline of six plain words.</h1></header>{body}</article></body>"])
+def test_main_text_within_wrappers(page):
+    paragraphs = [f"Paragraph {k} tells at some length what happened in the town on that day, and who was there to see it." for k in range(3)]
+    nav = "<nav><a href=/>Home</a></nav><div class='cookie-notice'><p>This site uses cookies, read more about them in the notes on privacy.</p></div>"
+    after = ("<form><p>Leave your address and we will send you the best stories of each week.</p></form>" if "<form" not in page else "") + (
+        "<div class=comments><article><p>What a great text, thank you so much for writing all of it down.</p></article></div>"
+        "<div class=sidebar><article><p>Another story that many people have read in the course of this week.</p></article></div>")
+    source = page.format(nav=nav, body="".join(f"<p>{p}</p>" for p in paragraphs) + after)
+    assert main_text.main_text(source).split("\n") == ["A headline of six plain words.", *paragraphs]
+
+
 def test_cut_equals_best_labelling():
     rng = random.Random(4)
     for _ in range(60):
