@@ -124,7 +124,7 @@ def surrogate(kind: str, entity: str, key: bytes, attempt: int = 0) -> str:
     if kind.startswith("name"):
         _, gender, script = kind.split()
         consonants, vowels, endings = SCRIPTS[script]
-        for _ in range(3):
+        for _ in range(3 + attempt):  # names drawn again are longer, so they never run out
             out += draw(consonants), draw(vowels)
         return "".join(out) [:-1] + (endings["f"] if gender == "f" else draw(vowels) + endings["m"])
     if kind == "ip":

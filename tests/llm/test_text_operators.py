@@ -199,6 +199,13 @@ def test_surrogates_that_meet_are_drawn_again(spark, monkeypatch):
     assert redrawn and len(set(made)) == 50
 
 
+def test_names_outnumber_the_shortest_stand_ins(spark):
+    kind, names = "name f greek", [f"name{n}" for n in range(12_000)]  # 9**3 * 4**2 = 11,664 forms of three syllables
+    entities = spark.createDataFrame([(kind, n) for n in names], "kind string, entity string")
+    redrawn = {r["entity"]: r["attempt"] for r in surrogates.settle(entities, b"k").collect()}
+    assert len({surrogates.surrogate(kind, n, b"k", redrawn.get(n, 0)) for n in names}) == len(names)
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><header><a href=/>Site</a></header>
 <nav><ul><li><a href="/a">Home</a><li><a href="/b">News</a></ul></nav><div class="cookie-notice">We use cookies.</div>
 <article><h1>A&amp;B   rise</h1><p>First <b>bold<br>words.</b><script>var t="</p>";</script><p>Of.</p><aside>Related: more</aside>
