@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tables import documents, mark_possible, stored, without_ids
+from ledgerlens.llm.tables import documents, has_own_keys, mark_possible, numbered, stored, without_ids
 
 # Characters of the normalised text in the prefix hash.
 PREFIX_CHARS = 64
@@ -51,8 +51,13 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of every group of equal texts."""
-    return without_ids(docs, exact_copies(docs).filter("NOT kept").select("doc_id"), "doc_id")
+    """``docs`` with one row of every group of equal texts, also where rows
+    share an id or have none."""
+    if has_own_keys(docs, "doc_id"):
+        return without_ids(docs, exact_copies(docs).filter("NOT kept").select("doc_id"), "doc_id")
+    rows = numbered(docs)
+    keyed = rows.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    return without_ids(rows, exact_copies(keyed, "_key").filter("NOT kept").select("_key._row"), "_row").drop("_row")
 
 
 def exact_copies_job(spark: SparkSession, root: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.tables import arrow_batches, documents, mark_possible, stored, without_ids
+from ledgerlens.llm.tables import arrow_batches, documents, has_own_keys, mark_possible, numbered, stored, without_ids
 from ledgerlens.llm.textarrays import FOLDED, hash_spans, join_hashes, text_blocks, word_spans
 
 WORDS = 5
@@ -288,8 +288,15 @@ def near_copies(docs: DataFrame, similarity: int = SIMILARITY, id_col: str = "do
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with the first document of every group of near copies."""
-    return without_ids(docs, near_copies(docs).filter("component_id != doc_id").select("doc_id"), "doc_id")
+    """``docs`` with the first row of every group of near copies, also where
+    rows share an id or have none."""
+    if has_own_keys(docs, "doc_id"):
+        return without_ids(docs, near_copies(docs).filter("component_id != doc_id").select("doc_id"), "doc_id")
+    rows = numbered(docs)
+    groups = stored(near_copies(rows, id_col="_row").join(rows.select("_row", "doc_id"), "_row"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select("first._row")
+    return without_ids(rows, groups.join(kept, "_row", "left_anti").select("_row"), "_row").drop("_row")
 
 
 def near_copies_job(spark: SparkSession, root: str) -> DataFrame:

@@ -70,6 +70,17 @@ def without_ids(df: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     return clear.unionByName(rest)
 
 
+def has_own_keys(df: DataFrame, key: str) -> bool:
+    """Whether every row has a key and shares it with no other."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col(key).isNull() | (F.col("n") > 1)).isEmpty()
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a column ``_row`` that tells apart even equal rows.  It is
+    stored, so a row has the same number whenever it is read."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def in_sample(key: str, modulus: int) -> Column:
     """``crc32`` of the key as text, modulo ``modulus``: a split of rows that
     never changes.  Rows without a key get 0."""
