@@ -10,7 +10,7 @@ against the entities of the corpus: of two that meet, one is drawn again.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -25,7 +25,7 @@ EXAMPLE_KEY = b"replace this key"
 
 EMAIL = re.compile(r"[\w.%+'-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
 SECRET = re.compile(r"""(?i:\b(?:token|secret|passw(?:or)?d|api[_ -]?key|access[_ -]?key|private[_ -]?key)\b["']?\s*[:=]\s*["']?)([^\s"',;]{8,})""")
-BARE_SECRET = re.compile(r"(?<!\w)(?:AKIA[0-9A-Z]{16}|gh[pousr]_\w{30,}|sk-[\w-]{20,}|(?=[a-f]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,}))(?!\w)")
+BARE_SECRET = re.compile(r"(?<!\w)(?:AKIA[0-9A-Z]{16}|gh[pousr]_\w{30,}|sk-[\w-]{20,}|(?=[A-Fa-f]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,}))(?!\w)")
 NUMBERS = re.compile(
     r"(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
     r"|(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
@@ -33,19 +33,58 @@ NUMBERS = re.compile(
     r"|(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)"
     r"|(?<!\w)(?:\(\d{3}\) ?|\d{3}[-.])\d{3}[-.]\d{4}(?!\w))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))")
-# Forms of address that announce a name, by gender.
+# Forms of address that announce a name, by gender; n tells none.
 TITLES = {
-    "f": ("Mrs", "Ms", "Frau", "Madame", "Mme", "Señora", "Sra", "г-жа", "госпожа", "Κυρία"),
-    "m": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "г-н", "господин", "Κύριος"),
+    "f": ("Mrs", "Ms", "Miss", "Lady", "Frau", "Madame", "Mme", "Mademoiselle", "Mlle", "Señora", "Señorita", "Sra", "Srta", "Doña",
+          "Dra", "г-жа", "госпожа", "Госпожа", "Κυρία", "Κα"),
+    "m": ("Mr", "Sir", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "г-н", "господин", "Господин", "Κύριος", "Κύριε"),
+    "n": ("Dr", "Prof", "Professor", "Professorin", "Doctor", "Doktor", "Mx", "доктор", "Доктор", "профессор", "Профессор", "Δρ"),
 }
 _GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
-PERSON = re.compile(rf"(?<!\w)({'|'.join(_GENDER)})\.?((?: [^\W\d_][\w’'-]+){{1,3}})")
+# Given names, which announce the family name after them.  Names that are
+# also common words or places are left out.
+GIVEN_NAMES = {
+    "f": """Agnes Alice Alicia Amanda Amélie Ana Andrea Angela Anita Anja Anke Ann Anna Anne Annette Antonia Barbara Beatriz Birgit Brigitte
+        Camille Carla Carmen Carolina Caroline Catherine Céline Chloé Christina Christine Claire Claudia Cristina Deborah Diana Elena
+        Elisabeth Elizabeth Emily Emma Eva Fatima Françoise Gabriele Hannah Heike Helen Helena Inés Ingrid Isabel Isabelle Jana Jane Janet
+        Jennifer Jessica Joanna Julia Julie Karen Karin Katharina Katherine Kathrin Laura Lena Linda Lisa Lotte Lucía Manon Margaret Maria
+        Marie Marta Martina María Mary Melissa Michelle Monika Mónica Nancy Natalia Nathalie Nicole Nina Olga Patricia Paula Petra Pilar
+        Rachel Rebecca Renate Rosa Sabine Sandra Sara Sarah Silvia Sofia Sofía Sophie Stefanie Stephanie Susan Susanne Sylvie Teresa Ursula
+        Valérie Véronique Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Екатерина Анастасия Юлия Людмила Марина Μαρία Ελένη
+        Αικατερίνη Βασιλική Σοφία Άννα""",
+    "m": """Adam Ahmed Alain Alejandro Alexander Alfonso Ali Andreas Andrew Anthony Antoine Antonio Benjamin Bernd Bernard Brian Carlos
+        Charles Christian Christoph Christopher Daniel David Diego Dieter Dmitri Donald Edward Emmanuel Enrique Eric Felix Fernando Francisco
+        François Frédéric Gary George Georg Gerhard Günter Guillaume Hans Heinz Henri Henry Hugo Ivan Jacques Jan Javier Jean Jeffrey Jens
+        Jesús Joachim John Jonas Jonathan Jorge Joseph José Juan Jürgen Kai Karl Kenneth Kevin Klaus Lars Laurent Louis Luis Lukas Manuel
+        Marcel Markus Martin Matthew Matthias Max Michael Michel Miguel Mohammed Nicolas Nikolai Oliver Olivier Pablo Pascal Patrick Paul
+        Pedro Peter Philip Philippe Pierre Rafael Ralf Raúl Richard Robert Ronald Sebastian Sergio Stefan Stephen Steven Sven Thomas Thierry
+        Timothy Tobias Uwe Walter Werner William Wolfgang Александр Алексей Андрей Борис Владимир Дмитрий Иван Игорь Михаил Николай Олег
+        Павел Пётр Сергей Юрий Γιώργος Δημήτρης Κώστας Νίκος Γιάννης""",
+}
+_GIVEN = {name: gender for gender, names in GIVEN_NAMES.items() for name in names.split()}
+WORD = r"[^\W\d_][\w’'-]+"
+PARTICLES = set("van von der den del de da di du dos la le".split())
+# A word of a name, with initials and particles before it.
+_PART = rf"(?: (?:{'|'.join(sorted(PARTICLES))})(?!\w)| [^\W\d_]\.)*+ {WORD}"
+PERSON = re.compile(rf"(?<!\w)({'|'.join(_GENDER)})(?!\w)\.?((?:{_PART}){{1,3}})")
+CAPITALISED = re.compile(r"\b[A-ZÀ-ÞΆ-ΫЀ-Я]\w+")
+# Words before a name at the beginning of a letter, and before one on a line of its own at the end.
+GREETINGS = set("Dear Hi Hello Hey Liebe Lieber Hallo Cher Chère Bonjour Querido Querida Estimado Estimada Hola Дорогой Дорогая Уважаемый "
+                "Уважаемая Αγαπητέ Αγαπητή".split())
+CLOSINGS = ("egards", "incerely", "ours truly", "Grüßen", "Grüße", "ordialement", "aludos", "tentamente", "уважением", "εκτίμηση")
+GREETING = re.compile(rf"(?<!\w)(?:{'|'.join(sorted(GREETINGS))})((?:{_PART}){{1,2}})(?=\s*[,!:\n])")
+CLOSING = re.compile(rf"(?:{'|'.join(CLOSINGS)}),?[ \t]*\n\s*({WORD}(?:{_PART}){{0,2}})[ \t]*(?=\n|\Z)")
+# What stands there without being a name.
+NO_NAMES = set(
+    "All Colleague Colleagues Customer Customers Everybody Everyone Folks Friend Friends Guest Hiring Madam Manager Member Members Our Reader "
+    "Readers Sirs Support Team The There User World Your Alle Freunde Ihr Ihre Kollegen Kunde Kunden Kundin Leser Welt Zusammen Client "
+    "Clients Monde Amigo Amigos Cliente Clientes Equipo Mundo Друзья Коллеги Мир".split()) | _GENDER.keys()
 
 # Letters that names are made of in each script, and endings by gender.
 SCRIPTS = {
-    "latin": ("bdfglmnrstv", "aeiou", {"f": "a", "m": "n"}),
-    "cyrillic": ("бвгдлмнрст", "аеиоу", {"f": "а", "m": "н"}),
-    "greek": ("βγδλμνρστ", "αειο", {"f": "α", "m": "ς"}),
+    "latin": ("bdfglmnrstv", "aeiou", {"f": "a", "m": "n", "n": "s"}),
+    "cyrillic": ("бвгдлмнрст", "аеиоу", {"f": "а", "m": "н", "n": "к"}),
+    "greek": ("βγδλμνρστ", "αειο", {"f": "α", "m": "ς", "n": "ν"}),
 }
 
 
@@ -58,19 +97,41 @@ def _detect(text: str) -> Iterator[tuple[int, int, str]]:
         yield from ((*m.span(), m.lastgroup) for m in NUMBERS.finditer(text))
     if "=" in text or ":" in text:
         yield from ((*m.span(1), "secret") for m in SECRET.finditer(text))
+    for word, kind in _names(text).items():
+        yield from ((*m.span(), kind) for m in re.finditer(rf"(?<!\w){re.escape(word)}(?!\w)", text))
+
+
+def _names(text: str) -> dict[str, str]:
+    """The words of the names that the text announces somewhere, with their
+    kinds; they count wherever they stand in it."""
+    names: dict[str, str] = {}
+
+    def add(found: str, gender: str = "n", least: int = 1, but: Collection[str] = ()) -> None:
+        words: list[str] = []
+        for word in re.findall(r"\w[\w’'-]*", found):
+            if word[0].isupper():
+                if len(word) > 1 and word not in but:
+                    words.append(re.sub(r"(?:[’']s|[’'-]+)$", "", word))
+            elif word not in PARTICLES or not _GIVEN.keys() >= set(words):
+                break
+        if len(words) >= least:
+            gender = gender if gender != "n" else next((_GIVEN[w] for w in words if w in _GIVEN), "n")
+            names.update((w, f"name {gender} {script_of(w)}") for w in words if w not in names)
+
     if any(title in text for title in _GENDER):
-        names: dict[str, str] = {}
         for m in PERSON.finditer(text):
-            gender, at = _GENDER[m[1]], m.start(2)
-            for word in m[2].split(" ")[1:]:
-                at += 1
-                if not word[0].isupper():
-                    break
-                names[word] = f"name {gender} {script_of(word)}"
-                yield at, at + len(word), names[word]
-                at += len(word)
-        for word in names:  # later mentions without the form of address
-            yield from ((*m.span(), names[word]) for m in re.finditer(rf"(?<!\w){re.escape(word)}(?!\w)", text))
+            add(m[2], _GENDER[m[1]])
+    capitalised = set(CAPITALISED.findall(text))
+    if given := sorted(capitalised & _GIVEN.keys()):
+        for m in re.finditer(rf"(?<!\w)({'|'.join(given)})(?!\w)(?:-{WORD})?(?:{_PART}){{1,2}}", text):
+            add(m[0], _GIVEN[m[1]], least=2)
+    if capitalised & GREETINGS:
+        for m in GREETING.finditer(text):
+            add(m[1], but=NO_NAMES)
+    if any(closing in text for closing in CLOSINGS):
+        for m in CLOSING.finditer(text):
+            add(m[1], but=NO_NAMES)
+    return names
 
 
 def script_of(word: str) -> str:

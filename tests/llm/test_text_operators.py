@@ -199,6 +199,22 @@ def test_surrogates_that_meet_are_drawn_again(spark, monkeypatch):
     assert redrawn and len(set(made)) == 50
 
 
+@pytest.mark.parametrize(("text", "private"), [  # all made up for the test
+    ("key " + "AB12CD34" * 4 + " and " + "ab12cd34" * 4, ["AB12", "ab12"]),
+    ("Dr Anna Schmidt called. Schmidt's car is here.", ["Anna", "Schmidt"]),
+    ("Contact Anna Schmidt today.", ["Anna", "Schmidt"]), ("We met Prof. J. Oduya there.", ["Oduya"]),
+    ("Frau Ursula von der Tannau kam.", ["Ursula", "Tannau"]),
+    ("Dear Yoko,\nsee you soon.\nKind regards,\nTemba Oduya", ["Yoko", "Temba", "Oduya"])])
+def test_secrets_and_names_are_found(text, private):
+    made, _ = surrogates.replace_entities(text, b"k", {})
+    assert made != text and not any(p in made for p in private)
+
+
+def test_what_only_looks_like_a_name_stays():
+    for text in ("Dear Customer,\nall is well.\nKind regards,\nThe Support Team", "Hello World!", "Maria said so.", "Drei Tage, Mrd. Euro"):
+        assert surrogates.replace_entities(text, b"k", {}) == (text, [])
+
+
 def test_names_outnumber_the_shortest_stand_ins(spark):
     kind, names = "name f greek", [f"name{n}" for n in range(12_000)]  # 9**3 * 4**2 = 11,664 forms of three syllables
     entities = spark.createDataFrame([(kind, n) for n in names], "kind string, entity string")
