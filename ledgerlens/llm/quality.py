@@ -28,6 +28,7 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "repeated_lines": lambda m: 2 * m["n_dup_lines"] > m["n_lines"],
     "odd_word_length": lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 15 * m["n_words"]),
     "shouting": lambda m: 2 * m["n_capitals"] > m["word_chars"],
+    "stuttering": lambda m: 5 * m["n_stutters"] > m["n_words"],
 }
 
 
@@ -45,12 +46,12 @@ class Policy:
 
 
 BASE = Policy("base", 1, ("few_words", "repeated_windows"))
-PROSE = Policy("prose", 1, ("few_words", "repeated_windows", "many_symbols"))
-STRICT = Policy("strict", 1, tuple(RULES))
+PROSE = Policy("prose", 2, ("few_words", "repeated_windows", "many_symbols", "stuttering"))
+STRICT = Policy("strict", 2, tuple(RULES))
 
 _IS_SYMBOL = np.zeros(256, bool)
 _IS_SYMBOL[list(b"#*$%&|<>")] = True
-_MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals")
+_MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals", "n_stutters")
 
 
 def _repeated_words(hashes: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
@@ -96,13 +97,16 @@ def measure(column: pa.Array) -> dict[str, np.ndarray]:
         starts, ends, text = word_spans(data, offsets)
         space = (data == 32) | ((data >= 9) & (data <= 13))
         lines, repeated = _lines(data, offsets, starts, n)
+        hashes = hash_spans(data, starts, ends)
+        stutters = (hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])  # words equal to the one before
         parts.append((
             np.bincount(text, minlength=n),
             per_text(~space & ((data & 0xC0) != 0x80), offsets),
             per_text(_IS_SYMBOL[data], offsets),
             lines, repeated,
-            _repeated_words(hash_spans(data, starts, ends), text, n),
-            per_text((data >= 65) & (data <= 90), offsets)))
+            _repeated_words(hashes, text, n),
+            per_text((data >= 65) & (data <= 90), offsets),
+            np.bincount(text[1:][stutters], minlength=n)))
     columns = zip(*parts, strict=True) if parts else ([np.zeros(0, np.int64)] for _ in _MEASURES)
     return dict(zip(_MEASURES, map(np.concatenate, columns), strict=True))
 

@@ -108,9 +108,17 @@ def test_quality_measures_equal_plain_counts(docs, texts):
                 covered.update(range(i, i + 8))
         assert (r["n_words"], r["word_chars"], r["n_repeat_words"], r["n_dup_lines"]) == (
             len(words), sum(map(len, words)), len(covered), len(lines) - len(set(lines)))
+        assert r["n_stutters"] == sum(a == b for a, b in zip(words, words[1:], strict=False))
         assert bool(r["failures"] & quality.BASE.mask) == (len(words) < 20 or 100 * len(covered) > 30 * len(words))
 
 
+def test_words_repeated_in_a_row_fail_the_policy_for_prose(spark):
+    stutter = " ".join(f"word{k}" for k in range(8) for _ in range(5))
+    plain = " ".join(f"word{k}" for k in range(40))
+    rows = spark.createDataFrame([(1, stutter), (2, plain)], "doc_id long, text string")
+    assert [r["doc_id"] for r in quality.keep_good(rows).collect()] == [2]
+
+
 def test_ablation_counts_what_one_rule_costs(spark):
     ledger = spark.createDataFrame([(0,), (1,), (1,), (3,), (32,)], "failures long")
     got = {r["rule"]: (r["failed"], r["failed_alone"]) for r in quality.ablation(ledger, quality.BASE).collect()}
