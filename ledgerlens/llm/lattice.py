@@ -134,11 +134,13 @@ def piece_scores(words: DataFrame, ranks: str) -> dict[bytes, float]:
 
 
 def score_words(words: DataFrame, ranks: str, n_tokens: int, n_single: int) -> DataFrame:
-    """``words`` with ``score``, the log10 probability of each.
+    """``words`` with ``lattice``, the log10 probability of each as a sum over
+    all ways to cut it into pieces, and ``score``, that of the mix.
 
     The share of training tokens that occur once is the chance that the next
     word is new; so much weight goes to the lattice of pieces, the rest to
-    the words as a whole."""
+    the words as a whole.  A text's end has no pieces and adds nothing to
+    ``lattice``."""
     pieces = piece_scores(words, ranks)
     scores = words.sparkSession.sparkContext.broadcast(pieces)
     longest = max(map(len, pieces))
@@ -151,16 +153,19 @@ def score_words(words: DataFrame, ranks: str, n_tokens: int, n_single: int) -> D
             cut = [forward(b" " + w, scores.value, longest)[0][-1] if w != END else -np.inf for w in names]
             with np.errstate(divide="ignore"):
                 both = np.logaddexp(np.log((1 - new) * whole / (n_tokens + SMOOTHING)), math.log(new) + np.array(cut))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(both / math.log(10))], [*batch.schema.names, "score"])
+            alone = np.array([0.0 if w == END else c for w, c in zip(names, cut, strict=True)])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(alone / math.log(10)), pa.array(both / math.log(10))],
+                                             [*batch.schema.names, "lattice", "score"])
 
-    return words.mapInArrow(scored, "word binary, n_train long, n_all long, score double")
+    return words.mapInArrow(scored, "word binary, n_train long, n_all long, lattice double, score double")
 
 
 def lattice_scores(docs: DataFrame, train: Column, ranks: str, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
-    """Log10 probability of every text: ``score`` by the lattice and
-    ``base_score`` by smoothed word frequencies, both learnt from the rows
-    where ``train`` holds, with the numbers of tokens and of known tokens.
+    """Log10 probability of every text: ``lattice_score`` by the lattice of
+    pieces alone, ``base_score`` by smoothed word frequencies and ``score`` by a
+    mix of the lattice and plain word frequencies, all learnt from the rows where
+    ``train`` holds, with the numbers of tokens and of known tokens.
 
     Letters A-Z are lower-cased.  A null or empty text is its end alone.
     Repeated rows count and are scored each; other columns are ignored."""
@@ -173,15 +178,15 @@ def lattice_scores(docs: DataFrame, train: Column, ranks: str, id_col: str = "do
     words = stored(score_words(counted, ranks, n, single).withColumn("base", base), "word-scores")
     common = words.orderBy(F.desc("n_all"), "word").limit(COMMON_WORDS).toPandas()
     table = docs.sparkSession.sparkContext.broadcast((
-        [bytes(w) for w in common["word"]], np.column_stack(((common["n_train"] > 0).to_numpy(float), common["base"], common["score"]))))
+        [bytes(w) for w in common["word"]], np.column_stack(((common["n_train"] > 0).to_numpy(float), common["base"], common["lattice"], common["score"]))))
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, values = table.value
         index = dict(zip(names, range(len(names)), strict=True)).get
-        values = np.vstack((values, np.zeros(3)))
+        values = np.vstack((values, np.zeros(4)))
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            sums, lengths, rare = np.zeros((len(batch), 3)), [], []
+            sums, lengths, rare = np.zeros((len(batch), 4)), [], []
             for k, text in enumerate(batch.column(2).to_pylist()):
                 tokens = text.lower().split()
                 tokens.append(END)
@@ -191,20 +196,21 @@ def lattice_scores(docs: DataFrame, train: Column, ranks: str, id_col: str = "do
                 rare.append([tokens[i] for i in np.flatnonzero(at < 0)])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + len(batch))), batch.column(0), batch.column(1), pa.array(lengths, pa.int64()),
-                 *(pa.array(sums[:, k]) for k in range(3)), pa.array(rare, pa.list_(pa.binary()))],
-                ["row", "doc_id", "train", "n_tokens", "known", "base", "score", "rare"])
+                 *(pa.array(sums[:, k]) for k in range(4)), pa.array(rare, pa.list_(pa.binary()))],
+                ["row", "doc_id", "train", "n_tokens", "known", "base", "lattice", "score", "rare"])
             row += len(batch)
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     texts = stored(rows.mapInArrow(summed, f"row long, doc_id {kind}, train boolean, n_tokens long, known double, "
-                                           "base double, score double, rare array<binary>"), "text-scores")
+                                           "base double, lattice double, score double, rare array<binary>"), "text-scores")
     rest = (texts.select("row", F.explode("rare").alias("word")).join(words, "word")
-                 .groupBy("row").agg(F.count_if(F.col("n_train") > 0).alias("known_2"), F.sum("base").alias("base_2"),
+                 .groupBy("row").agg(F.count_if(F.col("n_train") > 0).alias("known_2"), F.sum("base").alias("base_2"), F.sum("lattice").alias("lattice_2"),
                                      F.sum("score").alias("score_2")))
-    both = {c: F.col(c) + F.coalesce(F.col(f"{c}_2"), F.lit(0)) for c in ("known", "base", "score")}
+    both = {c: F.col(c) + F.coalesce(F.col(f"{c}_2"), F.lit(0)) for c in ("known", "base", "lattice", "score")}
     return texts.join(rest, "row", "left").select(
         F.col("doc_id").alias(id_col), (~F.col("train")).alias("held_out"), "n_tokens", both["known"].cast("long").alias("n_known"),
-        F.lit(n).cast("long").alias("train_tokens"), both["base"].alias("base_score"), both["score"].alias("score"))
+        F.lit(n).cast("long").alias("train_tokens"), both["base"].alias("base_score"), both["lattice"].alias("lattice_score"),
+        both["score"].alias("score"))
 
 
 def lattice_job(spark: SparkSession, root: str) -> DataFrame:

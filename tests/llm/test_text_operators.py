@@ -163,11 +163,15 @@ def test_lattice_base_score_and_counts(docs, texts):
     tokens = {i: [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), ""] for i, t in texts.items()}
     seen = Counter(w for i, own in tokens.items() if i % 2 for w in own)
     n = sum(seen.values())
+    words = docs.sparkSession.createDataFrame([(w.encode(), k) for w, k in seen.items()], "word binary, n_train long")
+    pieces = lattice.piece_scores(words, rank_file())
+    longest = max(map(len, pieces))
     for r in lattice.lattice_scores(docs, F.col("doc_id") % 2 != 0, rank_file()).collect():
         own = tokens[r["doc_id"]]
         assert np.isclose(r["base_score"], sum(np.log10((seen[w] + 0.1) / (n + 0.1 * (len(seen) + 1))) for w in own))
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(seen[w] > 0 for w in own), n)
         assert r["score"] < 0
+        assert np.isclose(r["lattice_score"], sum(lattice.forward(b" " + w.encode(), pieces, longest)[0][-1] for w in own if w) / np.log(10))
 
 
 def test_language_of_held_out_texts(spark):
