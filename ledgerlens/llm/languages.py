@@ -52,20 +52,35 @@ class Model:
     def predict(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Language number and calibrated probability of every text."""
         best, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
-        for _, _, data, offsets in text_blocks(column, 1 << 16):
-            total, count = np.zeros((len(offsets) - 1, len(self.languages))), np.zeros((len(offsets) - 1, 1))
-            for n, buckets in _buckets(data):
-                sums = np.zeros((len(buckets) + 1, len(self.languages)))
-                np.cumsum(self.table[buckets], axis=0, out=sums[1:])
-                begin = np.minimum(offsets[:-1], len(buckets))
-                end = np.maximum(begin, np.minimum(offsets[1:] - n + 1, len(buckets)))
-                total += sums[end] - sums[begin]
-                count += (end - begin)[:, None]
+        # The rows of the table that a block looks up take about 4 MB.
+        block = max(256, (1 << 19) // len(self.languages))
+        for _, _, data, offsets in text_blocks(column, block):
+            if len(offsets) == 2:
+                total, count = self._long_text(data, block)
+            else:
+                total, count = np.zeros((len(offsets) - 1, len(self.languages))), np.zeros((len(offsets) - 1, 1))
+                for n, buckets in _buckets(data):
+                    sums = np.zeros((len(buckets) + 1, len(self.languages)))
+                    np.cumsum(self.table[buckets], axis=0, out=sums[1:])
+                    begin = np.minimum(offsets[:-1], len(buckets))
+                    end = np.maximum(begin, np.minimum(offsets[1:] - n + 1, len(buckets)))
+                    total += sums[end] - sums[begin]
+                    count += (end - begin)[:, None]
             p = softmax((total / np.maximum(count, 1) + self.bias) / self.temperature)
             best.append(p.argmax(axis=1))
             scores.append(p.max(axis=1))
         return np.concatenate(best), np.concatenate(scores)
 
+    def _long_text(self, data: np.ndarray, block: int) -> tuple[np.ndarray, int]:
+        """Logits summed over the n-grams of one text, and their number."""
+        total, count = np.zeros((1, len(self.languages))), 0
+        for at in range(0, len(data), block):
+            for _, buckets in _buckets(data[at:at + block + max(GRAMS) - 1]):
+                found = self.table[buckets[:block]]
+                total += found.sum(axis=0, dtype=float)
+                count += len(found)
+        return total, max(count, 1)
+
 
 def softmax(logits: np.ndarray) -> np.ndarray:
     p = np.exp(logits - logits.max(axis=-1, keepdims=True))
@@ -116,7 +131,7 @@ def labelled_sample(rows: DataFrame) -> DataFrame:
 
 def train_model(rows: DataFrame) -> Model | None:
     """A model of the labelled rows; none if there is no text to learn from."""
-    def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for _, _, data, _ in text_blocks(batch.column(1), 1):
@@ -126,11 +141,13 @@ def train_model(rows: DataFrame) -> Model | None:
                 [batch.column(0), pa.array(full, pa.list_(pa.int64())),
                  pa.array([x[k] for x, k in zip(found, full, strict=True)], pa.list_(pa.int64()))], ["lang", "buckets", "n"])
 
-    sample = labelled_sample(rows).select("lang", "text").mapInArrow(bags, "lang string, buckets array<long>, n array<long>").toPandas()
+    sample = labelled_sample(rows).select("lang", "text").mapInArrow(counted, "lang string, buckets array<long>, n array<long>").toPandas()
     sample = sample[sample["n"].map(len) > 0]
     if sample.empty:
         return None
-    return fit([(b, n / n.sum()) for b, n in zip(sample["buckets"], sample["n"], strict=True)], list(sample["lang"]))
+    # Without Arrow conversion the session hands over lists.
+    bags = [(np.asarray(b, np.int64), np.asarray(n, float)) for b, n in zip(sample["buckets"], sample["n"], strict=True)]
+    return fit([(b, n / n.sum()) for b, n in bags], list(sample["lang"]))
 
 
 def identify(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text",

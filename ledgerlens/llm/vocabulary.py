@@ -24,8 +24,8 @@ END_OF_TEXT = "<|endoftext|>"
 
 _SPACE_RUN = re.compile(r"\s\s(?!\S)")
 _SPACE_IN_RUN = re.compile(r"\s (?!\S)")
-# Parts remembered by one worker before it starts afresh.
-CACHE_SIZE = 600_000
+# Parts remembered by one worker before it starts afresh, and the longest ones.
+CACHE_SIZE, CACHED_LENGTH = 600_000, 48
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -56,14 +56,18 @@ def encoder(path: str) -> Callable[[str], list[int]]:
 
 
 class PartCache(dict):
-    """What ``make`` gives for each part of a text, remembered."""
+    """What ``make`` gives for each part of a text, remembered for short parts.
 
-    def __init__(self, make: Callable[[str], object]):
+    Texts without spaces are parts of their own: they are not kept."""
+
+    def __init__(self, make: Callable[[str], object], size: int = CACHE_SIZE):
         super().__init__()
-        self.make = make
+        self.make, self.size = make, size
 
     def __missing__(self, part: str) -> object:
-        if len(self) >= CACHE_SIZE:
+        if len(part) > CACHED_LENGTH:
+            return self.make(part)
+        if len(self) >= self.size:
             self.clear()
         value = self[part] = self.make(part)
         return value
