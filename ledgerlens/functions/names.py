@@ -64,3 +64,16 @@ def name_key_py(name: str | None) -> str | None:
     for ch, repl in _DOUBLE_FOLDS.items():
         n = n.replace(ch, repl)
     return " ".join(re.findall(r"[a-z]+", n))
+
+
+def fold_name(name: str | None) -> str | None:
+    """A name as it is compared in screening: given name first, lower case,
+    without accents, single blanks.  None if nothing is left."""
+    if name is None:
+        return None
+    family, comma, given = name.partition(",")
+    text = (f"{given} {family}" if comma else name).lower()
+    for letter, plain in (("ß", "ss"), ("ø", "o"), ("ł", "l")):
+        text = text.replace(letter, plain)
+    text = "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.category(c).startswith("M"))
+    return " ".join(text.split()) or None

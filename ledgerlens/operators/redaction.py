@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.masks import (MASK_NAMES_SORTED, MASK_ORDER, let, mask_step,
                                         mask_text, types_from_counts, unsealed)
+from ledgerlens.operators.phrases import find_phrases
 
 # Entity types that the span replacement masks; spans of other types stay text.
 ALLOWED_ENTITY_TYPES = (
@@ -423,8 +424,8 @@ DEFAULT_GATE = r"[0-9]|[=:]|[A-Z]{2}"
 # The same, widened for a name dictionary, which ignores case: any letter.
 NAME_GATE = DEFAULT_GATE + r"|\p{L}"
 
-# Characters that a chunk shares with the next one, so that an entity across
-# their border is seen whole; it belongs to the chunk that it begins in.
+# Characters that a chunk shares with the next one for detectors that can't
+# read whole texts.  An entity belongs to the chunk that it begins in.
 ENTITY_OVERLAP = 200
 
 Detector = Callable[[DataFrame, str, str], DataFrame]
@@ -438,21 +439,28 @@ _SPAN_ARRAY = "array<struct<begin:int,end:int,type:string>>"
 
 
 def entity_spans(df: DataFrame, id_col: str, columns: Sequence[str], detector: Detector | None = None,
-                 gate: str | None = DEFAULT_GATE, max_bytes: int = CHUNK_MAX_BYTES,
+                 gate: str | None = DEFAULT_GATE, max_bytes: int | None = None,
                  allowed: Sequence[str] = ALLOWED_ENTITY_TYPES) -> DataFrame:
     """Allowed entity spans per ``(id, column)`` as ``_spans``, with offsets
     into the whole text.  One scan: the columns are exploded into
-    ``(id, column, text)`` rows, gated, chunked and handed to the detector;
-    each chunk's key carries its start offset, so spans are placed back
-    without another join."""
+    ``(id, column, text)`` rows, gated and handed to the detector.
+
+    The detector reads whole texts, so an entity may be of any length.  For
+    one with a size limit, ``max_bytes`` cuts them into chunks; each chunk's
+    key carries its start offset, so spans are placed back without another
+    join, but an entity is seen only up to ``ENTITY_OVERLAP`` characters
+    behind the chunk that it begins in."""
     detector = detector or default_detector
     texts = df.select(id_col, F.inline(F.array(*[
         F.struct(F.lit(c).alias("_column"), F.col(c).cast("string").alias("_text")) for c in columns])))
     if gate:
         texts = texts.filter(F.col("_text").rlike(gate))
     texts = texts.withColumn("_key", F.struct(F.col(id_col).alias("id"), F.col("_column").alias("column")))
-    chunks = chunk_text(texts, "_key", "_text", max_bytes - 4 * ENTITY_OVERLAP, overlap=ENTITY_OVERLAP).select(
-        F.struct("_key", "start", "own").alias("_cid"), "text")
+    if max_bytes is None:
+        chunks = texts.withColumn("start", F.lit(0)).withColumn("own", F.length("_text")).withColumnRenamed("_text", "text")
+    else:
+        chunks = chunk_text(texts, "_key", "_text", max_bytes - 4 * ENTITY_OVERLAP, overlap=ENTITY_OVERLAP)
+    chunks = chunks.select(F.struct("_key", "start", "own").alias("_cid"), "text")
     found = detector(chunks, "_cid", "text").filter(F.col("begin") < F.col("_cid.own"))
     allowed_arr = F.array(*[F.lit(t) for t in allowed])
     return (found.filter(F.array_contains(allowed_arr, F.col("type")))
@@ -486,54 +494,13 @@ def apply_entity_spans(df: DataFrame, spans: DataFrame, id_col: str, columns: Se
     return out.drop("_by_col", *[f"_er{i}" for i in range(len(columns))])
 
 
-# A word of a name: a maximal run of letters (any script).
-_WORD_RE = r"[\p{L}]+"
-
-
-def _ngram_at(n: int):
-    """For a 1-based start index: the key (lower-cased words in ``_lw``) and
-    span (word offsets in ``_w``) of the ``n`` words starting there."""
-    def build(i: Column) -> Column:
-        return F.struct(F.array_join(F.slice("_lw", i, n), " ").alias("_key"),
-                        F.element_at("_w", i)["begin"].alias("begin"),
-                        F.element_at("_w", i + n - 1)["end"].alias("end"))
-    return build
-
-
-def dictionary_detector(phrases: DataFrame, phrase_col: str = "phrase", etype: str = "NAME",
-                        lengths: Sequence[int] | None = None) -> Detector:
+def dictionary_detector(phrases: DataFrame, phrase_col: str = "phrase", etype: str = "NAME") -> Detector:
     """A detector that finds the phrases of a dictionary table (for example
-    customer names) as whole-word sequences, case-insensitively.
-
-    Each text's words are found with their offsets; every run of
-    ``lengths`` consecutive words (default: all lengths that occur in the
-    dictionary) becomes a lower-cased key, and the keys are
-    equi-joined to the dictionary's keys.  The join is distributed (the
-    dictionary is broadcast only when it is small), so neither side is
-    collected anywhere."""
-    from ledgerlens.operators.joins import broadcast_if_small
-    words = F.transform(F.regexp_extract_all(F.col(phrase_col), F.lit(_WORD_RE), 0), lambda w: F.lower(w))
-    sized = phrases.select(F.array_join(words, " ").alias("_key"), F.size(words).alias("_n")).filter("_n > 0")
-    if lengths is None:
-        lengths = sorted(r["_n"] for r in sized.select("_n").distinct().collect())
-    keys = sized.filter(F.col("_n").isin(*lengths)).select("_key").distinct()
+    customer names) of any length as whole words, in any case."""
+    names = phrases.select(F.col(phrase_col).alias("_phrase")).filter(F.col("_phrase").rlike(r"\p{L}")).distinct()
 
     def detect(chunks: DataFrame, id_col: str, text_col: str) -> DataFrame:
-        located = _rule_spans(F.col(text_col), "w", _WORD_RE)
-        lowered = F.transform(F.regexp_extract_all(F.col(text_col), F.lit(_WORD_RE), 0),
-                              lambda w: F.lower(w))
-        toks = chunks.select(id_col, located.alias("_w"), lowered.alias("_lw")).filter(
-            F.col("_w").isNotNull())
-        grams = []
-        for n in lengths:
-            starts = F.sequence(F.lit(1), F.size("_w") - n + 1)
-            gram = F.transform(starts, _ngram_at(n))
-            grams.append(F.when(F.size("_w") >= n, gram).otherwise(
-                F.array().cast("array<struct<_key:string,begin:int,end:int>>")))
-        cands = toks.select(id_col, F.explode(F.flatten(F.array(*grams))).alias("g")).select(
-            id_col, "g._key", "g.begin", "g.end")
-        hits = cands.join(broadcast_if_small(keys), "_key")
-        return hits.select(id_col, F.lit(etype).alias("type"), "begin", "end")
+        return find_phrases(chunks, id_col, text_col, names, "_phrase").select(id_col, F.lit(etype).alias("type"), "begin", "end")
 
     return detect
 
@@ -550,16 +517,17 @@ def combine_detectors(*detectors: Detector) -> Detector:
 
 
 def redact_entities(df: DataFrame, id_col: str, text_col: str | Sequence[str], detector: Detector | None = None,
-                    gate: str | None = DEFAULT_GATE, max_bytes: int = CHUNK_MAX_BYTES,
+                    gate: str | None = DEFAULT_GATE, max_bytes: int | None = None,
                     allowed: Sequence[str] = ALLOWED_ENTITY_TYPES) -> DataFrame:
-    """Entity masking: gate, chunk, detect, replace, reassemble.
+    """Entity masking: gate, chunk where the detector needs it, detect,
+    replace, reassemble.
 
     Returns every input row with the text column(s) masked, plus
     ``entity_count`` (placeholders) and ``entity_types`` (sorted distinct
     types replaced).  Rows failing the cheap ``gate`` regex skip detection.
-    The detector sees chunks of at most ``max_bytes`` bytes and reports spans
-    relative to its chunk; they are shifted by the chunk's start, so
-    reassembly is exact and lossless."""
+    With ``max_bytes`` the detector sees chunks of at most so many bytes and
+    reports spans relative to its chunk; they are shifted by the chunk's
+    start, so reassembly is exact and lossless."""
     columns = [text_col] if isinstance(text_col, str) else list(text_col)
     spans = entity_spans(df, id_col, columns, detector, gate, max_bytes, allowed)
     return apply_entity_spans(df, spans, id_col, columns)

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 TABLES = ("payment_events", "accounts", "watchlist", "audit_log", "app_logs", "spans",
           "alert_rules", "alert_events", "index_catalog", "shard_states", "tool_calls",
-          "onboarding_events")
+          "onboarding_events", "payment_messages")
 
 
 def duck(root: str):
