@@ -44,11 +44,11 @@ GATHERED = 1_000_000
 # Pivots per cell in the first rounds and in all later ones.
 PIVOTS = (2, 64, 4096)
 # Bytes of a shingle's hash that are kept for comparing two documents.
-HASH_BYTES = 5
+HASH_BYTES = 6
 # Classes of shingles in the profile that bounds distances from below.
 CLASSES = 256
-# Rows sent to Python at once where they carry the sets of two documents.
-PAIRS_PER_BATCH = 500
+# Rows sent to Python at once: texts, and the sets of two documents.
+TEXTS_PER_BATCH, PAIRS_PER_BATCH = 1000, 500
 
 
 def shingle_sets(column: pa.Array, common: np.ndarray | None = None) -> Iterator[np.ndarray]:
@@ -94,8 +94,7 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
             return pa.RecordBatch.from_arrays([pa.array(values[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
 
         for batch in batches:
-            for found in shingle_sets(batch.column(0)):
-                gathered.append(found)
+            gathered.extend(shingle_sets(batch.column(0)))
             if sum(map(len, gathered)) > GATHERED:
                 yield counted()
         yield counted()
@@ -279,9 +278,10 @@ def near_copies(docs: DataFrame, similarity: int = SIMILARITY, id_col: str = "do
     with nothing, nor do rows with a null id, whose component is null.  Rows
     that repeat an id share its component; other columns are ignored."""
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
-    signed = stored(signatures(rows, common_shingles(rows), similarity), "signatures")
-    copies = signed.filter("copy_of IS NOT NULL").select(F.col("doc").alias("a"), F.col("copy_of").alias("b"))
-    components = connected_components(similar_links(rows, signed, similarity).unionByName(copies))
+    with arrow_batches(docs.sparkSession, TEXTS_PER_BATCH):
+        signed = stored(signatures(rows, common_shingles(rows), similarity), "signatures")
+        copies = signed.filter("copy_of IS NOT NULL").select(F.col("doc").alias("a"), F.col("copy_of").alias("b"))
+        components = connected_components(similar_links(rows, signed, similarity).unionByName(copies))
     return (signed.select("doc", "n").join(components, F.col("doc") == F.col("node"), "left")
                   .select(F.col("doc").alias(id_col), F.col("n").alias("n_shingles"),
                           F.coalesce("component", "doc").alias("component_id")))
