@@ -170,12 +170,15 @@ def _encode_json_string(s: Column) -> Column:
 
 
 def redact_json(df: DataFrame, column: str, count_col: str = "redaction_count",
-                types_col: str = "redacted_types") -> DataFrame:
+                types_col: str = "redacted_types", size_col: str | None = None) -> DataFrame:
     """Mask every string value of JSON held as text, at any depth; object
     keys, numbers, booleans, NULLs, structure and formatting outside the
     masked strings are untouched.  Works without a schema: the text is
-    scanned for string literals, each value literal is decoded, masked and
-    re-encoded in place."""
+    scanned for string literals, each value literal is decoded and masked,
+    and those with a match are re-encoded in place.
+
+    ``size_col`` adds the UTF-8 bytes of the text with nothing but the matches
+    replaced, escapes beside them included; NULL where the text is."""
     text = F.col(column)
     zeros = F.array(*[F.lit(0) for _ in MASK_ORDER])
     gaps = F.split(text, _JSON_STRING, -1)
@@ -183,10 +186,11 @@ def redact_json(df: DataFrame, column: str, count_col: str = "redaction_count",
     colons = F.regexp_extract_all(text, F.lit(_JSON_STRING), 2)
 
     def one(tok: Column, colon: Column) -> Column:
-        masked = let(mask_text(_decode_json_string(tok)), lambda r: F.struct(
-            F.when(r["text"].isNull(), tok).otherwise(_encode_json_string(r["text"])).alias("t"),
-            r["counts"].alias("n")))
-        return F.when(colon == "", masked).otherwise(F.struct(tok.alias("t"), zeros.alias("n")))
+        masked = let(_decode_json_string(tok), lambda plain: let(mask_text(plain), lambda r: F.struct(
+            F.when(F.exists(r["counts"], lambda n: n > 0), _encode_json_string(r["text"])).otherwise(tok).alias("t"),
+            r["counts"].alias("n"),
+            F.coalesce(F.octet_length(r["text"]) - F.octet_length(plain), F.lit(0)).alias("grown"))))
+        return F.when(colon == "", masked).otherwise(F.struct(tok.alias("t"), zeros.alias("n"), F.lit(0).alias("grown")))
 
     pairs = F.zip_with(toks, colons, one)
     rebuilt = F.array_join(F.zip_with(
@@ -195,8 +199,11 @@ def redact_json(df: DataFrame, column: str, count_col: str = "redaction_count",
     counts = F.aggregate(pairs, zeros, lambda acc, p: F.zip_with(acc, p["n"], lambda a, b: a + b))
     tmp = "_rjson"
     gate = text.rlike(r'"')
-    out = df.withColumn(tmp, F.when(gate, F.struct(rebuilt.alias("v"), counts.alias("n")))
-                        .otherwise(F.struct(text.alias("v"), zeros.alias("n"))))
+    grown = F.aggregate(pairs, F.lit(0), lambda acc, p: acc + p["grown"])
+    out = df.withColumn(tmp, F.when(gate, F.struct(rebuilt.alias("v"), counts.alias("n"), grown.alias("grown")))
+                        .otherwise(F.struct(text.alias("v"), zeros.alias("n"), F.lit(0).alias("grown"))))
+    if size_col:
+        out = out.withColumn(size_col, F.octet_length(text) + F.col(tmp)["grown"])
     total, types = _counts_to_outputs(F.coalesce(F.col(tmp)["n"], zeros))
     return (out.withColumn(column, F.col(tmp)["v"]).withColumn(count_col, total)
                .withColumn(types_col, types).drop(tmp))

@@ -108,9 +108,9 @@ def merge_index_fields(fields: DataFrame, group_col: str, index_col: str = "inde
 
 
 def parse_count(text: Column) -> Column:
-    """Leading whole number of a count held as text (an optional sign and
-    digits after optional blanks), 0 when NULL, empty or unparsable."""
-    digits = F.regexp_extract(text, r"^\s*([+-]?[0-9]+)", 1)
+    """The whole number that a count held as text is, blanks around it
+    allowed; 0 for anything else."""
+    digits = F.regexp_extract(text, r"^\s*([+-]?[0-9]+)\s*$", 1)
     return F.coalesce(F.when(digits != "", digits.try_cast("bigint")), F.lit(0)).cast("bigint")
 
 

@@ -67,70 +67,53 @@ def run_redact_stream(spark: SparkSession, source: str, sink: str, checkpoint: s
 
 # --- error-rate monitor -----------------------------------------------------------------------
 
-TICK_SCHEMA = T.StructType([T.StructField("tick_ts", T.TimestampType())])
-
 # How long after its event time an event may arrive to count.
 LATENESS = dt.timedelta(days=4)
 
 
-def error_rate_monitor(events: DataFrame, ticks: DataFrame | None = None, lateness: dt.timedelta = LATENESS,
-                       window: str = "5 minutes", threshold_pct: float = 20.0, min_events: int = 20
-                       ) -> DataFrame:
-    """Events, errors and error share per window and rail, with an alert
-    flag.
-
-    An event counts only if it arrived at most ``lateness`` after its event
-    time; later ones are dropped.  Redelivered copies count once.  The
-    watermark trails the newest event time by ``lateness``, so a window is
-    emitted once, in append mode, when no event that could still count for
-    it can arrive.  ``ticks`` is an optional stream of clock ticks
-    (``tick_ts``) that advance event time without counting: see
-    :func:`close_monitor`."""
-    lateness_us = F.lit(lateness)
-    rows = events.select("event_id", "ts", "ingested_at", "payment_type", "status",
-                         F.lit(False).alias("_tick"))
-    if ticks is not None:
-        rows = rows.unionByName(ticks.select(F.col("tick_ts").alias("ts"), F.lit(True).alias("_tick")),
-                                allowMissingColumns=True)
-    watermarked = rows.withWatermark("ts", f"{int(lateness.total_seconds())} seconds")
-    unique = watermarked.dropDuplicatesWithinWatermark(["event_id", "_tick"])
-    counted = unique.filter(~F.col("_tick") & (F.col("ingested_at") <= F.col("ts") + lateness_us))
-    agg = counted.groupBy(F.window("ts", window), "payment_type").agg(
+# An alert needs a larger share of errors than this, in percent, among so many events.
+ALERT_PCT, ALERT_EVENTS = 20.0, 20
+WINDOW = dt.timedelta(minutes=5)
+
+
+def error_windows(unique: DataFrame, lateness: dt.timedelta = LATENESS) -> DataFrame:
+    """Events, errors, error share and alert flag per window and rail, counting
+    the events that arrived at most ``lateness`` after their event time.  The
+    same for a table and a stream; ``unique`` has no repeated events."""
+    counted = unique.filter(F.col("ingested_at") <= F.col("ts") + F.lit(lateness))
+    agg = counted.groupBy(F.window("ts", f"{WINDOW.seconds} seconds"), "payment_type").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("status").isin(*ERROR_STATUSES)).alias("errors"))
     pct = F.lit(100.0) * F.col("errors") / F.col("events")
     return agg.select(F.col("window.start").alias("window_start"), "payment_type", "events", "errors",
-                      pct.alias("error_rate_pct"),
-                      ((pct > F.lit(threshold_pct)) & (F.col("events") >= min_events)).alias("alert"))
-
-
-def run_error_rate_monitor(spark: SparkSession, source: str, sink: str, checkpoint: str, control: str,
-                           once: bool = True):
-    """Run the monitor from ``source`` into the Parquet folder ``sink``;
-    clock ticks are read from the ``control`` folder (see
-    :func:`close_monitor`)."""
-    events = read_stream(spark, source)
-    ticks = read_stream(spark, control, TICK_SCHEMA)
-    out = error_rate_monitor(events, ticks)
-    builder = (out.writeStream.format("parquet").option("path", sink)
-               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _run(builder, once)
+                      pct.alias("error_rate_pct"), ((pct > ALERT_PCT) & (F.col("events") >= ALERT_EVENTS)).alias("alert"))
 
 
-def close_monitor(spark: SparkSession, control: str, last_event: dt.datetime,
-                  window: dt.timedelta = dt.timedelta(minutes=5)) -> None:
-    """Drop a clock tick into the monitor's control folder, just late enough
-    to make the window of ``last_event`` final.  The next run emits every
-    window up to it; events after it still count when they arrive."""
-    at = last_event + LATENESS + window
-    spark.createDataFrame([(at,)], TICK_SCHEMA).write.mode("append").parquet(control)
+def error_rate_monitor(events: DataFrame, lateness: dt.timedelta = LATENESS) -> DataFrame:
+    """The windows of a stream of events, each emitted once, when it is final.
+
+    The watermark trails the newest event time by ``lateness``, so a window is
+    closed when no event that could still count for it can arrive."""
+    rows = events.select("event_id", "ts", "ingested_at", "payment_type", "status")
+    watermarked = rows.withWatermark("ts", f"{int(lateness.total_seconds())} seconds")
+    return error_windows(watermarked.dropDuplicatesWithinWatermark(["event_id"]), lateness)
 
 
-def ensure_folder(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create an empty Parquet folder with ``schema`` if none exists yet, so
-    a stream can start on it."""
-    if read_existing(spark, path, schema) is None:
-        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+def open_windows(events: DataFrame, emitted: DataFrame, lateness: dt.timedelta = LATENESS) -> DataFrame:
+    """What the windows that the monitor hasn't ``emitted`` yet hold so far.
+    They are among the latest: only ``lateness`` and a window of events are read."""
+    newest = events.select(F.max("ts")).scalar()
+    recent = events.select("event_id", "ts", "ingested_at", "payment_type", "status").filter(
+        F.col("ts") >= newest - F.lit(lateness + 2 * WINDOW)).distinct()
+    whole = F.col("window_start") >= newest - F.lit(lateness + WINDOW)
+    return error_windows(recent, lateness).filter(whole).join(emitted, ["window_start", "payment_type"], "left_anti")
+
+
+def run_error_rate_monitor(spark: SparkSession, source: str, sink: str, checkpoint: str, once: bool = True):
+    """Run the monitor from ``source`` into the Parquet folder ``sink``."""
+    builder = (error_rate_monitor(read_stream(spark, source)).writeStream.format("parquet").option("path", sink)
+               .option("checkpointLocation", checkpoint).outputMode("append"))
+    return _run(builder, once)
 
 
 # --- current payment state ---------------------------------------------------------------------
@@ -225,10 +208,30 @@ def run_payment_state(spark: SparkSession, source: str, table: str, checkpoint:
 
 # --- jobs over a table folder ---------------------------------------------------------------------
 
+INPUT_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("size", T.LongType()),
+                             T.StructField("modified", T.TimestampType()), T.StructField("attempt", T.IntegerType())])
+
+
 def _work(spark: SparkSession, root: str, name: str) -> str:
     """The folder of a stream over ``root``: the same in every run, so that a
-    stopped job goes on from its checkpoint."""
-    return shared_path(spark, "streams", source_tag(root), name)
+    stopped job goes on from its checkpoint.
+
+    A stream reads a file once.  If one that it knows has been rewritten since, its
+    results are out of date, and the job starts afresh in another folder."""
+    folder = shared_path(spark, "streams", source_tag(root), name)
+    files = payment_events(spark, root).select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
+                                               F.col("_metadata.file_modification_time").alias("modified")).distinct()
+    known = read_existing(spark, posixpath.join(folder, "inputs"), INPUT_SCHEMA)
+    attempt = (known.agg(F.max("attempt")).first()[0] if known is not None else None) or 0
+    if known is not None:
+        known = known.filter(F.col("attempt") == attempt)
+        rewritten = files.join(known.select("path", F.struct("size", "modified").alias("before")), "path")
+        if rewritten.filter(F.struct("size", "modified") != F.col("before")).isEmpty():
+            files = files.join(known, "path", "left_anti")
+        else:
+            attempt += 1
+    files.withColumn("attempt", F.lit(attempt)).coalesce(1).write.mode("append").parquet(posixpath.join(folder, "inputs"))
+    return posixpath.join(folder, f"attempt-{attempt}")
 
 
 def _arriving(root: str) -> str:
@@ -247,19 +250,14 @@ def stream_redact_payments_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_error_rate_monitor_job(spark: SparkSession, root: str) -> DataFrame:
-    """The monitor over all payment events of ``root``: a first run emits the
-    windows that are already final, then a clock tick past the last event
-    makes the next run emit the rest.  Returns every emitted window."""
+    """The monitor over all payment events of ``root``: every window that it has
+    emitted, and those still open as they stand.  Events that arrive later
+    still count for the open ones."""
     work = _work(spark, root, "error_rate_monitor")
-    sink, checkpoint = posixpath.join(work, "sink"), posixpath.join(work, "checkpoint")
-    control = posixpath.join(work, "control")
-    ensure_folder(spark, control, TICK_SCHEMA)
-    run_error_rate_monitor(spark, _arriving(root), sink, checkpoint, control)
-    last = payment_events(spark, root).agg(F.max("ts")).first()[0]
-    if last is not None:
-        close_monitor(spark, control, last)
-        run_error_rate_monitor(spark, _arriving(root), sink, checkpoint, control)
-    return spark.read.parquet(sink)
+    sink = posixpath.join(work, "sink")
+    run_error_rate_monitor(spark, _arriving(root), sink, posixpath.join(work, "checkpoint"))
+    emitted = spark.read.parquet(sink)
+    return emitted.unionByName(open_windows(payment_events(spark, root), emitted))
 
 
 def upsert_payment_state_job(spark: SparkSession, root: str) -> DataFrame:

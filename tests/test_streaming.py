@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.dedup import latest_per_key
 from ledgerlens.operators.redaction import redact_columns
 from ledgerlens.plans.common import ERROR_STATUSES
+from ledgerlens.sources.tables import PAYMENT_EVENTS_SCHEMA
 from ledgerlens.streaming import jobs
 
 
@@ -81,3 +84,48 @@ def test_upsert_job_equals_batch(spark, scale):
     got = jobs.upsert_payment_state_job(spark, root)
     events = spark.read.parquet(os.path.join(root, "payment_events.parquet"))
     assert _rows(got) == _rows(_state_batch(events))
+
+
+def _event(number: int, ts: dt.datetime, after: dt.timedelta = dt.timedelta(minutes=1), status: str = "failed") -> tuple:
+    return number, ts, ts + after, "CARD", status
+
+
+def _table(spark, root: str, name: str, rows: list[tuple]) -> None:
+    """One more file of made-up payment events."""
+    schema = "event_id long, ts timestamp, ingested_at timestamp, payment_type string, status string"
+    events = spark.createDataFrame(rows, schema)
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in PAYMENT_EVENTS_SCHEMA if f.name not in events.columns]
+    pq.write_table(events.select("*", *missing).select(PAYMENT_EVENTS_SCHEMA.names).toArrow(), os.path.join(root, "payment_events.parquet", name))
+
+
+def test_late_events_count_and_final_windows_are_emitted_once(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(os.path.join(root, "payment_events.parquet"))
+    start = dt.datetime(2026, 9, 1, 12, 0)
+    hour, day = dt.timedelta(hours=1), dt.timedelta(days=1)
+    files = [[_event(1, start), _event(2, start + 6 * hour)],
+             [_event(3, start + hour / 2, 5.5 * hour), _event(2, start + 6 * hour)],  # late, and repeated
+             [_event(4, start + 9 * day), _event(5, start + hour, 5 * day)],          # too late to count
+             [_event(6, start + 9 * day + dt.timedelta(minutes=2), status="settled")]]
+    emitted = 0
+    for k, rows in enumerate(files):
+        _table(spark, root, f"part-{k}.parquet", rows)
+        got = jobs.stream_error_rate_monitor_job(spark, root).collect()
+        events = spark.read.parquet(os.path.join(root, "payment_events.parquet"))
+        want = jobs.error_windows(events.dropDuplicates(["event_id"])).collect()
+        assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+        work = jobs._work(spark, root, "error_rate_monitor")
+        final = spark.read.parquet(os.path.join(work, "sink")).count()
+        assert final >= emitted
+        emitted = final
+    assert emitted == 3
+
+
+def test_a_file_rewritten_in_place_is_read_again(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(os.path.join(root, "payment_events.parquet"))
+    start = dt.datetime(2026, 9, 1)
+    for n in (2, 5):
+        _table(spark, root, "part-0.parquet", [_event(k, start) for k in range(n)])
+        assert jobs.stream_redact_payments_job(spark, root).count() == n
+        assert jobs.stream_redact_payments_job(spark, root).count() == n
