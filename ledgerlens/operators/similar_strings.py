@@ -12,14 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _part(length: Column, k: int, edits: int) -> tuple[Column, Column]:
-    """Where part ``k`` of a string of this length starts, and its length."""
-    start, end = (F.floor(length * i / (edits + 1)).cast("int") for i in (k, k + 1))
-    return start, end - start
-
-
-def _key(length: Column, k: int, text: Column) -> Column:
-    return F.struct(length.cast("int").alias("length"), F.lit(k).alias("part"), text.alias("text"))
+def _key(length: Column, part: Column, text: Column, moved: Column, edits: int) -> Column:
+    """What ``text`` holds where strings of ``length`` have this part, shifted by
+    ``moved``; null beyond its ends."""
+    start, end = (F.floor(length * i / (edits + 1)).cast("int") for i in (part, part + 1))
+    at = start + moved
+    fits = (length >= 0) & (at >= 0) & (end + moved <= F.length(text))
+    return F.when(fits, F.struct(length.alias("length"), part.alias("part"), F.substring(text, at + 1, end - start).alias("text")))
 
 
 def similar_strings(left: DataFrame, left_col: str, right: DataFrame, right_col: str, edits: int) -> DataFrame:
@@ -27,25 +26,17 @@ def similar_strings(left: DataFrame, left_col: str, right: DataFrame, right_col:
     most ``edits`` insertions, deletions and replacements of a character apart,
     with the least number of them.  Nulls match nothing."""
     rows = right.select(right_col).filter(F.col(right_col).isNotNull()).distinct()
-    length = F.length(right_col)
-    filed = []
-    for k in range(edits + 1):
-        start, size = _part(length, k, edits)
-        filed.append(_key(length, k, F.substring(F.col(right_col), start + 1, size)))
-    filed = rows.select(right_col, F.explode(F.array(*filed)).alias("_key"))
-
-    rows = left.select(left_col).filter(F.col(left_col).isNotNull()).distinct()
-    sought = []
-    for longer in range(-edits, edits + 1):
-        other = F.length(left_col) - longer
-        for k in range(edits + 1):
-            start, size = _part(other, k, edits)
-            # Edits before the part move it, those behind make up the rest of the difference.
-            for moved in range(-((edits - longer) // 2), (edits + longer) // 2 + 1):
-                at = start + moved
-                fits = (other >= 0) & (at >= 0) & (at + size <= F.length(left_col))
-                sought.append(F.when(fits, _key(other, k, F.substring(F.col(left_col), at + 1, size))))
-    sought = rows.select(left_col, F.explode(F.array_distinct(F.array(*sought))).alias("_key")).filter("_key IS NOT NULL")
+    parts = F.sequence(F.lit(0), F.lit(edits))
+    filed = rows.select(right_col, F.explode(F.transform(
+        parts, lambda part: _key(F.length(right_col), part, F.col(right_col), F.lit(0), edits))).alias("_key"))
+
+    # How much longer a string may be than one it resembles, the part, and how far that has moved:
+    # edits before the part move it, those behind make up the rest of the difference.
+    places = F.array(*[F.struct(F.lit(longer).alias("longer"), F.lit(part).alias("part"), F.lit(moved).alias("moved"))
+                       for longer in range(-edits, edits + 1) for part in range(edits + 1)
+                       for moved in range(-((edits - longer) // 2), (edits + longer) // 2 + 1)])
+    sought = left.select(left_col).filter(F.col(left_col).isNotNull()).distinct().select(left_col, F.explode(F.array_distinct(F.transform(
+        places, lambda p: _key(F.length(left_col) - p["longer"], p["part"], F.col(left_col), p["moved"], edits)))).alias("_key"))
 
     apart = F.levenshtein(F.col(left_col), F.col(right_col), edits)
     return (sought.join(filed, "_key").select(left_col, right_col).distinct()
