@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.glob import match_names
 from ledgerlens.functions.time import utc_date
 from ledgerlens.session import fresh_path, source_tag
-from ledgerlens.sources.tables import EVENT_TABLES, read_table
+from ledgerlens.sources.tables import TABLE_NAMES, read_table
 
 
 def scan_index_pattern(tables: Mapping[str, DataFrame], pattern: str, tag: str = "_index") -> DataFrame:
@@ -31,11 +31,11 @@ def scan_index_pattern(tables: Mapping[str, DataFrame], pattern: str, tag: str =
 
 def scan_index_pattern_job(spark: SparkSession, root: str) -> DataFrame:
     """Audit events and log lines read as one table through the pattern
-    ``*log*`` over the event tables, with a shared id column."""
-    tables = {name: read_table(spark, root, name) for name in EVENT_TABLES}
+    ``*_log*`` over all tables, with a shared id column."""
+    tables = {name: read_table(spark, root, name) for name in TABLE_NAMES}
     ids = {"audit_log": "audit_id", "app_logs": "log_id"}
     tables = {n: (df.withColumnRenamed(ids[n], "id") if n in ids else df) for n, df in tables.items()}
-    both = scan_index_pattern(tables, "*log*")
+    both = scan_index_pattern(tables, "*_log*")
     return both.select("_index", "id", "ts", "request_id", "user_id", "action", "service", "level")
 
 

@@ -18,10 +18,6 @@ TABLE_NAMES = (
     "onboarding_events",
 )
 
-# Time-series tables stamped by a ``ts`` column: the data sets an index
-# pattern addresses (catalog and reference tables are not among them).
-EVENT_TABLES = ("payment_events", "audit_log", "app_logs", "onboarding_events")
-
 # Declared schema of raw payment status events.
 PAYMENT_EVENTS_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
