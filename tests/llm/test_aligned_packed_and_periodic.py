@@ -13,7 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import aligned_tokens, periodic_runs, shortest_packs
+from ledgerlens.llm import aligned_tokens, languages, periodic_runs, shortest_packs
 from ledgerlens.llm.vocabulary import encoder, rank_file
 from ledgerlens.llm.word_ids import word_encoder
 
@@ -151,3 +151,20 @@ def test_periodic_runs_equal_brute_force(spark):
         row = report[k]
         assert (row["start"], row["length"], row["period"]) == (best or (None,) * 3) and row["n_runs"] == len(want)
         assert row["exponent_milli"] == (best and 1000 * best[1] // best[2])
+
+
+def test_languages_without_arrow_conversion_and_in_long_texts(spark):
+    # Made-up languages.
+    rng, parts = random.Random(2), {"xa": ["thi", "wer", "ing", "oth"], "xb": ["cão", "que", "ñar", "ido"]}
+    rows = [(i, " ".join(rng.choice(parts[lang]) + rng.choice(parts[lang]) for _ in range(12)), lang)
+            for i in range(120) for lang in [rng.choice(["xa", "xb"])]]
+    rows.append((1000, " ".join(["queido ñarque"] * 60_000), None))
+    setting = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        got = languages.identify(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.col("doc_id") % 3 != 1).collect()
+    finally:
+        spark.conf.set(setting, before)
+    found = {r["doc_id"]: r["lang_pred"] for r in got}
+    assert found[1000] == "xb" and np.mean([found[i] == lang for i, _, lang in rows[:-1]]) > 0.95
