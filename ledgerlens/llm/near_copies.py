@@ -4,10 +4,12 @@ Two documents link when their sets of five-word shingles are at most
 ``1 - similarity`` apart.  Nearly all documents are at distance 1 from one
 another, where pivots tell nothing, so documents first meet in cells: each goes
 to the cells of its rarest shingles, as many as two sets that link cannot both
-miss.  Within the cells the search is one of pivots and regions:
+miss.  Two sets that link first meet at a shingle that few of their others
+precede, so a cell only compares documents for which that holds.  Within the
+cells the search is one of pivots and regions:
 
-* the smallest document of a cell is its pivot, and the distance of every other
-  document of the cell to it is computed;
+* the document of a cell with the fewest shingles of its own is the pivot, as it
+  is the closest to most others, and their distances to it are computed;
 * documents within the radius link to the pivot and, through it, to each other;
 * by the triangle inequality only those near the border of the pivot's region can
   also link to a document outside it: they go on with the outsiders to the next
@@ -26,7 +28,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
@@ -117,24 +119,26 @@ def sorted_counts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def signatures(docs: DataFrame, common: np.ndarray, similarity: int) -> DataFrame:
     """Per row: number of shingles, ``copy_of``, a document of the same task
     with the same set, and the rarest shingles.  Of equal sets in a task only
-    the first has these, so copies do not crowd the cells."""
+    the first has these, so copies do not crowd the cells.  ``own`` counts the
+    shingles that are not common."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first: dict[bytes, int] = {}
         for batch in batches:
-            sizes, copies, rarest = [], [], []
+            sizes, copies, own, rarest = [], [], [], []
             for doc, found in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), shared.value), strict=True):
                 n = len(found)
                 known = first.setdefault(blake2b(found.tobytes(), digest_size=16).digest(), doc) if n and doc is not None else None
                 sizes.append(n)
                 copies.append(known if known != doc else None)
+                own.append(int(np.searchsorted(found, np.uint64(1 << 56))))
                 rarest.append(found[:n - -(-similarity * n // 100) + 1].view(np.int64) if known is not None and known == doc else [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(copies, pa.int64()), pa.array(rarest, pa.list_(pa.int64()))],
-                ["doc", "n", "copy_of", "cells"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(copies, pa.int64()), pa.array(own, pa.int32()),
+                 pa.array(rarest, pa.list_(pa.int64()))], ["doc", "n", "copy_of", "own", "cells"])
 
-    return docs.mapInArrow(signed, "doc long, n long, copy_of long, cells array<long>")
+    return docs.mapInArrow(signed, "doc long, n long, copy_of long, own int, cells array<long>")
 
 
 def packed(found: np.ndarray) -> bytes:
@@ -213,48 +217,62 @@ def distances(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return possible.filter("NOT linked").unionByName(exact)
 
 
+def can_link(n: str, place: str, other: str, similarity: int) -> Column:
+    """Whether a set of ``n`` shingles may link to one of ``other`` if the first
+    that they share is number ``place`` of its own, counted from 0."""
+    return (100 + similarity) * (F.col(n) - F.col(place)) >= similarity * (F.col(n) + F.col(other))
+
+
 def by_size(members: DataFrame, similarity: int) -> DataFrame:
-    """``members`` (cell, doc, n) with each cell split by the size of its sets.
+    """``members`` (cell, doc, n, own, place) with each cell split by the size of its sets.
 
     Sizes of linked sets differ by no more than one class; as each document
     goes to its own class and the next, the two still meet."""
     size = F.floor(F.log("n") / (math.log(100 / similarity) * (1 + 1e-9) or math.inf))
     return (members.withColumn("size", F.explode(F.array(size, size + 1)))
-                   .select(F.xxhash64("cell", "size").alias("cell"), "doc", "n"))
+                   .select(F.xxhash64("cell", "size").alias("cell"), "doc", "n", "own", "place"))
+
 
+def open_cells(members: DataFrame, similarity: int) -> DataFrame:
+    """``members`` (cell, doc, n, own, place, known) of the cells that may still
+    hold a link between two groups.
 
-def open_cells(members: DataFrame) -> DataFrame:
-    """``members`` (cell, doc, n, known) of the cells that may still hold a link
-    between two groups, without cells that hold the same documents as another."""
+    Documents whose place rules out even the smallest set of the cell leave it.
+    Of cells with the same documents the one of the rarest shingle stays: there
+    the places are lowest, so it rules out the fewest pairs."""
+    least = members.groupBy("cell").agg(F.min("n").alias("least"))
+    members = members.join(least, "cell").filter(can_link("n", "place", "least", similarity)).drop("least")
     cells = (members.groupBy("cell")
                     .agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("doc")).alias("x"), F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("y"),
-                         F.min("known").alias("first"), F.max("known").alias("last"))
-                    .filter("first != last").groupBy("size", "x", "y").agg(F.min("cell").alias("cell")).select("cell"))
+                         F.min("known").alias("first"), F.max("known").alias("last"), F.sum("place").alias("places"))
+                    .filter("first != last").groupBy("size", "x", "y").agg(F.min(F.struct("places", "cell")).alias("c")).select("c.cell"))
     return stored(members.join(cells, "cell", "left_semi"), "members")
 
 
 def similar_links(docs: DataFrame, signed: DataFrame, similarity: int) -> DataFrame:
     """Links (a, b) that connect whatever documents of different sets link."""
-    rows = signed.select("doc", "n", F.explode("cells").alias("cell"))
+    rows = signed.select("doc", "n", "own", F.posexplode("cells").alias("place", "cell"))
     crowded = stored(rows.groupBy("cell").agg(F.count(F.lit(1)).alias("members")).filter("members > 1").select("cell"), "cells")
     members = mark_possible(rows, crowded, ["cell"], "_maybe").filter("_maybe").drop("_maybe").join(crowded, "cell", "left_semi")
-    members = open_cells(stored(by_size(members, similarity).distinct().withColumn("known", F.col("doc")), "members"))
+    members = open_cells(stored(by_size(members, similarity).distinct().withColumn("known", F.col("doc")), "members"), similarity)
     sets = stored(shingle_table(docs, members.select("doc").distinct()), "shingles")
     radius, turn, measured = 1 - similarity / 100, 0, None
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     while not members.isEmpty():
         slot = F.pmod(F.xxhash64("known", F.lit(turn)), F.lit(PIVOTS[min(turn, len(PIVOTS) - 1)])).alias("slot")
-        pivots = members.groupBy("cell", slot).agg(F.min(F.struct("doc", "n", "known")).alias("p")).select(
-            "cell", F.col("p.doc").alias("pivot"), F.col("p.n").alias("pivot_n"), F.col("p.known").alias("pivot_known"))
+        pivots = members.groupBy("cell", slot).agg(F.min(F.struct("own", "doc", "n", "place", "known")).alias("p")).select(
+            "cell", F.col("p.doc").alias("pivot"), F.col("p.n").alias("pivot_n"), F.col("p.place").alias("pivot_place"),
+            F.col("p.known").alias("pivot_known"))
         # Documents of one group are connected already.
         beside = stored(members.join(pivots, "cell").filter("known != pivot_known").select(
-            "cell", "doc", "pivot", (1 - F.least("n", "pivot_n") / F.greatest("n", "pivot_n")).alias("least")), "beside")
-        pairs = beside.filter(F.col("least") <= radius + 1e-9).select("doc", "pivot").distinct()
+            "cell", "doc", "pivot", (1 - F.least("n", "pivot_n") / F.greatest("n", "pivot_n")).alias("least"),
+            (can_link("n", "place", "pivot_n", similarity) & can_link("pivot_n", "pivot_place", "n", similarity)).alias("possible")), "beside")
+        pairs = beside.filter("possible").select("doc", "pivot").distinct()
         if measured is not None:
             pairs = pairs.join(measured, ["doc", "pivot"], "left_anti")
         found = distances(pairs, sets, similarity)
         measured = found if measured is None else measured.unionByName(found)
-        # Sizes alone put documents without a computed distance outside the region.
+        # Documents without a computed distance may be as near as their sizes allow.
         placed = stored(beside.join(measured, ["doc", "pivot"], "left").select(
             "cell", "doc", "pivot", F.coalesce("linked", F.lit(False)).alias("linked"),
             F.coalesce("distance", "least").alias("distance")), "placed")
@@ -265,7 +283,7 @@ def similar_links(docs: DataFrame, signed: DataFrame, similarity: int) -> DataFr
         groups = connected_components(links.unionByName(found.filter("linked").select(F.col("doc").alias("a"), F.col("pivot").alias("b"))))
         links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         members = open_cells(members.join(done, ["cell", "doc"], "left_anti").join(groups, F.col("doc") == F.col("node"), "left")
-                                    .select("cell", "doc", "n", F.coalesce("component", "doc").alias("known")))
+                                    .select("cell", "doc", "n", "own", "place", F.coalesce("component", "doc").alias("known")), similarity)
         turn += 1
     return links
 

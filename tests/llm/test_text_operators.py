@@ -134,19 +134,42 @@ def test_exact_copies_equal_plain_grouping(docs, texts):
         assert r["text_sha256"] == hashlib.sha256(body[r["doc_id"]].encode()).hexdigest()
 
 
-def test_near_copies_equal_all_pairs(docs, texts):
+def linked_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+    """Number of shingles and group of every text, from all pairs."""
     sets = {}
     for i, text in texts.items():
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[i] = {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     component = {i: i for i in sets}
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                if a != b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    component[a] = component[b] = min(component[a], component[b])
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    return {i: (len(sets[i]), component[i]) for i in sets}
+
+
+def test_near_copies_equal_all_pairs(docs, texts):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copies.near_copies(docs).collect()}
-    assert got == {i: (len(sets[i]), component[i]) for i in sets}
+    assert got == linked_groups(texts)
+
+
+def test_copies_around_the_threshold_equal_all_pairs(spark):
+    """Many versions of few texts, each changed, cut or extended so far that
+    some pairs link, some only through others and some not at all."""
+    rng, texts = random.Random(11), {}
+    for size in (60, 90, 300):
+        words = sentence(rng, size)
+        for _ in range(50):
+            copy = list(words)
+            for _ in range(rng.randint(0, size // 40)):
+                copy[rng.randrange(size)] = f"new{rng.random()}"
+            extra = rng.randint(-size // 8, size // 8)
+            copy = copy[:extra] if extra < 0 else copy + sentence(rng, extra)
+            texts[len(texts)] = " ".join(copy)
+    want = linked_groups(texts)
+    assert 3 < len({group for _, group in want.values()}) < 100
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copies.near_copies(rows).collect()} == want
 
 
 def test_lattice_sums_over_all_segmentations():
