@@ -129,11 +129,13 @@ def signatures(docs: DataFrame, common: np.ndarray, similarity: int) -> DataFram
             sizes, copies, own, rarest = [], [], [], []
             for doc, found in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), shared.value), strict=True):
                 n = len(found)
-                known = first.setdefault(blake2b(found.tobytes(), digest_size=16).digest(), doc) if n and doc is not None else None
+                digest = blake2b(found.tobytes(), digest_size=16).digest()
+                new = n > 0 and doc is not None and digest not in first
+                known = first.setdefault(digest, doc) if n and doc is not None else None
                 sizes.append(n)
                 copies.append(known if known != doc else None)
                 own.append(int(np.searchsorted(found, np.uint64(1 << 56))))
-                rarest.append(found[:n - -(-similarity * n // 100) + 1].view(np.int64) if known is not None and known == doc else [])
+                rarest.append(found[:n - -(-similarity * n // 100) + 1].view(np.int64) if new else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(copies, pa.int64()), pa.array(own, pa.int32()),
                  pa.array(rarest, pa.list_(pa.int64()))], ["doc", "n", "copy_of", "own", "cells"])
@@ -153,7 +155,7 @@ def unpacked(data: pa.Scalar) -> np.ndarray:
 
 
 def shingle_table(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingle sets of the documents in ``wanted`` (doc), each with its
+    """The shingle sets of the documents in ``wanted`` (doc) and few others, each with its
     profile: how many shingles fall in each of ``CLASSES`` classes."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,8 +167,9 @@ def shingle_table(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                     [some.column(0), pa.array([len(s) for s in found], pa.int64()), pa.array([c.tobytes() for c in counts], pa.binary()),
                      pa.array(list(map(packed, found)), pa.binary())], ["doc", "size", "profile", "shingles"])
 
-    found = mark_possible(docs, wanted, ["doc"], "_maybe").filter("_maybe").select("doc", "text")
-    return found.mapInArrow(listed, "doc long, size long, profile binary, shingles binary").join(wanted, "doc", "left_semi").dropDuplicates(["doc"])
+    found = mark_possible(docs, wanted, ["doc"], "_maybe").filter("_maybe AND doc IS NOT NULL").select("doc", "text")
+    sets = found.mapInArrow(listed, "doc long, size long, profile binary, shingles binary")
+    return sets if has_own_keys(found, "doc") else sets.dropDuplicates(["doc"])
 
 
 def only_in(sets: DataFrame, pairs: DataFrame, key: str) -> DataFrame:
@@ -233,13 +236,24 @@ def by_size(members: DataFrame, similarity: int) -> DataFrame:
                    .select(F.xxhash64("cell", "size").alias("cell"), "doc", "n", "own", "place"))
 
 
+def distinct_cells(rows: DataFrame) -> DataFrame:
+    """The cells of ``rows`` (cell, doc, place) with several documents.
+
+    Of cells with the same documents the one of the rarest shingle stays: there
+    the places are lowest, so it rules out the fewest pairs.  Most shingles of
+    a group of copies go here, before any document is sent to a cell."""
+    return (rows.groupBy("cell")
+                .agg(F.count(F.lit(1)).alias("members"), F.sum(F.hash("doc")).alias("x"), F.sum(F.hash("doc", F.lit(1))).alias("y"),
+                     F.sum("place").alias("places"))
+                .filter("members > 1").groupBy("members", "x", "y").agg(F.min(F.struct("places", "cell")).alias("c")).select("c.cell"))
+
+
 def open_cells(members: DataFrame, similarity: int) -> DataFrame:
     """``members`` (cell, doc, n, own, place, known) of the cells that may still
     hold a link between two groups.
 
-    Documents whose place rules out even the smallest set of the cell leave it.
-    Of cells with the same documents the one of the rarest shingle stays: there
-    the places are lowest, so it rules out the fewest pairs."""
+    Documents whose place rules out even the smallest set of the cell leave it;
+    of cells that then hold the same documents one stays."""
     least = members.groupBy("cell").agg(F.min("n").alias("least"))
     members = members.join(least, "cell").filter(can_link("n", "place", "least", similarity)).drop("least")
     cells = (members.groupBy("cell")
@@ -252,7 +266,7 @@ def open_cells(members: DataFrame, similarity: int) -> DataFrame:
 def similar_links(docs: DataFrame, signed: DataFrame, similarity: int) -> DataFrame:
     """Links (a, b) that connect whatever documents of different sets link."""
     rows = signed.select("doc", "n", "own", F.posexplode("cells").alias("place", "cell"))
-    crowded = stored(rows.groupBy("cell").agg(F.count(F.lit(1)).alias("members")).filter("members > 1").select("cell"), "cells")
+    crowded = stored(distinct_cells(rows), "cells")
     members = mark_possible(rows, crowded, ["cell"], "_maybe").filter("_maybe").drop("_maybe").join(crowded, "cell", "left_semi")
     members = open_cells(stored(by_size(members, similarity).distinct().withColumn("known", F.col("doc")), "members"), similarity)
     sets = stored(shingle_table(docs, members.select("doc").distinct()), "shingles")
