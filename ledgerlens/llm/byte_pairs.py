@@ -11,6 +11,7 @@ left-to-right pass.  Decoding concatenates up the same tree.
 from __future__ import annotations
 
 import functools
+import heapq
 from array import array
 from collections.abc import Iterator
 
@@ -23,6 +24,10 @@ from ledgerlens.llm.tables import documents
 from ledgerlens.llm.vocabulary import CACHE_SIZE, PartCache, load_ranks, rank_file, split_pieces
 
 
+# Bytes from which a window is merged with a heap.
+LONG_WINDOW = 64
+
+
 class TreeCodec:
     """Encodes and decodes by a table of token ranks."""
 
@@ -33,7 +38,9 @@ class TreeCodec:
         self._pieces = PartCache(lambda piece: [ranks[token] for token in self.encode_piece(piece.encode())])
 
     def _merge(self, window: bytes) -> list[bytes]:
-        """A short window encoded by merging its lowest-ranked pair in turn."""
+        """A window encoded by merging its lowest-ranked pair in turn."""
+        if len(window) > LONG_WINDOW:
+            return self._merge_long(window)
         parts, rank = [window[i:i + 1] for i in range(len(window))], self.ranks.get
         while len(parts) > 1:
             found = [(r, i) for i in range(len(parts) - 1) if (r := rank(parts[i] + parts[i + 1])) is not None]
@@ -43,6 +50,27 @@ class TreeCodec:
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
+    def _merge_long(self, window: bytes) -> list[bytes]:
+        """The same with a heap of pairs, for windows in which a search of all
+        pairs before each merge would take too long."""
+        size, rank = len(window), self.ranks.get
+        end, before = list(range(1, size + 1)), list(range(-1, size - 1))  # of the part that starts here; 0: merged away
+        heap = [(r, i, i + 2) for i in range(size - 1) if (r := rank(window[i:i + 2])) is not None]
+        heapq.heapify(heap)
+        while heap:
+            _, i, stop = heapq.heappop(heap)
+            middle = end[i]
+            if not middle or middle >= size or end[middle] != stop:
+                continue
+            end[i], end[middle] = stop, 0
+            if stop < size:
+                before[stop] = i
+                if (r := rank(window[i:end[stop]])) is not None:
+                    heapq.heappush(heap, (r, i, end[stop]))
+            if i and (r := rank(window[before[i]:stop])) is not None:
+                heapq.heappush(heap, (r, before[i], stop))
+        return [window[i:stop] for i, stop in enumerate(end) if stop]
+
     def _stable(self, left: bytes, right: bytes) -> bool:
         """Whether two neighbouring tokens encode to themselves."""
         known = self._fixed.get((left, right))
@@ -56,20 +84,27 @@ class TreeCodec:
         """The encoding of two texts together, from the encodings of each."""
         if not left or not right or self._stable(left[-1], right[0]):
             return left + right
-        i, j = len(left) - 1, 1
+        i, j, step = len(left) - 1, 1, 1
         while True:
             window = self._merge(b"".join(left[i:] + right[:j]))
             left_open = i > 0 and not self._stable(left[i - 1], window[0])
             right_open = j < len(right) and not self._stable(window[-1], right[j])
             if not left_open and not right_open:
                 return left[:i] + window + right[j:]
-            i, j = i - left_open, j + right_open
+            i, j, step = max(0, i - step * left_open), j + step * right_open, 2 * step
 
-    def encode_piece(self, piece: bytes) -> list[bytes]:
+    def encode_piece(self, piece: bytes, known: dict[bytes, list[bytes]] | None = None) -> list[bytes]:
+        """The tokens of a piece.  Long halves that repeat within it, as in a
+        line of dashes, are encoded once."""
         if piece in self.ranks or len(piece) < 2:
             return [piece] if piece else []
         half = len(piece) // 2
-        return self.join(self.encode_piece(piece[:half]), self.encode_piece(piece[half:]))
+        if len(piece) <= LONG_WINDOW:
+            return self.join(self.encode_piece(piece[:half]), self.encode_piece(piece[half:]))
+        known = {} if known is None else known
+        if piece not in known:
+            known[piece] = self.join(self.encode_piece(piece[:half], known), self.encode_piece(piece[half:], known))
+        return known[piece]
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text: its pieces are encoded apart."""

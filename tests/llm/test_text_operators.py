@@ -314,5 +314,13 @@ def test_empty_tables_and_null_ids(spark, docs, run):
     assert run(odd).count() == 3
 
 
+@pytest.mark.parametrize("piece", ["-" * 1_000_000, "=-" * 500_000, "." * 99_991, "=" * 777 + "-" * 3001 + "=*" * 500, "数据处理与分析" * 9000])
+def test_long_pieces_equal_the_library(piece):
+    codec = byte_pairs.TreeCodec(load_ranks(rank_file()))
+    ids = codec.encode(piece)
+    assert ids == Tokenizer.from_file(rank_file().replace(".tiktoken", ".json")).encode(piece, add_special_tokens=False).ids
+    assert codec.decode(ids) == piece.encode()
+
+
 def test_ranks_cover_all_bytes():
     assert all(bytes([b]) in load_ranks(rank_file()) for b in range(256))
