@@ -91,7 +91,9 @@ class TreeCodec:
             right_open = j < len(right) and not self._stable(window[-1], right[j])
             if not left_open and not right_open:
                 return left[:i] + window + right[j:]
-            i, j, step = max(0, i - step * left_open), j + step * right_open, 2 * step
+            i, j = max(0, i - step * left_open), j + step * right_open
+            if len(window) > LONG_WINDOW // 4:  # tokens; short windows stay as small as they can
+                step *= 2
 
     def encode_piece(self, piece: bytes, known: dict[bytes, list[bytes]] | None = None) -> list[bytes]:
         """The tokens of a piece.  Long halves that repeat within it, as in a
