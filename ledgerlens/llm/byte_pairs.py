@@ -26,6 +26,8 @@ from ledgerlens.llm.vocabulary import CACHE_SIZE, PartCache, load_ranks, rank_fi
 
 # Bytes from which a window is merged with a heap.
 LONG_WINDOW = 64
+# Bytes up to which the encoding of a half is remembered.
+SHORT_HALF = 6
 
 
 class TreeCodec:
@@ -34,20 +36,25 @@ class TreeCodec:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self._fixed: dict[tuple[bytes, bytes], bool] = {}
+        self._pairs: dict[tuple[bytes, bytes], list[bytes]] = {}
+        self._halves: dict[bytes, list[bytes]] = {}
         self._pieces = PartCache(lambda piece: [ranks[token] for token in self.encode_piece(piece.encode())])
 
     def _merge(self, window: bytes) -> list[bytes]:
         """A window encoded by merging its lowest-ranked pair in turn."""
         if len(window) > LONG_WINDOW:
             return self._merge_long(window)
-        parts, rank = [window[i:i + 1] for i in range(len(window))], self.ranks.get
-        while len(parts) > 1:
-            found = [(r, i) for i in range(len(parts) - 1) if (r := rank(parts[i] + parts[i + 1])) is not None]
-            if not found:
-                break
-            i = min(found)[1]
+        rank, last = self.ranks.get, len(self.ranks) * 2
+        parts = [window[i:i + 1] for i in range(len(window))]
+        ranks = [rank(window[i:i + 2], last) for i in range(len(window) - 1)]
+        while ranks and (lowest := min(ranks)) != last:
+            i = ranks.index(lowest)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i < len(ranks):
+                ranks[i] = rank(parts[i] + parts[i + 1], last)
+            if i:
+                ranks[i - 1] = rank(parts[i - 1] + parts[i], last)
         return parts
 
     def _merge_long(self, window: bytes) -> list[bytes]:
@@ -71,22 +78,28 @@ class TreeCodec:
                 heapq.heappush(heap, (r, before[i], stop))
         return [window[i:stop] for i, stop in enumerate(end) if stop]
 
+    def _pair(self, left: bytes, right: bytes) -> list[bytes]:
+        """The encoding of two neighbouring tokens together."""
+        found = self._pairs.get((left, right))
+        if found is None:
+            if len(self._pairs) >= CACHE_SIZE:
+                self._pairs.clear()
+            found = self._pairs[left, right] = self._merge(left + right)
+        return found
+
     def _stable(self, left: bytes, right: bytes) -> bool:
         """Whether two neighbouring tokens encode to themselves."""
-        known = self._fixed.get((left, right))
-        if known is None:
-            if len(self._fixed) >= CACHE_SIZE:
-                self._fixed.clear()
-            known = self._fixed[left, right] = self._merge(left + right) == [left, right]
-        return known
+        return self._pair(left, right) == [left, right]
 
     def join(self, left: list[bytes], right: list[bytes]) -> list[bytes]:
         """The encoding of two texts together, from the encodings of each."""
-        if not left or not right or self._stable(left[-1], right[0]):
+        if not left or not right:
+            return left + right
+        window = self._pair(left[-1], right[0])
+        if window == [left[-1], right[0]]:
             return left + right
         i, j, step = len(left) - 1, 1, 1
         while True:
-            window = self._merge(b"".join(left[i:] + right[:j]))
             left_open = i > 0 and not self._stable(left[i - 1], window[0])
             right_open = j < len(right) and not self._stable(window[-1], right[j])
             if not left_open and not right_open:
@@ -94,16 +107,23 @@ class TreeCodec:
             i, j = max(0, i - step * left_open), j + step * right_open
             if len(window) > LONG_WINDOW // 4:  # tokens; short windows stay as small as they can
                 step *= 2
+            window = self._merge(b"".join(left[i:] + right[:j]))
 
     def encode_piece(self, piece: bytes, known: dict[bytes, list[bytes]] | None = None) -> list[bytes]:
-        """The tokens of a piece.  Long halves that repeat within it, as in a
-        line of dashes, are encoded once."""
+        """The tokens of a piece.  Short halves, which many words share, are
+        remembered, and so are long ones that repeat within a piece, as in a
+        line of dashes."""
         if piece in self.ranks or len(piece) < 2:
             return [piece] if piece else []
         half = len(piece) // 2
-        if len(piece) <= LONG_WINDOW:
+        if SHORT_HALF < len(piece) <= LONG_WINDOW:
             return self.join(self.encode_piece(piece[:half]), self.encode_piece(piece[half:]))
-        known = {} if known is None else known
+        if len(piece) <= SHORT_HALF:
+            known = self._halves
+            if len(known) >= CACHE_SIZE:
+                known.clear()
+        elif known is None:
+            known = {}
         if piece not in known:
             known[piece] = self.join(self.encode_piece(piece[:half], known), self.encode_piece(piece[half:], known))
         return known[piece]
@@ -113,7 +133,7 @@ class TreeCodec:
         return [i for piece in split_pieces()(text) for i in self._pieces[piece]]
 
     def decode(self, ids: list[int]) -> bytes:
-        if len(ids) < 3:
+        if len(ids) <= 8:
             return b"".join(map(self.tokens.__getitem__, ids))
         half = len(ids) // 2
         return self.decode(ids[:half]) + self.decode(ids[half:])
