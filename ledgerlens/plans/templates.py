@@ -98,7 +98,7 @@ def message_templates(logs: DataFrame) -> DataFrame:
     Messages are grouped by their cores first, so what is compared afterwards
     grows with the number of different templates, not of messages."""
     lines = logs.select("log_id", "service", message_tokens(F.col("message")).alias("tokens"))
-    lines = with_cores(lines, token_levels(lines)).withColumn("core", F.col("cores")[0])
+    lines = saved(with_cores(lines, token_levels(lines)).withColumn("core", F.col("cores")[0]), "lines")
     groups = connected_groups(lines.select(F.col("core").alias("a"), F.explode("cores").alias("b")).distinct())
     tokens = saved(lines.select("core", F.size("tokens").alias("n"), F.posexplode("tokens").alias("place", "token")).distinct()
                         .join(groups, F.col("core") == F.col("node")).select("group", "n", "place", "token").distinct(), "tokens")
