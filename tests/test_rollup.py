@@ -48,3 +48,15 @@ def test_a_batch_rewrites_the_hours_it_touches_and_can_be_run_again(spark):
     rollup.apply_batch(so_far[1], ["2026090108", "2026090109"], table)
     assert sorted(map(tuple, rollup.read_rollup(spark, table).collect()), key=str) == sorted(
         map(tuple, rollup.with_times(rollup.summarise(so_far[1])).collect()), key=str)
+
+
+def test_a_day_adds_one_row_per_hour_and_counts_a_payment_once(spark):
+    def event(number, payment, day):
+        return number, payment, dt.datetime(2026, 9, 1, 8, 30), dt.datetime(2026, 9, day, 23), "CARD", "EUR", "settled", Decimal(1)
+
+    rows = [event(n, n % 50, 1) for n in range(200)] + [event(200 + n, 40 + n, 2) for n in range(20)]
+    events = rollup.landed(spark.createDataFrame(rows + rows[:9], SCHEMA))
+    parts = rollup.daily_parts(events)
+    assert sorted((r["arrived"].day, r["events"], r["payments"], int(r["completed_amount"])) for r in parts.collect()) == [
+        (1, 200, 50, 200), (2, 20, 10, 20)]
+    assert [(r["events"], r["payments"]) for r in rollup.added_up(parts).collect()] == [(220, 60)]
