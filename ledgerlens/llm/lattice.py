@@ -34,6 +34,9 @@ SMOOTHING = 0.1
 ROUNDS = 1
 # Stands for the end of a text among the words, none of which is empty.
 END = b""
+# Words of up to so many bytes are scored together, longer ones one by one.  Their
+# probabilities are products of no more factors, which a float can hold.
+SHORT = 24
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -89,6 +92,59 @@ def expected_pieces(text: bytes, scores: dict[bytes, float], longest: int) -> It
             yield text[begin:end], share
 
 
+class PieceTree:
+    """The pieces as a tree of bytes that many words descend at once.
+
+    Nodes are the beginnings of pieces, shorter ones first, so that ``edges``, the
+    parent's number and the byte that follows, are in order."""
+
+    def __init__(self, scores: dict[bytes, float]) -> None:
+        nodes = sorted({piece[:n] for piece in scores for n in range(1, len(piece) + 1)}, key=lambda node: (len(node), node))
+        number = {node: k for k, node in enumerate(nodes, 1)}
+        self.edges = np.array([number.get(node[:-1], 0) << 8 | node[-1] for node in nodes], np.int64)
+        self.chance = np.exp([scores.get(node, -np.inf) for node in nodes])
+        self.nodes = nodes
+
+    def forward(self, text: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, np.ndarray, np.ndarray]]]:
+        """As :func:`forward` for texts of one length, a row of bytes each: the
+        probabilities by end and text, and the steps (begin, end, texts, nodes)."""
+        size, length = text.shape
+        total, steps = np.zeros((length + 1, size)), []
+        total[0] = 1
+        for begin in range(length):
+            rows, node = np.arange(size), np.full(size, -1)
+            for end in range(begin + 1, length + 1):
+                edge = (node + 1) << 8 | text[rows, end - 1]
+                node = np.minimum(np.searchsorted(self.edges, edge), len(self.edges) - 1)
+                found = self.edges[node] == edge
+                rows, node = rows[found], node[found]
+                if not len(rows):
+                    break
+                total[end, rows] += total[begin, rows] * self.chance[node]
+                steps.append((begin, end, rows, node))
+        return total, steps
+
+    def expected_pieces(self, text: np.ndarray) -> np.ndarray:
+        """As :func:`expected_pieces`, summed over the texts, by node."""
+        total, steps = self.forward(text)
+        rest, shares = np.zeros_like(total), []
+        rest[-1] = 1 / total[-1]
+        for begin, end, rows, node in reversed(steps):
+            onward = self.chance[node] * rest[end, rows]
+            rest[begin, rows] += onward
+            shares.append(total[begin, rows] * onward)
+        return np.bincount(np.concatenate([node for *_, node in reversed(steps)]), np.concatenate(shares), len(self.nodes))
+
+
+def by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The words of up to ``SHORT`` bytes, those of each length together: their
+    places in ``words`` and a row of bytes for each, a space before the word."""
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    for length in np.unique(lengths[(lengths > 0) & (lengths <= SHORT)]):
+        at = np.flatnonzero(lengths == length)
+        yield at, np.frombuffer(b"".join(b" " + words[k] for k in at), np.uint8).reshape(len(at), length + 1)
+
+
 def piece_scores(words: DataFrame, ranks: str) -> dict[bytes, float]:
     """Natural log probability of every piece of the vocabulary.
 
@@ -118,15 +174,21 @@ def piece_scores(words: DataFrame, ranks: str) -> dict[bytes, float]:
 
     scores = scores_from(by_rule)
     for _ in range(ROUNDS):
-        shared = context.broadcast(scores)
+        shared = context.broadcast((scores, PieceTree(scores)))
 
         def by_score(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            known, number = shared.value, load_ranks(ranks)
-            counts = np.zeros(len(number))
+            (known, tree), number = shared.value, load_ranks(ranks)
+            counts, by_node = np.zeros(len(number)), np.zeros(len(tree.nodes))
             for batch in batches:
-                for word in batch.column(0).to_pylist():
-                    for piece, share in expected_pieces(b" " + word, known, longest):
-                        counts[number[piece]] += share
+                names = batch.column(0).to_pylist()
+                for _, text in by_length(names):
+                    by_node += tree.expected_pieces(text)
+                for word in names:
+                    if len(word) > SHORT:
+                        for piece, share in expected_pieces(b" " + word, known, longest):
+                            counts[number[piece]] += share
+            for k in np.flatnonzero(by_node):
+                counts[number[tree.nodes[k]]] += by_node[k]
             yield counted(counts)
 
         scores = scores_from(by_score)
@@ -142,17 +204,20 @@ def score_words(words: DataFrame, ranks: str, n_tokens: int, n_single: int) -> D
     the words as a whole.  A text's end has no pieces and adds nothing to
     ``lattice``."""
     pieces = piece_scores(words, ranks)
-    scores = words.sparkSession.sparkContext.broadcast(pieces)
+    shared = words.sparkSession.sparkContext.broadcast((pieces, PieceTree(pieces)))
     longest = max(map(len, pieces))
     new = (n_single + 0.5) / (n_tokens + 1)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, tree = shared.value
         for batch in batches:
             names = batch.column(0).to_pylist()
             whole = batch.column(1).to_numpy() + np.array([SMOOTHING * (w == END) for w in names])
-            cut = [forward(b" " + w, scores.value, longest)[0][-1] if w != END else -np.inf for w in names]
+            cut = np.array([forward(b" " + w, scores, longest)[0][-1] if len(w) > SHORT else -np.inf for w in names])
+            for at, text in by_length(names):
+                cut[at] = np.log(tree.forward(text)[0][-1])
             with np.errstate(divide="ignore"):
-                both = np.logaddexp(np.log((1 - new) * whole / (n_tokens + SMOOTHING)), math.log(new) + np.array(cut))
+                both = np.logaddexp(np.log((1 - new) * whole / (n_tokens + SMOOTHING)), math.log(new) + cut)
             alone = np.array([0.0 if w == END else c for w, c in zip(names, cut, strict=True)])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(alone / math.log(10)), pa.array(both / math.log(10))],
                                              [*batch.schema.names, "lattice", "score"])

@@ -182,6 +182,24 @@ def test_lattice_sums_over_all_segmentations():
     assert np.isclose(sum(n * len(p) for p, n in lattice.expected_pieces(b" abba", scores, 3)), 5)
 
 
+def test_words_scored_together_equal_words_scored_alone():
+    rng = random.Random(5)
+    scores = {bytes([b]): -3.0 - b / 10 for b in b" abc\xc3\xa9"}
+    scores |= {"".join(rng.choices(" abcé", k=rng.randint(2, 6))).encode(): -rng.uniform(2, 9) for _ in range(60)}
+    words = ["".join(rng.choices("abcé", k=rng.randint(1, 12))).encode() for _ in range(300)] + [lattice.END, b"a" * 40]
+    tree, seen, counts = lattice.PieceTree(scores), set(), Counter()
+    for at, text in lattice.by_length(words):
+        seen.update(at.tolist())
+        assert np.allclose(np.log(tree.forward(text)[0][-1]), [lattice.forward(b" " + words[k], scores, 9)[0][-1] for k in at])
+        counts.update({tree.nodes[k]: n for k, n in enumerate(tree.expected_pieces(text)) if n})
+    want = Counter()
+    for k in seen:
+        for piece, share in lattice.expected_pieces(b" " + words[k], scores, 9):
+            want[piece] += share
+    assert seen == {k for k, w in enumerate(words) if 0 < len(w) <= lattice.SHORT}
+    assert counts.keys() == want.keys() and all(np.isclose(counts[p], want[p]) for p in want)
+
+
 def test_lattice_base_score_and_counts(docs, texts):
     tokens = {i: [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), ""] for i, t in texts.items()}
     seen = Counter(w for i, own in tokens.items() if i % 2 for w in own)
