@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.tables import documents
+from ledgerlens.llm.tables import documents, few_at_once
 from ledgerlens.llm.textarrays import hash_spans, join_hashes, per_text, text_blocks, word_spans
 
 # Failure conditions over the struct of measurements; a rule's place is its bit.
@@ -116,7 +116,7 @@ def with_measures(docs: DataFrame, text_col: str = "text", name: str = "_measure
     where = docs.columns.index(text_col)
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_at_once(batches):
             found = measure(batch.column(where))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.StructArray.from_arrays([pa.array(found[m].astype(np.int64)) for m in _MEASURES], list(_MEASURES))],

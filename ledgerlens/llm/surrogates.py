@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.tables import documents, mark_possible, stored
+from ledgerlens.llm.tables import documents, few_at_once, mark_possible, stored
 
 # Key of the ready-made job; whoever publishes its output passes a secret one.
 EXAMPLE_KEY = b"replace this key"
@@ -233,7 +233,7 @@ def replace_entities(text: str, key: bytes, attempts: dict[tuple[str, str], int]
 def mentions(docs: DataFrame) -> DataFrame:
     """The distinct entities of every row of ``docs`` (doc_id, text)."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_at_once(batches):
             rows, kinds, entities = [], [], []
             for k, text in enumerate(batch.column(1).to_pylist()):
                 for kind, entity in {e[2:] for e in find_entities(text or "")}:
@@ -287,7 +287,7 @@ def pseudonymise(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col:
 
     def writer(redrawn_at: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in few_at_once(batches):
                 extra = batch.column(redrawn_at).to_pylist() if redrawn_at is not None else [None] * len(batch)
                 out = [(None, []) if text is None else
                        replace_entities(text, key, {(e["kind"], e["entity"]): e["attempt"] for e in more or ()})

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +42,14 @@ def arrow_batches(spark: SparkSession, rows: int) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+def few_at_once(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in smaller ones: what a task makes of their
+    texts stays small, however many rows Spark sends at once."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def mark_possible(df: DataFrame, keys: DataFrame, on: list[str], mark: str) -> DataFrame:
     """``df`` with a boolean column ``mark``: false where the row's key is
     certainly not in ``keys``, true where it may be.

@@ -11,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -172,6 +173,15 @@ def test_copies_around_the_threshold_equal_all_pairs(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copies.near_copies(rows).collect()} == want
 
 
+def test_texts_are_handled_few_at_once(docs, monkeypatch):
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, function, schema: function)
+    # An address made up for this test.
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(3000)), "text": ["Write to someone@mail.example today"] * 3000})
+    for function in map(lambda job: job(docs.select("doc_id", "text")), (surrogates.mentions, quality.with_measures)):
+        sizes = [len(b) for b in function(iter([batch]))]
+        assert sum(sizes) == 3000 and max(sizes) <= 500
+
+
 def test_lattice_sums_over_all_segmentations():
     scores = {b" ": -1.0, b"a": -2.0, b"b": -1.5, b" a": -2.2, b"ab": -2.9, b" ab": -4.0}
 
