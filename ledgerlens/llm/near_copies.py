@@ -32,7 +32,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.tables import arrow_batches, documents, has_own_keys, mark_possible, numbered, stored, without_ids
+from ledgerlens.llm.tables import (
+    arrow_batches, documents, few_at_once, has_own_keys, mark_possible, numbered, stored, without_ids)
 from ledgerlens.llm.textarrays import FOLDED, hash_spans, join_hashes, text_blocks, word_spans
 
 WORDS = 5
@@ -47,6 +48,8 @@ GATHERED = 1_000_000
 PIVOTS = (2, 64, 4096)
 # Bytes of a shingle's hash that are kept for comparing two documents.
 HASH_BYTES = 6
+# Bits of a shingle's hash by which those of several documents are looked for first.
+KEY_BITS = 40
 # Classes of shingles in the profile that bounds distances from below.
 CLASSES = 256
 # Rows sent to Python at once: texts, and the sets of two documents.
@@ -119,14 +122,14 @@ def sorted_counts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def signatures(docs: DataFrame, common: np.ndarray, similarity: int) -> DataFrame:
     """Per row: number of shingles, ``copy_of``, a document of the same task
     with the same set, and the rarest shingles.  Of equal sets in a task only
-    the first has these, so copies do not crowd the cells.  ``own`` counts the
-    shingles that are not common."""
+    the first has these and a ``digest`` of the set, so copies do not crowd the
+    cells.  ``own`` counts the shingles that are not common."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first: dict[bytes, int] = {}
         for batch in batches:
-            sizes, copies, own, rarest = [], [], [], []
+            sizes, copies, own, rarest, digests = [], [], [], [], []
             for doc, found in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), shared.value), strict=True):
                 n = len(found)
                 digest = blake2b(found.tobytes(), digest_size=16).digest()
@@ -136,11 +139,20 @@ def signatures(docs: DataFrame, common: np.ndarray, similarity: int) -> DataFram
                 copies.append(known if known != doc else None)
                 own.append(int(np.searchsorted(found, np.uint64(1 << 56))))
                 rarest.append(found[:n - -(-similarity * n // 100) + 1].view(np.int64) if new else [])
+                digests.append(digest if new else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(copies, pa.int64()), pa.array(own, pa.int32()),
-                 pa.array(rarest, pa.list_(pa.int64()))], ["doc", "n", "copy_of", "own", "cells"])
+                 pa.array(rarest, pa.list_(pa.int64())), pa.array(digests, pa.binary())], ["doc", "n", "copy_of", "own", "cells", "digest"])
 
-    return docs.mapInArrow(signed, "doc long, n long, copy_of long, own int, cells array<long>")
+    return docs.mapInArrow(signed, "doc long, n long, copy_of long, own int, cells array<long>, digest binary")
+
+
+def equal_sets(signed: DataFrame) -> DataFrame:
+    """Rows of ``signed`` with the same set as a smaller id of another task:
+    doc, digest and ``first``, the smallest id with that set."""
+    sets = signed.filter("digest IS NOT NULL").select("doc", "digest")
+    first = sets.groupBy("digest").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    return sets.join(first, "digest").filter("doc != first")
 
 
 def packed(found: np.ndarray) -> bytes:
@@ -154,22 +166,21 @@ def unpacked(data: pa.Scalar) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
-def shingle_table(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def shingle_table(docs: DataFrame, wanted: DataFrame, own_keys: bool) -> DataFrame:
     """The shingle sets of the documents in ``wanted`` (doc) and few others, each with its
-    profile: how many shingles fall in each of ``CLASSES`` classes."""
+    profile: how many shingles fall in each of ``CLASSES`` classes.  ``own_keys`` tells
+    that no two rows of ``docs`` share an id."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                some = batch.slice(at, 500)
-                found = list(shingle_sets(some.column(1)))
-                counts = [np.minimum(np.bincount(s & np.uint64(CLASSES - 1), minlength=CLASSES), 255).astype(np.uint8) for s in found]
-                yield pa.RecordBatch.from_arrays(
-                    [some.column(0), pa.array([len(s) for s in found], pa.int64()), pa.array([c.tobytes() for c in counts], pa.binary()),
-                     pa.array(list(map(packed, found)), pa.binary())], ["doc", "size", "profile", "shingles"])
+        for batch in few_at_once(batches):
+            found = list(shingle_sets(batch.column(1)))
+            counts = [np.minimum(np.bincount(s & np.uint64(CLASSES - 1), minlength=CLASSES), 255).astype(np.uint8) for s in found]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(s) for s in found], pa.int64()), pa.array([c.tobytes() for c in counts], pa.binary()),
+                 pa.array(list(map(packed, found)), pa.binary())], ["doc", "size", "profile", "shingles"])
 
     found = mark_possible(docs, wanted, ["doc"], "_maybe").filter("_maybe AND doc IS NOT NULL").select("doc", "text")
     sets = found.mapInArrow(listed, "doc long, size long, profile binary, shingles binary")
-    return sets if has_own_keys(found, "doc") else sets.dropDuplicates(["doc"])
+    return sets if own_keys else sets.dropDuplicates(["doc"])
 
 
 def only_in(sets: DataFrame, pairs: DataFrame, key: str) -> DataFrame:
@@ -185,12 +196,13 @@ def side_by_side(pairs: DataFrame, docs: DataFrame, pivots: DataFrame, column: s
                  .select("doc", "pivot", "size", "pivot_size", column, "pivot_" + column))
 
 
-def distances(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+def distances(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, own_keys: bool, similarity: int) -> DataFrame:
     """``pairs`` (doc, pivot) with ``linked`` and ``distance``.
 
     The profiles of two sets differ by no more than the sets do.  Pairs that
     they show to be too far apart keep that lower bound as their distance;
-    only for the others are the sets themselves compared."""
+    only for the others are the sets themselves made from the texts and
+    compared."""
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, CLASSES).astype(np.int16) for k in (4, 5))
@@ -212,9 +224,13 @@ def distances(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
                 ["doc", "pivot", "linked", "distance"])
 
     schema = "doc long, pivot long, linked boolean, distance double"
-    possible = stored(side_by_side(pairs, sets, sets, "profile").mapInArrow(bounded, schema), "bounds")
-    with arrow_batches(sets.sparkSession, PAIRS_PER_BATCH):
-        near = possible.filter("linked").select("doc", "pivot")
+    possible = stored(side_by_side(pairs, profiles, profiles, "profile").mapInArrow(bounded, schema), "bounds")
+    near = possible.filter("linked").select("doc", "pivot")
+    if near.isEmpty():
+        return possible
+    both = near.select("doc").unionByName(near.select(F.col("pivot").alias("doc")))
+    sets = stored(shingle_table(docs, both, own_keys).select("doc", "size", "shingles"), "shingles")
+    with arrow_batches(docs.sparkSession, PAIRS_PER_BATCH):
         exact = stored(side_by_side(near, only_in(sets, near.select("doc"), "doc"), only_in(sets, near.select("pivot"), "pivot"), "shingles")
                        .mapInArrow(compared, schema), "distances")
     return possible.filter("NOT linked").unionByName(exact)
@@ -236,6 +252,16 @@ def by_size(members: DataFrame, similarity: int) -> DataFrame:
                    .select(F.xxhash64("cell", "size").alias("cell"), "doc", "n", "own", "place"))
 
 
+def shared_cells(rows: DataFrame) -> DataFrame:
+    """``rows`` (cell, doc, ...) without most of those whose cell has no other row.
+
+    Nearly all shingles occur once, so only a part of their hash is counted
+    and nothing else of them is moved."""
+    key = F.col("cell").bitwiseAND(F.lit((1 << KEY_BITS) - 1))
+    several = rows.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
+    return mark_possible(rows.withColumn("key", key), stored(several, "keys"), ["key"], "_maybe").filter("_maybe").drop("_maybe", "key")
+
+
 def distinct_cells(rows: DataFrame) -> DataFrame:
     """The cells of ``rows`` (cell, doc, place) with several documents.
 
@@ -266,10 +292,12 @@ def open_cells(members: DataFrame, similarity: int) -> DataFrame:
 def similar_links(docs: DataFrame, signed: DataFrame, similarity: int) -> DataFrame:
     """Links (a, b) that connect whatever documents of different sets link."""
     rows = signed.select("doc", "n", "own", F.posexplode("cells").alias("place", "cell"))
+    rows = stored(shared_cells(rows), "shared")
     crowded = stored(distinct_cells(rows), "cells")
     members = mark_possible(rows, crowded, ["cell"], "_maybe").filter("_maybe").drop("_maybe").join(crowded, "cell", "left_semi")
     members = open_cells(stored(by_size(members, similarity).distinct().withColumn("known", F.col("doc")), "members"), similarity)
-    sets = stored(shingle_table(docs, members.select("doc").distinct()), "shingles")
+    own_keys = has_own_keys(docs, "doc")
+    profiles = stored(shingle_table(docs, members.select("doc"), own_keys).select("doc", "size", "profile"), "profiles")
     radius, turn, measured = 1 - similarity / 100, 0, None
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     while not members.isEmpty():
@@ -281,13 +309,16 @@ def similar_links(docs: DataFrame, signed: DataFrame, similarity: int) -> DataFr
         beside = stored(members.join(pivots, "cell").filter("known != pivot_known").select(
             "cell", "doc", "pivot", (1 - F.least("n", "pivot_n") / F.greatest("n", "pivot_n")).alias("least"),
             (can_link("n", "place", "pivot_n", similarity) & can_link("pivot_n", "pivot_place", "n", similarity)).alias("possible")), "beside")
-        pairs = beside.filter("possible").select("doc", "pivot").distinct()
+        # Two pivots of a cell meet from both sides; they are compared once.
+        low, high = F.least("doc", "pivot"), F.greatest("doc", "pivot")
+        pairs = beside.filter("possible").select(low.alias("doc"), high.alias("pivot")).distinct()
         if measured is not None:
             pairs = pairs.join(measured, ["doc", "pivot"], "left_anti")
-        found = distances(pairs, sets, similarity)
+        found = distances(pairs, profiles, docs, own_keys, similarity)
         measured = found if measured is None else measured.unionByName(found)
         # Documents without a computed distance may be as near as their sizes allow.
-        placed = stored(beside.join(measured, ["doc", "pivot"], "left").select(
+        compared = measured.select(F.col("doc").alias("low"), F.col("pivot").alias("high"), "linked", "distance")
+        placed = stored(beside.join(compared, (low == F.col("low")) & (high == F.col("high")), "left").select(
             "cell", "doc", "pivot", F.coalesce("linked", F.lit(False)).alias("linked"),
             F.coalesce("distance", "least").alias("distance")), "placed")
         outside = placed.filter("NOT linked").groupBy("cell", "pivot").agg(F.min("distance").alias("nearest"))
@@ -313,7 +344,10 @@ def near_copies(docs: DataFrame, similarity: int = SIMILARITY, id_col: str = "do
     with arrow_batches(docs.sparkSession, TEXTS_PER_BATCH):
         signed = stored(signatures(rows, common_shingles(rows), similarity), "signatures")
         copies = signed.filter("copy_of IS NOT NULL").select(F.col("doc").alias("a"), F.col("copy_of").alias("b"))
-        components = connected_components(similar_links(rows, signed, similarity).unionByName(copies))
+        equal = stored(equal_sets(signed), "equal")
+        copies = copies.unionByName(equal.select(F.col("doc").alias("a"), F.col("first").alias("b")))
+        different = without_ids(signed.filter("digest IS NOT NULL"), equal, "doc", "digest")
+        components = connected_components(similar_links(rows, different, similarity).unionByName(copies))
     return (signed.select("doc", "n").join(components, F.col("doc") == F.col("node"), "left")
                   .select(F.col("doc").alias(id_col), F.col("n").alias("n_shingles"),
                           F.coalesce("component", "doc").alias("component_id")))

@@ -69,13 +69,13 @@ def mark_possible(df: DataFrame, keys: DataFrame, on: list[str], mark: str) -> D
               .drop("_part", "_bits"))
 
 
-def without_ids(df: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+def without_ids(df: DataFrame, dropped: DataFrame, *key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is not in ``dropped``.  Only rows that the
     key filter marks take part in the join, so the bulk of the texts is
     never shuffled.  Rows without a key stay."""
-    marked = mark_possible(df, dropped, [key], "_maybe")
+    marked = mark_possible(df, dropped, [*key], "_maybe")
     clear = marked.filter(~F.col("_maybe")).drop("_maybe")
-    rest = marked.filter("_maybe").drop("_maybe").join(dropped.select(key), key, "left_anti")
+    rest = marked.filter("_maybe").drop("_maybe").join(dropped.select(*key), [*key], "left_anti")
     return clear.unionByName(rest)
 
 

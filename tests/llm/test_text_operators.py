@@ -173,6 +173,29 @@ def test_copies_around_the_threshold_equal_all_pairs(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copies.near_copies(rows).collect()} == want
 
 
+def test_equal_sets_and_both_ways_of_a_pair_are_compared_once(spark, monkeypatch):
+    rng = random.Random(5)
+    words = sentence(rng, 200)
+    versions = [" ".join([*words[:k], f"new{k}", *words[k + 1:]]) for k in (20, 90, 160)]
+    rows = spark.createDataFrame(list(enumerate(versions * 4)), "doc_id long, text string").repartitionByRange(4, "doc_id")
+    searched, pairs = [], []
+    links, distances = near_copies.similar_links, near_copies.distances
+
+    def similar_links(docs, signed, *rest):
+        searched.extend(r["doc"] for r in signed.filter("size(cells) > 0").collect())
+        return links(docs, signed, *rest)
+
+    def compared(some, *rest):
+        pairs.extend(tuple(r) for r in some.collect())
+        return distances(some, *rest)
+
+    monkeypatch.setattr(near_copies, "similar_links", similar_links)
+    monkeypatch.setattr(near_copies, "distances", compared)
+    assert {r["component_id"] for r in near_copies.near_copies(rows).collect()} == {0}
+    assert sorted(searched) == [0, 1, 2]
+    assert pairs and len({frozenset(p) for p in pairs}) == len(pairs)
+
+
 def test_texts_are_handled_few_at_once(docs, monkeypatch):
     monkeypatch.setattr(type(docs), "mapInArrow", lambda self, function, schema: function)
     # An address made up for this test.
