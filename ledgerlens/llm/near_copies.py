@@ -12,7 +12,7 @@ cells the search is one of pivots and regions:
   is the closest to most others, and their distances to it are computed;
 * documents within the radius link to the pivot and, through it, to each other;
 * by the triangle inequality only those near the border of the pivot's region can
-  also link to a document outside it: they go on with the outsiders to the next
+  also link to a document of another group: they go on with those to the next
   round, all others are done.  Later rounds take several pivots at once, from
   different groups of documents that are connected so far.
 
@@ -28,7 +28,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
@@ -46,6 +46,8 @@ COMMON_FROM = 8
 GATHERED = 1_000_000
 # Pivots per cell in the first rounds and in all later ones.
 PIVOTS = (2, 64, 4096)
+# Cells of a document that are looked through for an earlier one of a pair.
+EARLIER = 8
 # Bytes of a shingle's hash that are kept for comparing two documents.
 HASH_BYTES = 6
 # Bits of a shingle's hash by which those of several documents are looked for first.
@@ -279,14 +281,27 @@ def open_cells(members: DataFrame, similarity: int) -> DataFrame:
     hold a link between two groups.
 
     Documents whose place rules out even the smallest set of the cell leave it;
-    of cells that then hold the same documents one stays."""
+    of cells that then hold the same documents one stays.  ``earlier`` lists the
+    cells of the document that come right before this one."""
     least = members.groupBy("cell").agg(F.min("n").alias("least"))
     members = members.join(least, "cell").filter(can_link("n", "place", "least", similarity)).drop("least")
     cells = (members.groupBy("cell")
                     .agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("doc")).alias("x"), F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("y"),
                          F.min("known").alias("first"), F.max("known").alias("last"), F.sum("place").alias("places"))
                     .filter("first != last").groupBy("size", "x", "y").agg(F.min(F.struct("places", "cell")).alias("c")).select("c.cell"))
-    return stored(members.join(cells, "cell", "left_semi"), "members")
+    before = Window.partitionBy("doc", "n", "own").orderBy("place", "cell").rowsBetween(-EARLIER, -1)
+    return stored(members.join(cells, "cell", "left_semi").select(
+        "cell", "doc", "n", "own", "place", "known", F.collect_list("cell").over(before).alias("earlier")), "members")
+
+
+def meetings(members: DataFrame, pivots: DataFrame, similarity: int) -> DataFrame:
+    """Pairs (doc, pivot) of different groups that may link, by the cells they share.
+
+    Similar documents share many cells.  They meet in the first, and in another
+    only if they share none of the cells that come right before it."""
+    first = (members.cell == pivots.cell) & (F.col("known") != F.col("pivot_known")) & ~F.arrays_overlap("earlier", "pivot_earlier")
+    possible = can_link("n", "place", "pivot_n", similarity) & can_link("pivot_n", "pivot_place", "n", similarity)
+    return members.join(pivots, first & possible).select("doc", "pivot")
 
 
 def similar_links(docs: DataFrame, signed: DataFrame, similarity: int) -> DataFrame:
@@ -302,33 +317,35 @@ def similar_links(docs: DataFrame, signed: DataFrame, similarity: int) -> DataFr
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     while not members.isEmpty():
         slot = F.pmod(F.xxhash64("known", F.lit(turn)), F.lit(PIVOTS[min(turn, len(PIVOTS) - 1)])).alias("slot")
-        pivots = members.groupBy("cell", slot).agg(F.min(F.struct("own", "doc", "n", "place", "known")).alias("p")).select(
+        pivots = stored(members.groupBy("cell", slot).agg(F.min(F.struct("own", "doc", "n", "place", "known", "earlier")).alias("p")).select(
             "cell", F.col("p.doc").alias("pivot"), F.col("p.n").alias("pivot_n"), F.col("p.place").alias("pivot_place"),
-            F.col("p.known").alias("pivot_known"))
-        # Documents of one group are connected already.
-        beside = stored(members.join(pivots, "cell").filter("known != pivot_known").select(
-            "cell", "doc", "pivot", (1 - F.least("n", "pivot_n") / F.greatest("n", "pivot_n")).alias("least"),
-            (can_link("n", "place", "pivot_n", similarity) & can_link("pivot_n", "pivot_place", "n", similarity)).alias("possible")), "beside")
+            F.col("p.known").alias("pivot_known"), F.col("p.earlier").alias("pivot_earlier")), "pivots")
         # Two pivots of a cell meet from both sides; they are compared once.
         low, high = F.least("doc", "pivot"), F.greatest("doc", "pivot")
-        pairs = beside.filter("possible").select(low.alias("doc"), high.alias("pivot")).distinct()
+        pairs = meetings(members, pivots, similarity).select(low.alias("doc"), high.alias("pivot")).distinct()
         if measured is not None:
             pairs = pairs.join(measured, ["doc", "pivot"], "left_anti")
-        found = distances(pairs, profiles, docs, own_keys, similarity)
+        found = distances(stored(pairs, "pairs"), profiles, docs, own_keys, similarity)
         measured = found if measured is None else measured.unionByName(found)
-        # Documents without a computed distance may be as near as their sizes allow.
-        compared = measured.select(F.col("doc").alias("low"), F.col("pivot").alias("high"), "linked", "distance")
-        placed = stored(beside.join(compared, (low == F.col("low")) & (high == F.col("high")), "left").select(
-            "cell", "doc", "pivot", F.coalesce("linked", F.lit(False)).alias("linked"),
-            F.coalesce("distance", "least").alias("distance")), "placed")
-        outside = placed.filter("NOT linked").groupBy("cell", "pivot").agg(F.min("distance").alias("nearest"))
-        inner = placed.filter("linked").join(outside, ["cell", "pivot"], "left").filter(
-            F.col("nearest").isNull() | (F.col("distance") < F.col("nearest") - radius - 1e-9))
-        done = inner.select("cell", "doc").unionByName(pivots.select("cell", F.col("pivot").alias("doc")))
-        groups = connected_components(links.unionByName(found.filter("linked").select(F.col("doc").alias("a"), F.col("pivot").alias("b"))))
+        near = found.filter("linked").select(F.col("doc").alias("a"), F.col("pivot").alias("b"), "distance")
+        groups = connected_components(links.unionByName(near.select("a", "b")))
         links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        members = open_cells(members.join(done, ["cell", "doc"], "left_anti").join(groups, F.col("doc") == F.col("node"), "left")
-                                    .select("cell", "doc", "n", "own", "place", F.coalesce("component", "doc").alias("known")), similarity)
+        rest = stored(members.join(pivots.select("cell", F.col("pivot").alias("doc")), ["cell", "doc"], "left_anti")
+                             .join(groups, F.col("doc") == F.col("node"), "left")
+                             .select("cell", "doc", "n", "own", "place", F.coalesce("component", "doc").alias("known")), "rest")
+        # Only pivots that something links to have a region.  It ends at the nearest document of
+        # another group; those without a computed distance may be as near as their sizes allow.
+        near = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"), "distance"))
+        centres = pivots.select("cell", "pivot", "pivot_n").join(near.select(F.col("b").alias("pivot")).distinct(), "pivot").join(
+            groups.select(F.col("node").alias("pivot"), F.col("component").alias("pivot_known")), "pivot")
+        compared = measured.select(F.col("doc").alias("low"), F.col("pivot").alias("high"), "distance")
+        outside = (rest.join(centres, (rest.cell == centres.cell) & (F.col("known") != F.col("pivot_known"))).drop(centres.cell)
+                       .join(compared, (low == F.col("low")) & (high == F.col("high")), "left")
+                       .groupBy("cell", "pivot")
+                       .agg(F.min(F.coalesce("distance", 1 - F.least("n", "pivot_n") / F.greatest("n", "pivot_n"))).alias("nearest")))
+        inner = (rest.select("cell", F.col("doc").alias("a")).join(near, "a").join(outside.withColumnRenamed("pivot", "b"), ["cell", "b"])
+                     .filter(F.col("distance") < F.col("nearest") - radius - 1e-9).select("cell", F.col("a").alias("doc")))
+        members = open_cells(rest.join(inner, ["cell", "doc"], "left_anti"), similarity)
         turn += 1
     return links
 

@@ -196,6 +196,17 @@ def test_equal_sets_and_both_ways_of_a_pair_are_compared_once(spark, monkeypatch
     assert pairs and len({frozenset(p) for p in pairs}) == len(pairs)
 
 
+def test_documents_that_share_many_cells_meet_once(spark):
+    """Twenty documents share forty cells; pairs of them are listed once, not once per cell."""
+    rows = [(cell, doc, 300, 300, cell, doc) for cell in range(40) for doc in range(20) if (cell + doc) % 5]
+    members = near_copies.open_cells(spark.createDataFrame(rows, "cell long, doc long, n long, own int, place int, known long"), 80)
+    pivots = members.select("cell", *(F.col(c).alias(p) for c, p in (
+        ("doc", "pivot"), ("n", "pivot_n"), ("place", "pivot_place"), ("known", "pivot_known"), ("earlier", "pivot_earlier"))))
+    met = [tuple(r) for r in near_copies.meetings(members, pivots, 80).collect()]
+    assert set(met) == {(a, b) for a in range(20) for b in range(20) if a != b}
+    assert len(met) == len(set(met))
+
+
 def test_texts_are_handled_few_at_once(docs, monkeypatch):
     monkeypatch.setattr(type(docs), "mapInArrow", lambda self, function, schema: function)
     # An address made up for this test.
